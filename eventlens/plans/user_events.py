@@ -14,7 +14,11 @@ from eventlens.functions.timefn import floor_to
 from eventlens.operators.ordered import ordered_prefix, sequence_number
 from eventlens.session import read_table
 
-ARRIVAL_ORDER = [F.col("arrival_time"), F.col("event_id")]
+
+
+def arrival_order():
+    """Arrival order of user events: arrival time, ties by event id."""
+    return [F.col("arrival_time"), F.col("event_id")]
 
 
 def distinct_user_events(events: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def distinct_user_events(events: DataFrame) -> DataFrame:
 
 def with_arrival_watermark(events: DataFrame) -> DataFrame:
     """Add `max_seen`: the greatest event_ts among rows earlier in arrival order (null first)."""
-    return ordered_prefix(events, ARRIVAL_ORDER, {"max_seen": F.col("event_ts")}, how="max")
+    return ordered_prefix(events, arrival_order(), {"max_seen": F.col("event_ts")}, how="max")
 
 
 def add_one_transform(events: DataFrame) -> DataFrame:
