@@ -15,6 +15,7 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
     Times are read and bucketed in UTC; AQE coalesces small shuffle partitions and splits
     skewed join partitions at run time.
     """
+    _expose_package_to_workers()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -37,6 +38,15 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
     return spark
 
 
+def _expose_package_to_workers() -> None:
+    """Let local Python workers import this package (on a cluster it is installed or shipped
+    with --py-files)."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load one Parquet table `<folder>/<name>.parquet`."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
