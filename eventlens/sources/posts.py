@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators.parse import project_once
+
 # Attribute name -> (column name, type). Dates are zone-less `yyyy-MM-ddTHH:mm:ss.SSS`.
 POST_ATTRIBUTES = [
     ("Id", "id", "bigint"),
@@ -65,7 +67,8 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
         if kind != "string":
             ok = ok & (text.isNull() | typed.isNotNull())
         cols.append(typed.alias(name))
-    return parsed.select("line_no", "line", F.coalesce(ok, F.lit(False)).alias("valid"), *cols)
+    return project_once(parsed, F.col("line_no"), F.col("line"),
+                        F.coalesce(ok, F.lit(False)).alias("valid"), *cols)
 
 
 def posts(lines: DataFrame) -> DataFrame:
