@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +56,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`.
 
-    Jobs that cut lineage or keep streaming state write below it. It must be set (on a
-    cluster, to a shared file system); local runs set it when the session is made.
+    Jobs that cut lineage or keep streaming state write below it. On a cluster it must be set to
+    a folder every executor reaches; a local-mode session (one machine) without one gets a fresh
+    folder of its own.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="eventlens-checkpoints-")
         if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path
@@ -71,11 +76,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or `fallback` only when none is set (local runs)."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir",
+                                                                        None):
         spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir()
+    return checkpoint_dir(spark)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
