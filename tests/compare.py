@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -32,23 +34,19 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
-    if isinstance(v, __import__("numpy").datetime64):
+    if isinstance(v, np.datetime64):
         return None if pd.isna(v) else pd.Timestamp(v).to_datetime64()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm_value(v.item())
         except (ValueError, AttributeError):
             return v
-    try:
-        import datetime as dt
-        if isinstance(v, dt.datetime):
-            if v.tzinfo is not None:
-                v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-            return pd.Timestamp(v).to_datetime64()
-        if isinstance(v, dt.date):
-            return pd.Timestamp(v).to_datetime64()
-    except Exception:
-        pass
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v).to_datetime64()
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v).to_datetime64()
     if hasattr(v, "__float__") and not isinstance(v, (bool, int, str)):
         return float(v)
     return v
@@ -61,10 +59,6 @@ def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return out
 
 
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
-
-
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
