@@ -140,14 +140,16 @@ def payment_mix_per_day(fares: DataFrame) -> DataFrame:
 
 # --- rides and fares ---------------------------------------------------------------------
 
-def _starts(rides: DataFrame, *cols: str) -> DataFrame:
+def _starts(rides: DataFrame, *cols: str, where=None) -> DataFrame:
+    """START events, one per ride (the earliest delivery decides its values), then `where`."""
     keep = ["ride_id", "is_start", "arrival_time", *cols]
-    return distinct_kind(rides.select(*dict.fromkeys(keep)), True)
+    starts = distinct_kind(rides.select(*dict.fromkeys(keep)), True)
+    return starts if where is None else starts.filter(where)
 
 
 def hourly_revenue_by_pickup_cell(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    starts = _starts(rides, "start_time", "start_lon", "start_lat").filter(
-        geo.in_box("start_lon", "start_lat"))
+    starts = _starts(rides, "start_time", "start_lon", "start_lat",
+                     where=geo.in_box("start_lon", "start_lat"))
     paid = latest_fares(fares.select("ride_id", "total_fare", "arrival_time"))
     pairs = starts.join(paid.select("ride_id", "total_fare"), "ride_id")
     return (pairs.groupBy(hour_start("start_time").alias("window_start"),
@@ -197,22 +199,31 @@ def ride_fare_reconcile(rides: DataFrame, fares: DataFrame,
 
 
 def unmatched_fare_rate_per_hour(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    s = _starts(rides, "start_time").select("ride_id", "start_time")
-    f = latest_fares(fares.select("ride_id", "start_time", "arrival_time")).select(
-        F.col("ride_id").alias("f_ride"), F.col("start_time").alias("f_start"))
-    j = s.join(f, F.col("ride_id") == F.col("f_ride"), "full_outer")
+    """Hourly START, fare, matched and orphan counts. STARTs and fares are tagged, unioned and
+    reduced per ride id in one grouped pass (one shuffle, no join); each ride then contributes
+    its START to the hour of the START and its fare to the hour of the fare."""
+    s = rides.filter(F.col("is_start")).select(
+        "ride_id", F.lit(True).alias("is_ride"), "start_time", "arrival_time")
+    f = fares.select("ride_id", F.lit(False).alias("is_ride"), "start_time", "arrival_time")
+    both = s.unionByName(f)
+    per_ride = both.groupBy("ride_id").agg(
+        F.max(F.col("is_ride").cast("int")).alias("has_start"),
+        F.max((~F.col("is_ride")).cast("int")).alias("has_fare"),
+        F.min_by(F.when(F.col("is_ride"), F.col("start_time")),
+                 F.when(F.col("is_ride"), F.col("arrival_time"))).alias("s_time"),
+        F.max_by(F.when(~F.col("is_ride"), F.col("start_time")),
+                 F.when(~F.col("is_ride"), F.col("arrival_time"))).alias("f_time"))
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    start_side = j.filter(F.col("ride_id").isNotNull()).select(
-        hour_start("start_time").alias("window_start"), one.alias("starts"), zero.alias("fares"),
-        F.col("f_ride").isNotNull().cast("long").alias("matched"),
-        F.col("f_ride").isNull().cast("long").alias("rides_without_fare"),
-        zero.alias("fares_without_ride"))
-    fare_side = j.filter(F.col("f_ride").isNotNull()).select(
-        hour_start("f_start").alias("window_start"), zero.alias("starts"), one.alias("fares"),
-        zero.alias("matched"), zero.alias("rides_without_fare"),
-        F.col("ride_id").isNull().cast("long").alias("fares_without_ride"))
-    both = start_side.unionByName(fare_side)
-    return both.groupBy("window_start").agg(
+    start_row = F.struct(hour_start("s_time").alias("window_start"), one.alias("starts"),
+                         zero.alias("fares"), (F.col("has_fare") == 1).cast("long").alias("matched"),
+                         (F.col("has_fare") == 0).cast("long").alias("rides_without_fare"),
+                         zero.alias("fares_without_ride"), (F.col("has_start") == 1).alias("_keep"))
+    fare_row = F.struct(hour_start("f_time").alias("window_start"), zero.alias("starts"),
+                        one.alias("fares"), zero.alias("matched"), zero.alias("rides_without_fare"),
+                        (F.col("has_start") == 0).cast("long").alias("fares_without_ride"),
+                        (F.col("has_fare") == 1).alias("_keep"))
+    rows = per_ride.select(F.inline(F.array(start_row, fare_row))).filter("_keep")
+    return rows.groupBy("window_start").agg(
         *[F.sum(c).alias(c) for c in ("starts", "fares", "matched", "rides_without_fare",
                                       "fares_without_ride")])
 

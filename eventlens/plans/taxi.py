@@ -50,8 +50,9 @@ def ride_event_cells(rides: DataFrame) -> DataFrame:
 
 
 def cell_centres(rides: DataFrame) -> DataFrame:
-    ev = with_event_position(distinct_events(rides.select(
-        "ride_id", "is_start", "start_lon", "start_lat", "end_lon", "end_lat", "arrival_time")))
+    points = with_event_position(rides.select(
+        "ride_id", "is_start", "start_lon", "start_lat", "end_lon", "end_lat", "arrival_time"))
+    ev = distinct_events(points.select("ride_id", "is_start", "lon", "lat", "arrival_time"))
     cells = (ev.filter(geo.in_box("lon", "lat"))
                .groupBy(geo.cell_id("lon", "lat").alias("cell_id"))
                .agg(F.count(F.lit(1)).alias("events")))
@@ -59,14 +60,20 @@ def cell_centres(rides: DataFrame) -> DataFrame:
                         geo.cell_centre_lat("cell_id").alias("centre_lat"), "events")
 
 
-def _ends(rides: DataFrame, *cols: str) -> DataFrame:
+def _ends(rides: DataFrame, *cols: str, where=None) -> DataFrame:
+    """END events, one per ride (its earliest delivery), with the given columns, then filtered
+    by `where`. The filter runs after the de-duplication because later deliveries of an event
+    may carry other values; the earliest delivery decides."""
     keep = ["ride_id", "is_start", "arrival_time", *cols]
-    return distinct_kind(rides.select(*dict.fromkeys(keep)), False)
+    ends = distinct_kind(rides.select(*dict.fromkeys(keep)), False)
+    return ends if where is None else ends.filter(where)
 
 
-def _starts(rides: DataFrame, *cols: str) -> DataFrame:
+def _starts(rides: DataFrame, *cols: str, where=None) -> DataFrame:
+    """START events, one per ride; see `_ends` for `where`."""
     keep = ["ride_id", "is_start", "arrival_time", *cols]
-    return distinct_kind(rides.select(*dict.fromkeys(keep)), True)
+    starts = distinct_kind(rides.select(*dict.fromkeys(keep)), True)
+    return starts if where is None else starts.filter(where)
 
 
 def ride_planar_distance(rides: DataFrame) -> DataFrame:
@@ -183,44 +190,54 @@ def distinct_taxis_per_hour_approx(rides: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def ride_feed_quality_per_day(rides: DataFrame, late_after_s: int = 60) -> DataFrame:
-    inside = _both_in_box()
-    per_event = (rides.groupBy("ride_id", "is_start")
-                      .agg(F.count(F.lit(1)).alias("n"),
-                           F.min("arrival_time").alias("first_arrival"),
-                           F.min(F.when(F.col("is_start"), F.col("start_time"))
-                                 .otherwise(F.col("end_time"))).alias("event_time"),
-                           F.max((~inside).cast("int")).alias("outside")))
-    # Ride groups hold at most two events, so a window keyed by ride id is cheap and balanced.
-    by_ride = Window.partitionBy("ride_id")
-    flagged = (per_event
-               .withColumn("has_start", F.max(F.col("is_start").cast("int")).over(by_ride))
-               .withColumn("has_end", F.max((~F.col("is_start")).cast("int")).over(by_ride)))
+    """Daily feed health. One grouped pass per ride (a single shuffle on ride_id) gathers both
+    events of the ride; the two events are then unfolded and counted per day of event time."""
+    outside = (~_both_in_box()).cast("int")
+
+    def side(is_start: bool):
+        pick = F.col("is_start") == F.lit(is_start)
+        t = "start_time" if is_start else "end_time"
+        return [F.sum(pick.cast("long")).alias(f"n{int(is_start)}"),
+                F.min(F.when(pick, F.col("arrival_time"))).alias(f"a{int(is_start)}"),
+                F.min(F.when(pick, F.col(t))).alias(f"t{int(is_start)}"),
+                F.max(F.when(pick, outside)).alias(f"o{int(is_start)}")]
+
+    per_ride = rides.groupBy("ride_id").agg(*side(True), *side(False))
+
+    def event(is_start: bool):
+        k, other = int(is_start), int(not is_start)
+        return F.struct(F.lit(is_start).alias("is_start"), F.col(f"n{k}").alias("n"),
+                        F.col(f"a{k}").alias("first_arrival"), F.col(f"t{k}").alias("event_time"),
+                        F.col(f"o{k}").alias("outside"),
+                        (F.col(f"n{other}") > 0).alias("has_other"))
+
+    events = per_ride.select(F.inline(F.array(event(True), event(False)))).filter(F.col("n") > 0)
     late = (F.unix_micros("first_arrival") - F.unix_micros("event_time")) > late_after_s * 1_000_000
-    return (flagged.groupBy(utc_day("event_time").alias("day"))
-                   .agg(F.sum("n").alias("rows"),
-                        F.count(F.lit(1)).alias("events"),
-                        (F.sum("n") - F.count(F.lit(1))).alias("repeats"),
-                        F.sum(late.cast("long")).alias("late"),
-                        F.sum((F.col("is_start") & (F.col("has_end") == 0)).cast("long"))
-                         .alias("starts_without_end"),
-                        F.sum((~F.col("is_start") & (F.col("has_start") == 0)).cast("long"))
-                         .alias("ends_without_start"),
-                        F.sum(F.col("outside").cast("long")).alias("outside_box")))
+    return (events.groupBy(utc_day("event_time").alias("day"))
+                  .agg(F.sum("n").alias("rows"),
+                       F.count(F.lit(1)).alias("events"),
+                       (F.sum("n") - F.count(F.lit(1))).alias("repeats"),
+                       F.sum(late.cast("long")).alias("late"),
+                       F.sum((F.col("is_start") & ~F.col("has_other")).cast("long"))
+                        .alias("starts_without_end"),
+                       F.sum((~F.col("is_start") & ~F.col("has_other")).cast("long"))
+                        .alias("ends_without_start"),
+                       F.sum(F.col("outside").cast("long")).alias("outside_box")))
 
 
 def od_cell_flows_per_hour(rides: DataFrame) -> DataFrame:
-    ends = _ends(rides, "start_time", "start_lon", "start_lat", "end_lon", "end_lat")
-    return (ends.filter(_both_in_box())
-                .groupBy(hour_start("start_time").alias("window_start"),
+    ends = _ends(rides, "start_time", "start_lon", "start_lat", "end_lon", "end_lat",
+                 where=_both_in_box())
+    return (ends.groupBy(hour_start("start_time").alias("window_start"),
                          geo.cell_id("start_lon", "start_lat").alias("from_cell"),
                          geo.cell_id("end_lon", "end_lat").alias("to_cell"))
                 .agg(F.count(F.lit(1)).alias("rides")))
 
 
 def top_pickup_cells_per_hour(rides: DataFrame, k: int = 10) -> DataFrame:
-    starts = _starts(rides, "start_time", "start_lon", "start_lat")
-    counts = (starts.filter(geo.in_box("start_lon", "start_lat"))
-                    .groupBy(hour_start("start_time").alias("window_start"),
+    starts = _starts(rides, "start_time", "start_lon", "start_lat",
+                     where=geo.in_box("start_lon", "start_lat"))
+    counts = (starts.groupBy(hour_start("start_time").alias("window_start"),
                              geo.cell_id("start_lon", "start_lat").alias("cell_id"))
                     .agg(F.count(F.lit(1)).alias("starts")))
     w = Window.partitionBy("window_start").orderBy(F.col("starts").desc(), F.col("cell_id"))
@@ -283,8 +300,8 @@ def trailing_cell_arrivals(rides: DataFrame, cell: int = TRAILING_CELL,
     two prefix counts: ENDs at or before t minus ENDs before t - span, read at marker rows that
     are ordered with the ENDs (balanced range partitions, see `ordered_prefix`).
     """
-    ends = _ends(rides, "end_time", "end_lon", "end_lat")
-    hits = ends.filter(geo.cell_id("end_lon", "end_lat") == cell).select("ride_id", "end_time")
+    hits = _ends(rides, "end_time", "end_lon", "end_lat",
+                 where=geo.cell_id("end_lon", "end_lat") == cell).select("ride_id", "end_time")
     span = F.expr(f"INTERVAL {span_s} SECONDS")
     real = hits.select("ride_id", F.col("end_time").alias("t"), F.lit(1).alias("tag"),
                        F.lit(1).alias("w"))
@@ -331,8 +348,9 @@ def _travel_features(df: DataFrame) -> DataFrame:
 
 def travel_time_model(rides: DataFrame) -> DataFrame:
     """Per (destination cell, sector) regression through the origin: minutes per km."""
-    ends = _ends(rides, "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat")
-    feats = _travel_features(ends.filter(_both_in_box()))
+    ends = _ends(rides, "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat",
+                 where=_both_in_box())
+    feats = _travel_features(ends)
     agg = feats.groupBy("cell_id", "sector").agg(
         F.count(F.lit(1)).alias("rides"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"))
@@ -367,7 +385,7 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
     """Rides per grid cell crossed by the straight line between the centres of each ride's start
     and end cells, walked column by column from west to east. The route ends in the destination
     cell. Cells come from `sequence` + `explode`, all native expressions."""
-    ends = _ends(rides, "start_lon", "start_lat", "end_lon", "end_lat").filter(_both_in_box())
+    ends = _ends(rides, "start_lon", "start_lat", "end_lon", "end_lat", where=_both_in_box())
     g = ends.select("ride_id",
                     geo.grid_x("start_lon").alias("x1"), geo.grid_y("start_lat").alias("y1"),
                     geo.grid_x("end_lon").alias("x2"), geo.grid_y("end_lat").alias("y2"))

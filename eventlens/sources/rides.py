@@ -69,6 +69,13 @@ def conform_rides(df: DataFrame) -> DataFrame:
                        if f.name in df.columns])
 
 
+def _first_delivery(cols: list[str]) -> list:
+    """Per-column values of the earliest delivery. `min_by` on fixed-width columns keeps the
+    aggregation hash-based with map-side combining (a struct minimum would need a sort)."""
+    return [F.min_by(F.col(c), F.col("arrival_time")).alias(c) for c in cols] + \
+        [F.min("arrival_time").alias("arrival_time")]
+
+
 def distinct_events(rides: DataFrame) -> DataFrame:
     """One row per event (ride_id, is_start): the values of its earliest delivery.
 
@@ -76,16 +83,17 @@ def distinct_events(rides: DataFrame) -> DataFrame:
     aggregate with map-side combining, so a heavily repeated event is collapsed before the shuffle.
     """
     others = [c for c in rides.columns if c not in ("ride_id", "is_start", "arrival_time")]
-    first = F.min(F.struct(F.col("arrival_time"), *[F.col(c) for c in others])).alias("_first")
-    return (rides.groupBy("ride_id", "is_start").agg(first)
-                 .select("ride_id", "is_start",
-                         *[F.col(f"_first.{c}").alias(c) for c in others],
-                         F.col("_first.arrival_time").alias("arrival_time")))
+    return rides.groupBy("ride_id", "is_start").agg(*_first_delivery(others))
 
 
 def distinct_kind(rides: DataFrame, is_start: bool) -> DataFrame:
-    """START (or END) events only, one per ride_id; the filter is pushed into the scan."""
-    return distinct_events(rides.filter(F.col("is_start") == F.lit(is_start)))
+    """START (or END) events only, one per ride_id (the earliest delivery). Grouping by ride_id
+    alone leaves the result hash-partitioned by ride_id, so a following join on ride_id needs no
+    further shuffle."""
+    kind = rides.filter(F.col("is_start") == F.lit(is_start))
+    others = [c for c in rides.columns if c not in ("ride_id", "is_start", "arrival_time")]
+    agg = kind.groupBy("ride_id").agg(*_first_delivery(others))
+    return agg.select("ride_id", F.lit(is_start).alias("is_start"), *others, "arrival_time")
 
 
 def latest_fares(fares: DataFrame) -> DataFrame:
