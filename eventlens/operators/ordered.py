@@ -70,11 +70,14 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], values: Mapping[str,
         tmp[name] = f"_prefix_in_{i}"
         staged = staged.withColumn(tmp[name], expr)
     sliced = range_slices(staged, keys, order, partitions)
+    n = sliced.rdd.getNumPartitions()
 
     upper = 0 if inclusive else -1
     w_local = (Window.partitionBy(F.col(_PID), *[F.col(k) for k in keys]).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, upper))
-    local = sliced
+    # One slice per task: slice ids are 0..n-1, so a range layout on them is exactly balanced
+    # (hashing them would put several slices in some tasks) and satisfies the window's grouping.
+    local = sliced.repartitionByRange(n, F.col(_PID))
     for name, src in tmp.items():
         local = local.withColumn(f"_local_{src}", agg(F.col(src)).over(w_local))
 
