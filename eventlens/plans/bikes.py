@@ -123,6 +123,15 @@ def station_daily_flow_balance(trips: DataFrame) -> DataFrame:
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
+def trip_durations_by_subscription_per_day(trips: DataFrame) -> DataFrame:
+    """Per subscription type (null as its own group) and calendar day of the start: trips,
+    mean and longest duration in seconds."""
+    t = distinct_trips(trips, "duration", "start_date", "subscription_type")
+    return (t.groupBy("subscription_type", F.to_date("start_date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.avg("duration").alias("avg_seconds"),
+                  F.max("duration").alias("max_seconds")))
+
+
 def bike_share_reports(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """All bike-share reports in one long table (report, key, value) for printing or saving:
     join counts, usage per bike, the busiest bike and its trips, the farthest stations, the bike
@@ -197,5 +206,9 @@ def station_daily_flow_balance_job(spark: SparkSession, folder: str) -> DataFram
     return station_daily_flow_balance(_trips(spark, folder))
 
 
+def trip_durations_by_subscription_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_durations_by_subscription_per_day(_trips(spark, folder))
+
+
 def bike_share_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return bike_share_reports(_trips(spark, folder), _stations(spark, folder))

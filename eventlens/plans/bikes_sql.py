@@ -62,3 +62,9 @@ f AS (SELECT start_terminal AS terminal, CAST(start_date AS DATE) AS day, 1 AS d
 SELECT terminal, day, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals,
        (sum(a) - sum(d))::BIGINT AS net
 FROM f GROUP BY 1, 2"""
+
+TRIP_DURATIONS_BY_SUBSCRIPTION_PER_DAY_SQL = f"""
+WITH {TRIPS_CTE}
+SELECT subscription_type, CAST(start_date AS DATE) AS day, count(*) AS trips,
+       avg(duration) AS avg_seconds, max(duration) AS max_seconds
+FROM t GROUP BY 1, 2"""

@@ -81,3 +81,9 @@ SELECT car_id, CAST(start_time AS DATE) AS day,
        sum(CASE WHEN label = 'busy' THEN 1 ELSE 0 END)::BIGINT AS busy,
        sum(CASE WHEN label = 'crazy' THEN 1 ELSE 0 END)::BIGINT AS crazy
 FROM s GROUP BY 1, 2"""
+
+SESSION_FUEL_USE_SQL = f"""
+WITH {_SESSIONS}
+SELECT car_id, min(ts) AS start_time, count(*) AS events,
+       avg(consumption::DOUBLE) AS avg_consumption, avg(engine_load::DOUBLE) AS avg_engine_load
+FROM g GROUP BY car_id, session"""

@@ -69,3 +69,11 @@ n AS (SELECT *, min(CASE WHEN shape = s THEN struct_pack(t := event_time, q := s
               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS closer FROM c)
 SELECT color, rule, seq AS first_seq, closer.q AS second_seq FROM n
 WHERE shape = f AND closer IS NOT NULL"""
+
+PROBE_RESPONSE_LATENCY_SQL = f"""
+WITH d AS ({PROBE_DISTANCES_SQL}), {PROBES_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY end_time, ride_id) AS rn
+      FROM d WHERE km <= 1.0)
+SELECT r.query_id, r.ride_id, r.taxi_id, r.end_time, r.km,
+       (epoch_ms(r.end_time) - epoch_ms(p.issued_at)) / 60000.0 AS minutes
+FROM r JOIN pr p USING (query_id) WHERE rn = 1"""

@@ -138,6 +138,19 @@ def payment_mix_per_day(fares: DataFrame) -> DataFrame:
                        _money_sum(cents("total_fare")).alias("total")))
 
 
+def driver_hourly_earnings(fares: DataFrame) -> DataFrame:
+    """Per driver and hour of fare time (latest fare per ride): fares, takings, tips and tolls,
+    each summed exactly in cents; empty tips and tolls count as zero."""
+    latest = latest_fares(fares.select("ride_id", "driver_id", "start_time", "tip", "tolls",
+                                       "total_fare", "arrival_time"))
+    zero = F.lit(0.0)
+    return (latest.groupBy(hour_start("start_time").alias("window_start"), "driver_id")
+                  .agg(F.count(F.lit(1)).alias("fares"),
+                       _money_sum(cents("total_fare")).alias("total"),
+                       _money_sum(cents(F.coalesce(F.col("tip"), zero))).alias("tips"),
+                       _money_sum(cents(F.coalesce(F.col("tolls"), zero))).alias("tolls")))
+
+
 # --- rides and fares ---------------------------------------------------------------------
 
 def _starts(rides: DataFrame, *cols: str, where=None) -> DataFrame:
@@ -254,6 +267,10 @@ def fare_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
     return fare_corrections(_fares(spark, folder))
 
 
+def driver_hourly_earnings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return driver_hourly_earnings(_fares(spark, folder))
+
+
 def payment_mix_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return payment_mix_per_day(_fares(spark, folder))
 

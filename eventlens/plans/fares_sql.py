@@ -103,3 +103,11 @@ WHERE NOT EXISTS (SELECT 1 FROM taxi_fares f WHERE f.ride_id = s.ride_id)
 UNION ALL
 SELECT 'fare', ride_id, start_time, taxi_id, driver_id FROM lf f
 WHERE NOT EXISTS (SELECT 1 FROM taxi_rides r WHERE r.is_start AND r.ride_id = f.ride_id)"""
+
+DRIVER_HOURLY_EARNINGS_SQL = f"""
+WITH {LATEST_FARES_CTE}
+SELECT date_trunc('hour', start_time) AS window_start, driver_id, count(*) AS fares,
+       CAST(sum({cents('total_fare')}) AS DECIMAL(18,2)) AS total,
+       CAST(sum({cents('coalesce(tip, 0)')}) AS DECIMAL(18,2)) AS tips,
+       CAST(sum({cents('coalesce(tolls, 0)')}) AS DECIMAL(18,2)) AS tolls
+FROM lf GROUP BY 1, 2"""
