@@ -78,3 +78,34 @@ def test_resume_after_stop_gives_same_rows(spark, data_dir, tmp_path, runner, ta
     resumed = runner(spark, out, work)
     whole = runner(spark, folder, str(tmp_path / "whole"))
     assert sorted(spark_rows(resumed)[1], key=str) == sorted(spark_rows(whole)[1], key=str)
+
+
+def test_add_one_stream_equals_batch(spark, data_dir, tmp_path):
+    from eventlens.plans import user_events
+    path = os.path.join(data_dir, "sf0.01", "user_events.parquet")
+    streamed = jobs.run_add_one(spark, path, str(tmp_path / "work"))
+    batch = user_events.add_one_transform(spark.read.parquet(path))
+    assert sorted(spark_rows(streamed)[1]) == sorted(spark_rows(batch)[1])
+
+
+def test_running_events_per_driver_end_in_the_batch_counts(spark, data_dir, tmp_path):
+    from eventlens.plans import taxi
+    folder = os.path.join(data_dir, "sf0.01")
+    streamed = jobs.run_ride_events_per_driver(spark, folder, str(tmp_path / "work"))
+    batch = taxi.ride_events_per_driver_job(spark, folder)
+    assert sorted(spark_rows(streamed)[1]) == sorted(spark_rows(batch)[1])
+
+
+def test_cleansing_is_the_same_on_a_stream(spark, data_dir, tmp_path):
+    from eventlens.plans import taxi
+    from eventlens.sources.rides import RIDE_SCHEMA
+    from eventlens.streaming.io import stream_parquet, table_path
+    folder = os.path.join(data_dir, "sf0.01")
+    out = str(tmp_path / "out")
+    q = (taxi.ride_cleansing(stream_parquet(spark, table_path(folder, "taxi_rides"), RIDE_SCHEMA))
+         .writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = taxi.ride_cleansing_job(spark, folder)
+    assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
