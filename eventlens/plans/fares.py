@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import geo
 from eventlens.functions.timefn import hour_start, utc_day
 from eventlens.operators.ordered import ordered_prefix
-from eventlens.session import read_table
+from eventlens.session import read_table, scratch_path
 from eventlens.sources.rides import distinct_kind, latest_fares
 
 MATCH_TOLERANCE_S = 60
@@ -284,7 +284,12 @@ def rides_with_fares_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_fare_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ride_fare_reconcile(_rides(spark, folder), _fares(spark, folder))
+    """Reconcile and write matched pairs, unmatched rides and unmatched fares to three outputs
+    (one folder per status below the checkpoint folder); returns what was written."""
+    from eventlens.streaming.io import route
+    out = ride_fare_reconcile(_rides(spark, folder), _fares(spark, folder))
+    path = route(out, "status", scratch_path(spark, "reconcile"))
+    return spark.read.parquet(path).select(*out.columns)
 
 
 def unmatched_fare_rate_per_hour_job(spark: SparkSession, folder: str) -> DataFrame:

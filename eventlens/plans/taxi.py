@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import geo
 from eventlens.functions.timefn import duration_minutes, duration_ms, hour_start, utc_day
 from eventlens.operators.ordered import ordered_prefix, sequence_number
-from eventlens.session import read_table
+from eventlens.session import read_table, scratch_path
 from eventlens.sources.rides import distinct_events, distinct_kind, with_event_position
 
 TWO_HOURS_S = 2 * 3600
@@ -320,18 +320,26 @@ def trailing_cell_arrivals(rides: DataFrame, cell: int = TRAILING_CELL,
                            (F.col("upto") - F.col("below")).alias("arrivals"))
 
 
-def late_ride_events(rides: DataFrame, delay_s: int = 60) -> DataFrame:
-    """Events behind the watermark: in arrival order (ties by ride id, START first), the
-    watermark is the greatest event time seen before, minus the delay. Computed as a balanced
-    prefix maximum rather than a one-task window over the whole feed."""
+def ride_events_by_lateness(rides: DataFrame, delay_s: int = 60) -> DataFrame:
+    """Every distinct event with `late` and `behind_ms`: in arrival order (ties by ride id,
+    START first), the watermark is the greatest event time seen before, minus the delay; an
+    event at or behind it is late. Computed as a balanced prefix maximum rather than a one-task
+    window over the whole feed."""
     ev = with_event_position_time(distinct_events(
         rides.select("ride_id", "is_start", "start_time", "end_time", "arrival_time")))
     order = [F.col("arrival_time").asc(), F.col("ride_id").asc(), F.col("is_start").desc()]
     seen = ordered_prefix(ev, order, {"max_seen": F.col("event_time")}, how="max")
     wm = F.col("max_seen") - F.expr(f"INTERVAL {delay_s} SECONDS")
-    late = seen.filter(F.col("max_seen").isNotNull() & (F.col("event_time") <= wm))
-    return late.select("ride_id", "is_start", "event_time", "arrival_time",
-                       (F.unix_millis(wm) - F.unix_millis("event_time")).alias("behind_ms"))
+    late = F.coalesce(F.col("event_time") <= wm, F.lit(False))
+    return seen.select("ride_id", "is_start", "event_time", "arrival_time", late.alias("late"),
+                       F.when(late, F.unix_millis(wm) - F.unix_millis("event_time"))
+                        .alias("behind_ms"))
+
+
+def late_ride_events(rides: DataFrame, delay_s: int = 60) -> DataFrame:
+    """The late events of `ride_events_by_lateness`, with how far behind they were."""
+    return (ride_events_by_lateness(rides, delay_s).filter(F.col("late"))
+            .select("ride_id", "is_start", "event_time", "arrival_time", "behind_ms"))
 
 
 # --- travel time ---------------------------------------------------------------------------
@@ -446,9 +454,33 @@ ride_feed_quality_per_day_job = _as_job(ride_feed_quality_per_day)
 od_cell_flows_per_hour_job = _as_job(od_cell_flows_per_hour)
 top_pickup_cells_per_hour_job = _as_job(top_pickup_cells_per_hour)
 long_ride_alerts_job = _as_job(long_ride_alerts)
-ride_start_end_matches_job = _as_job(ride_start_end_matches)
+
+
+def ride_start_end_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Match STARTs with ENDs; matched and timed-out STARTs go to separate outputs below the
+    checkpoint folder. Returns what was written."""
+    from eventlens.streaming.io import route
+    out = ride_start_end_matches(_rides(spark, folder))
+    path = route(out, "status", scratch_path(spark, "start_end_matches"))
+    return spark.read.parquet(path).select(*out.columns)
+
+
+
 trailing_cell_arrivals_job = _as_job(trailing_cell_arrivals)
-late_ride_events_job = _as_job(late_ride_events)
+
+
+def late_ride_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Split ride events at the watermark: on-time events and late events (with how far behind
+    they were) go to separate outputs below the checkpoint folder; returns the late ones."""
+    from eventlens.streaming.io import route
+    split = ride_events_by_lateness(_rides(spark, folder)).withColumn(
+        "output", F.when(F.col("late"), F.lit("late")).otherwise(F.lit("on_time")))
+    path = route(split.drop("late"), "output", scratch_path(spark, "ride_lateness"))
+    late = spark.read.parquet(path).filter(F.col("output") == "late")
+    return late.select("ride_id", "is_start", "event_time", "arrival_time", "behind_ms")
+
+
+
 travel_time_model_job = _as_job(travel_time_model)
 travel_time_prediction_job = _as_job(travel_time_prediction)
 route_cell_traffic_job = _as_job(route_cell_traffic)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timefn import floor_to
 from eventlens.operators.ordered import ordered_prefix, sequence_number
-from eventlens.session import read_table
+from eventlens.session import read_table, scratch_path
 
 
 
@@ -94,7 +94,13 @@ def user_event_counts_per_second_job(spark: SparkSession, folder: str) -> DataFr
 
 
 def late_user_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return late_user_events(_events(spark, folder))
+    """Write the on-time counts per user and second (main output) and the late rows (side
+    output) below the checkpoint folder; returns the late rows."""
+    on_time, late = split_late_user_events(_events(spark, folder))
+    base = scratch_path(spark, "user_lateness")
+    on_time.write.mode("errorifexists").parquet(f"{base}/on_time_counts")
+    late.write.mode("errorifexists").parquet(f"{base}/late")
+    return spark.read.parquet(f"{base}/late")
 
 
 def late_event_rate_job(spark: SparkSession, folder: str) -> DataFrame:
