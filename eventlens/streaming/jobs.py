@@ -9,6 +9,8 @@ only processes new input files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -289,3 +291,100 @@ def pending_ride_fare_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
             .unionByName(waiting_fares.select(F.lit("fare").alias("side"), "ride_id",
                                               "start_time", "taxi_id", "driver_id")))
 
+
+
+# --- more windows and snapshots on streams ---------------------------------------------------
+
+def _event_time_col() -> F.Column:
+    return F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+
+
+def popular_places_stream(rides: DataFrame, threshold: int = 20,
+                          lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Sliding 15-minute counts every 5 minutes per (cell, START/END) on a stream; each window is
+    emitted once the watermark passes its end (append mode). Redeliveries inside the lateness
+    bound are dropped before counting."""
+    ev = (rides.withColumn("event_time", _event_time_col())
+               .withWatermark("event_time", lateness)
+               .dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+               .filter(geo.in_box("start_lon", "start_lat") & geo.in_box("end_lon", "end_lat")))
+    lon = F.when(F.col("is_start"), F.col("start_lon")).otherwise(F.col("end_lon"))
+    lat = F.when(F.col("is_start"), F.col("start_lat")).otherwise(F.col("end_lat"))
+    counts = (ev.groupBy(geo.cell_id(lon, lat).alias("cell_id"), "is_start",
+                         F.window("event_time", "15 minutes", "5 minutes").alias("w"))
+                .agg(F.count(F.lit(1)).alias("cnt")))
+    return counts.filter(F.col("cnt") >= threshold).select(
+        geo.cell_centre_lon("cell_id").alias("lon"), geo.cell_centre_lat("cell_id").alias("lat"),
+        F.col("w.end").alias("window_end"), "is_start", "cnt")
+
+
+def user_event_counts_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Events per user per one-second window of event time, emitted when each window closes."""
+    ev = (events.withWatermark("event_ts", lateness)
+                .dropDuplicatesWithinWatermark(["event_id"]))
+    counts = ev.groupBy(F.window("event_ts", "1 second").alias("w"), "user_id").agg(
+        F.count(F.lit(1)).alias("events"))
+    return counts.select(F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "user_id", "events")
+
+
+def driving_sessions_stream(car_lines: DataFrame, gap: str = "15 seconds",
+                            lateness: str = "30 seconds") -> DataFrame:
+    """Per-car sessions split by silences longer than the gap, with the segment summary; a
+    session is emitted once the watermark passes its end (Spark session windows merge events up
+    to the gap apart, so a gap of exactly 15 seconds stays in the session)."""
+    from eventlens.plans.cars import summarise
+    from eventlens.sources.cars import car_events
+    ev = (car_events(car_lines).withWatermark("ts", lateness)
+                               .dropDuplicatesWithinWatermark(["car_id", "id"]))
+    sessions = ev.withColumn("session", F.session_window("ts", gap))
+    return summarise(sessions, ["car_id", "session"]).drop("session")
+
+
+def latest_event_per_taxi_stream(rides: DataFrame) -> DataFrame:
+    """The latest event per taxi as a keyed snapshot updated every micro-batch (update mode)."""
+    from eventlens.plans.taxi import latest_event_struct
+    ev = (rides.withColumn("event_time", _event_time_col())
+               .withColumn("lon", F.when(F.col("is_start"), F.col("start_lon"))
+                           .otherwise(F.col("end_lon")))
+               .withColumn("lat", F.when(F.col("is_start"), F.col("start_lat"))
+                           .otherwise(F.col("end_lat"))))
+    best = ev.groupBy("taxi_id").agg(F.max(latest_event_struct()).alias("b"))
+    return best.select("taxi_id", "b.ride_id", "b.is_start", "b.event_time", "b.lon", "b.lat")
+
+
+def nearest_taxi_stream(rides: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per probe, the closest END after it, re-emitted as new ENDs arrive (update mode); the
+    probes are a static side input joined to the stream."""
+    ends = rides.filter(~F.col("is_start")).select("ride_id", "taxi_id", "end_time", "end_lon",
+                                                   "end_lat")
+    pairs = ends.join(F.broadcast(probes), F.col("end_time") >= F.col("issued_at"), "inner")
+    km = geo.planar_km(F.col("lon"), F.col("lat"), F.col("end_lon"), F.col("end_lat"))
+    d = pairs.select("query_id", "ride_id", "taxi_id", "end_time", km.alias("km")).filter(
+        F.col("km").isNotNull() & ~F.isnan("km"))
+    best = d.groupBy("query_id").agg(F.min(F.struct("km", "end_time", "ride_id", "taxi_id"))
+                                     .alias("b"))
+    return best.select("query_id", "b.taxi_id", "b.ride_id", "b.end_time", "b.km")
+
+
+def run_to_table(stream: DataFrame, work: str, keys: Sequence[str] | None = None,
+                 mode: str = "append") -> DataFrame:
+    """Run `stream` over everything available into `work/out` and read the result: appended
+    rows, or with `keys` an upserted keyed table (update mode)."""
+    out = f"{work}/out"
+    if keys:
+        table = KeyedTable(out, keys)
+        sink = table.write_batch
+    else:
+        def sink(batch, batch_id):
+            batch.write.mode("overwrite").parquet(f"{out}/_batch={batch_id:012d}")
+    q = (stream.writeStream.outputMode(mode).foreachBatch(sink)
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    spark = stream.sparkSession
+    if keys:
+        return table.read(spark)
+    try:
+        return spark.read.parquet(out).drop("_batch")
+    except Exception:
+        return spark.createDataFrame([], stream.schema)

@@ -109,3 +109,76 @@ def test_cleansing_is_the_same_on_a_stream(spark, data_dir, tmp_path):
     streamed = spark.read.parquet(out)
     batch = taxi.ride_cleansing_job(spark, folder)
     assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
+
+
+def _stream(spark, folder, name, schema):
+    from eventlens.streaming.io import stream_parquet, table_path
+    return stream_parquet(spark, table_path(folder, name), schema)
+
+
+def test_snapshot_streams_end_in_the_batch_results(spark, data_dir, tmp_path):
+    from eventlens.plans import control, taxi
+    from eventlens.sources import controls as ctl
+    from eventlens.sources.rides import RIDE_SCHEMA
+    folder = os.path.join(data_dir, "sf0.01")
+    rides = _stream(spark, folder, "taxi_rides", RIDE_SCHEMA)
+    latest = jobs.run_to_table(jobs.latest_event_per_taxi_stream(rides), str(tmp_path / "a"),
+                               keys=["taxi_id"], mode="update")
+    assert sorted(spark_rows(latest)[1], key=str) == sorted(
+        spark_rows(taxi.latest_event_per_taxi_job(spark, folder))[1], key=str)
+    probes = ctl.probes(spark.read.parquet(os.path.join(folder, "controls.parquet")))
+    nearest = jobs.run_to_table(jobs.nearest_taxi_stream(rides, probes), str(tmp_path / "b"),
+                                keys=["query_id"], mode="update")
+    assert sorted(spark_rows(nearest)[1], key=str) == sorted(
+        spark_rows(control.nearest_taxi_job(spark, folder))[1], key=str)
+
+
+def _emitted_subset(streamed, batch, time_col, open_after):
+    got = set(spark_rows(streamed)[1])
+    want = set(spark_rows(batch)[1])
+    assert got <= want
+    cols = spark_rows(batch)[0]
+    i = cols.index(time_col)
+    missing = want - got
+    assert all(row[i] >= open_after for row in missing), sorted(missing)[:3]
+    assert got
+
+
+def test_window_streams_emit_closed_windows_as_in_batch(spark, data_dir, tmp_path):
+    import numpy as np
+
+    from eventlens.plans import taxi, user_events
+    from eventlens.sources.rides import RIDE_SCHEMA
+    folder = os.path.join(data_dir, "sf0.01")
+    rides = _stream(spark, folder, "taxi_rides", RIDE_SCHEMA)
+    places = jobs.run_to_table(jobs.popular_places_stream(rides), str(tmp_path / "p"))
+    batch = taxi.popular_places_job(spark, folder)
+    last = spark.read.parquet(os.path.join(folder, "taxi_rides.parquet")).select(
+        F.max(F.greatest("start_time", "end_time"))).first()[0]
+    _emitted_subset(places, batch, "window_end",
+                    np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(5, "h"))
+
+    schema = spark.read.parquet(os.path.join(folder, "user_events.parquet")).schema
+    users = _stream(spark, folder, "user_events", schema)
+    # User events arrive at most a minute late, so a two-minute bound loses none of them.
+    counts = jobs.run_to_table(jobs.user_event_counts_stream(users, lateness="2 minutes"),
+                               str(tmp_path / "u"))
+    batch = user_events.user_event_counts_per_second_job(spark, folder)
+    last = spark.read.parquet(os.path.join(folder, "user_events.parquet")).select(
+        F.max("event_ts")).first()[0]
+    _emitted_subset(counts, batch, "window_end",
+                    np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(3, "m"))
+
+
+def test_session_stream_emits_closed_sessions_as_in_batch(spark, data_dir, tmp_path):
+    import numpy as np
+
+    from eventlens.plans import cars
+    folder = os.path.join(data_dir, "sf0.01")
+    schema = spark.read.parquet(os.path.join(folder, "car_log.parquet")).schema
+    lines = _stream(spark, folder, "car_log", schema)
+    sessions = jobs.run_to_table(jobs.driving_sessions_stream(lines), str(tmp_path / "s"))
+    batch = cars.driving_sessions_job(spark, folder)
+    last = batch.select(F.max("start_time")).first()[0]
+    _emitted_subset(sessions, batch, "start_time",
+                    np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(2, "h"))
