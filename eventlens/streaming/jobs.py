@@ -388,3 +388,63 @@ def run_to_table(stream: DataFrame, work: str, keys: Sequence[str] | None = None
         return spark.read.parquet(out).drop("_batch")
     except Exception:
         return spark.createDataFrame([], stream.schema)
+
+
+# --- late rows on a stream, with a saved high-water mark ----------------------------------------
+
+def run_late_user_events(spark: SparkSession, source: str, work: str,
+                         max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Divert late user events on a stream; returns (on-time counts per user and second, late
+    rows) as they stand after all available input.
+
+    Input files arrive in arrival order. Each micro-batch reads the greatest event time seen by
+    earlier batches from a one-row mark saved under its predecessor's batch id, extends it over
+    the batch in arrival order (a balanced prefix maximum) and saves its own mark under its own
+    id. A replayed batch therefore sees the same mark and rewrites the same outputs. Copies of an
+    event (same event_id) are dropped by the stream's de-duplication state.
+    """
+    from eventlens.functions.timefn import floor_to
+    from eventlens.operators.ordered import ordered_prefix
+    from eventlens.plans.user_events import arrival_order, user_event_counts_per_second
+
+    schema = spark.read.parquet(source).schema
+    marks, late_out, counts_out = f"{work}/marks", f"{work}/late", f"{work}/on_time_counts"
+
+    def previous_mark(batch_id: int):
+        if batch_id == 0:
+            return None
+        path = f"{marks}/_batch={batch_id - 1:012d}"
+        try:
+            return spark.read.parquet(path).first()["mark"]
+        except Exception:
+            return previous_mark(batch_id - 1)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("event_id", "event_ts", "user_id", "source_partition",
+                             "arrival_time")
+        before = previous_mark(batch_id)
+        seen = ordered_prefix(batch, arrival_order(), {"in_batch": F.col("event_ts")}, how="max")
+        carried = F.lit(before).cast("timestamp") if before is not None else F.lit(None).cast(
+            "timestamp")
+        seen = seen.withColumn("max_seen", F.greatest(F.col("in_batch"), carried)) \
+                   .withColumn("window_end", floor_to("event_ts", 1) + F.expr("INTERVAL 1 SECOND"))
+        seen = seen.persist()
+        is_late = F.col("max_seen").isNotNull() & (F.col("window_end") <= F.col("max_seen"))
+        seen.filter(is_late).select("event_id", "user_id", "event_ts", "arrival_time",
+                                    "window_end").write.mode("overwrite").parquet(
+            f"{late_out}/_batch={batch_id:012d}")
+        user_event_counts_per_second(seen.filter(~is_late)).write.mode("overwrite").parquet(
+            f"{counts_out}/_batch={batch_id:012d}")
+        mark = seen.agg(F.greatest(F.max("event_ts"), carried).alias("mark"))
+        mark.write.mode("overwrite").parquet(f"{marks}/_batch={batch_id:012d}")
+        seen.unpersist()
+
+    def build():
+        return stream_parquet(spark, source, schema, max_files).dropDuplicates(["event_id"])
+
+    run_available(build, f"{work}/checkpoint", sink)
+    late = spark.read.parquet(late_out).drop("_batch")
+    partial = spark.read.parquet(counts_out).drop("_batch")
+    counts = partial.groupBy("window_start", "window_end", "user_id").agg(
+        F.sum("events").alias("events"))
+    return counts, late

@@ -182,3 +182,24 @@ def test_session_stream_emits_closed_sessions_as_in_batch(spark, data_dir, tmp_p
     last = batch.select(F.max("start_time")).first()[0]
     _emitted_subset(sessions, batch, "start_time",
                     np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(2, "h"))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_late_user_events_on_a_stream_equal_batch(spark, data_dir, tmp_path, parts):
+    from eventlens.plans import user_events
+    folder = os.path.join(data_dir, "sf0.01")
+    batch_counts, batch_late = user_events.split_late_user_events(
+        spark.read.parquet(os.path.join(folder, "user_events.parquet")))
+    if parts == 1:
+        source = os.path.join(folder, "user_events.parquet")
+        counts, late = jobs.run_late_user_events(spark, source, str(tmp_path / "w"))
+    else:
+        out = str(tmp_path / "input")
+        _split_tables(spark, folder, out, ["user_events"], parts)
+        work = str(tmp_path / "w")
+        for part in range(1, parts + 1):
+            _publish(out, ["user_events"], part)
+            counts, late = jobs.run_late_user_events(
+                spark, os.path.join(out, "user_events.parquet"), work)
+    assert sorted(spark_rows(late)[1]) == sorted(spark_rows(batch_late)[1])
+    assert sorted(spark_rows(counts)[1]) == sorted(spark_rows(batch_counts)[1])
