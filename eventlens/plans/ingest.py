@@ -76,7 +76,12 @@ def ride_records(rides: DataFrame) -> DataFrame:
 def decode_ride_records(messages: DataFrame, value: str = "value") -> DataFrame:
     """Typed ride rows from UTF-8 byte messages holding 11-field ride records. Field 3 is the
     event time, so for END it is the end time and field 4 the start time."""
-    f = F.split(F.decode(F.col(value), "UTF-8"), ",", -1)
+    return parse_ride_records(messages.select(F.decode(F.col(value), "UTF-8").alias("value")))
+
+
+def parse_ride_records(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Typed ride rows from 11-field ride text records (as written by `ride_records`)."""
+    f = F.split(F.col(value), ",", -1)
 
     def field(i: int) -> Column:
         return F.try_element_at(f, F.lit(i + 1))
@@ -90,7 +95,7 @@ def decode_ride_records(messages: DataFrame, value: str = "value") -> DataFrame:
     is_start = F.when(field(1) == "START", F.lit(True)).when(field(1) == "END", F.lit(False))
     start = F.when(is_start, ts(field(2))).otherwise(ts(field(3)))
     end = F.when(is_start, ts(field(3))).otherwise(ts(field(2)))
-    return messages.select(
+    return lines.select(
         field(0).try_cast("long").alias("ride_id"), is_start.alias("is_start"),
         start.alias("start_time"), end.alias("end_time"),
         *[num(field(4 + i), "float", 0.0).alias(c) for i, c in enumerate(COORDINATES)],
@@ -98,6 +103,38 @@ def decode_ride_records(messages: DataFrame, value: str = "value") -> DataFrame:
         field(9).try_cast("long").alias("taxi_id"), field(10).try_cast("long").alias("driver_id"))
 
 
+def parse_fare_records(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Typed fares from 8-field fare text records (as written by `fare_records`); an empty
+    amount reads as 0.0."""
+    f = F.split(F.col(value), ",", -1)
+
+    def field(i: int) -> Column:
+        return F.try_element_at(f, F.lit(i + 1))
+
+    def amount(i: int) -> Column:
+        c = field(i)
+        return F.when(c == "", F.lit(0.0).cast("float")).otherwise(c.try_cast("float"))
+
+    return lines.select(
+        field(0).try_cast("long").alias("ride_id"), field(1).try_cast("long").alias("taxi_id"),
+        field(2).try_cast("long").alias("driver_id"),
+        F.try_to_timestamp(field(3), F.lit(TIME_FORMAT)).alias("start_time"),
+        F.when(field(4) == "", None).otherwise(field(4)).alias("payment_type"),
+        amount(5).alias("tip"), amount(6).alias("tolls"), amount(7).alias("total_fare"))
+
+
+def read_ride_records(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Ride events from text files of 11-field records (gzip files are read transparently but
+    cannot be split, so a large feed should be many files). With `streaming`, a file stream."""
+    reader = spark.readStream if streaming else spark.read
+    return parse_ride_records(reader.text(path))
+
+
+def read_fare_records(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    reader = spark.readStream if streaming else spark.read
+    return parse_fare_records(reader.text(path))
+
+
 def encode_messages(records: DataFrame, record: str = "record") -> DataFrame:
     """Text records as UTF-8 byte messages in a `value` column (the form a message bus carries)."""
     return records.select(F.encode(F.col(record), "UTF-8").alias("value"))
