@@ -448,3 +448,98 @@ def run_late_user_events(spark: SparkSession, source: str, work: str,
     counts = partial.groupBy("window_start", "window_end", "user_id").agg(
         F.sum("events").alias("events"))
     return counts, late
+
+
+def hourly_top_driver_stream(fares: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The best driver per hour on a stream: a third windowed aggregate over the hourly sums of
+    `hourly_tips_stream`, emitted once the hour is complete (ties to the smaller driver id)."""
+    latest = (fares.withWatermark("start_time", lateness)
+                   .groupBy(F.window("start_time", "1 hour").alias("w"), "ride_id")
+                   .agg(F.max(F.struct("arrival_time", "driver_id", "tip")).alias("v")))
+    sums = (latest.groupBy(F.window(F.window_time("w"), "1 hour").alias("w2"),
+                           F.col("v.driver_id").alias("driver_id"))
+                  .agg(F.sum(cents(F.coalesce(F.col("v.tip"), F.lit(0.0)))).cast("decimal(18,2)")
+                       .alias("tips")))
+    best = (sums.groupBy(F.window(F.window_time("w2"), "1 hour").alias("w3"))
+                .agg(F.max(F.struct("tips", (-F.col("driver_id")).alias("neg_driver"),
+                                    "driver_id")).alias("b")))
+    return best.select(F.col("w3.end").alias("window_end"), "b.driver_id", "b.tips")
+
+
+def reconcile_stream(rides: DataFrame, fares: DataFrame, tolerance_s: int = 60,
+                     withhold_modulus: int = 1000, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Rides and fares reconciled on a stream: a full outer stream-stream join on ride id with
+    start times at most `tolerance_s` apart. Matched pairs are emitted at once; a START or fare
+    without partner is emitted, tagged by `status`, once the watermark passes its time plus the
+    tolerance."""
+    s = (rides.filter(F.col("is_start") & (F.col("ride_id") % withhold_modulus != 0))
+              .select("ride_id", "start_time", "taxi_id", "driver_id")
+              .withWatermark("start_time", lateness)
+              .dropDuplicatesWithinWatermark(["ride_id"]))
+    f = (fares.select(F.col("ride_id").alias("f_ride"), F.col("start_time").alias("f_start"),
+                      F.col("taxi_id").alias("f_taxi"), F.col("driver_id").alias("f_driver"),
+                      "total_fare", "arrival_time")
+              .withWatermark("f_start", lateness))
+    cond = ((F.col("ride_id") == F.col("f_ride")) &
+            (F.col("f_start") >= F.col("start_time") - F.expr(f"INTERVAL {tolerance_s} SECONDS")) &
+            (F.col("f_start") <= F.col("start_time") + F.expr(f"INTERVAL {tolerance_s} SECONDS")))
+    j = s.join(f, cond, "fullOuter")
+    status = (F.when(F.col("ride_id").isNotNull() & F.col("f_ride").isNotNull(), F.lit("matched"))
+               .when(F.col("ride_id").isNotNull(), F.lit("unmatched_ride"))
+               .otherwise(F.lit("unmatched_fare")))
+    return j.select(F.coalesce("ride_id", "f_ride").alias("ride_id"), status.alias("status"),
+                    F.coalesce("start_time", "f_start").alias("start_time"),
+                    F.coalesce("taxi_id", "f_taxi").alias("taxi_id"),
+                    F.coalesce("driver_id", "f_driver").alias("driver_id"),
+                    F.when(F.col("f_ride").isNotNull(), F.col("total_fare")).alias("total_fare"),
+                    F.col("arrival_time").alias("fare_arrival"))
+
+
+def run_reconcile(spark: SparkSession, folder: str, work: str, max_files: int | None = None,
+                  end_of_input: bool = True) -> DataFrame:
+    """Reconcile as a stream, routing matched pairs, unmatched rides and unmatched fares to three
+    outputs below `work/outputs` (one folder per status and batch). Several versions of a fare
+    can pair with one START; the latest arrival wins when the outputs are read.
+
+    With `end_of_input`, rows the final watermark has not settled are decided from the tail of
+    the input (a pushed-down time-range scan wide enough to hold their partners)."""
+    from eventlens.plans.fares import ride_fare_reconcile
+    from eventlens.streaming.io import route
+    out = f"{work}/outputs"
+
+    def sink(batch, batch_id):
+        route(batch, "status", out, batch_id)
+
+    q = (reconcile_stream(_rides_stream(spark, folder, max_files),
+                          _fares_stream(spark, folder, max_files))
+         .writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    cols = ["ride_id", "status", "start_time", "taxi_id", "driver_id", "total_fare"]
+    try:
+        raw = spark.read.parquet(out)
+        rank = F.struct(F.coalesce(F.unix_micros("fare_arrival"), F.lit(0)).alias("a"),
+                        *[F.col(c) for c in ("start_time", "taxi_id", "driver_id", "total_fare")])
+        emitted = (raw.groupBy("ride_id", "status").agg(F.max(rank).alias("r"))
+                      .select("ride_id", "status", "r.start_time", "r.taxi_id", "r.driver_id",
+                              "r.total_fare"))
+    except Exception:
+        emitted = spark.createDataFrame([], "ride_id long, status string, start_time timestamp, "
+                                            "taxi_id long, driver_id long, total_fare float")
+    if not end_of_input:
+        return emitted.select(*cols)
+    rides = spark.read.schema(RIDE_SCHEMA).parquet(table_path(folder, "taxi_rides"))
+    fares = spark.read.schema(FARE_SCHEMA).parquet(table_path(folder, "taxi_fares"))
+    watermark = _last_watermark(q)
+    if watermark is not None:
+        keep_from = (F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {DEFAULT_LATENESS}")
+                     - F.expr("INTERVAL 1 HOUR"))
+        scan_from = keep_from - F.expr("INTERVAL 2 MINUTES")
+        rides = rides.filter(F.col("start_time") >= scan_from)
+        fares = fares.filter(F.col("start_time") >= scan_from)
+        tail = ride_fare_reconcile(rides, fares).filter(F.col("start_time") >= keep_from)
+    else:
+        tail = ride_fare_reconcile(rides, fares)
+    settled = emitted.select("ride_id", "status")
+    return emitted.select(*cols).unionByName(
+        tail.join(settled, ["ride_id", "status"], "left_anti").select(*cols))

@@ -203,3 +203,23 @@ def test_late_user_events_on_a_stream_equal_batch(spark, data_dir, tmp_path, par
                 spark, os.path.join(out, "user_events.parquet"), work)
     assert sorted(spark_rows(late)[1]) == sorted(spark_rows(batch_late)[1])
     assert sorted(spark_rows(counts)[1]) == sorted(spark_rows(batch_counts)[1])
+
+
+def test_hourly_top_driver_stream_emits_closed_hours_as_in_batch(spark, data_dir, tmp_path):
+    import numpy as np
+
+    from eventlens.sources.rides import FARE_SCHEMA
+    folder = os.path.join(data_dir, "sf0.01")
+    fares = _stream(spark, folder, "taxi_fares", FARE_SCHEMA)
+    top = jobs.run_to_table(jobs.hourly_top_driver_stream(fares), str(tmp_path / "t"))
+    batch = fare_jobs.hourly_top_driver_job(spark, folder)
+    last = batch.select(F.max("window_end")).first()[0]
+    _emitted_subset(top, batch, "window_end",
+                    np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(6, "h"))
+
+
+def test_reconcile_stream_equals_batch(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.01")
+    streamed = jobs.run_reconcile(spark, folder, str(tmp_path / "r"))
+    batch = fare_jobs.ride_fare_reconcile_job(spark, folder)
+    assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
