@@ -111,3 +111,19 @@ SELECT date_trunc('hour', start_time) AS window_start, driver_id, count(*) AS fa
        CAST(sum({cents('coalesce(tip, 0)')}) AS DECIMAL(18,2)) AS tips,
        CAST(sum({cents('coalesce(tolls, 0)')}) AS DECIMAL(18,2)) AS tolls
 FROM lf GROUP BY 1, 2"""
+
+# For each fare (latest version per ride), in arrival order within its hour: every driver's tip
+# sum over the hour's fares up to and including it, and the leader among them.
+HOURLY_RUNNING_TOP_DRIVER_SQL = f"""
+WITH {LATEST_FARES_CTE},
+f AS (SELECT ride_id, driver_id, arrival_time, date_trunc('hour', start_time) AS h,
+             {cents('coalesce(tip, 0)')} AS tip FROM lf),
+s AS (SELECT a.ride_id, a.arrival_time, a.h, b.driver_id, sum(b.tip) AS tips
+      FROM f a JOIN f b ON a.h = b.h AND (b.arrival_time < a.arrival_time
+        OR (b.arrival_time = a.arrival_time AND b.ride_id <= a.ride_id))
+      GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY tips DESC, driver_id) AS rn
+      FROM s)
+SELECT h + INTERVAL 1 HOUR AS window_end, ride_id, arrival_time, driver_id,
+       CAST(tips AS DECIMAL(18,2)) AS tips
+FROM r WHERE rn = 1"""
