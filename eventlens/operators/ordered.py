@@ -41,13 +41,16 @@ def _combine(how: str, local: Column, carry: Column) -> Column:
 def range_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  partitions: int | None = None) -> DataFrame:
     """Range-partition on (keys, order), sort each partition, tag it with `_slice_pid` and
-    checkpoint the result so that the partition ids are stable across later passes."""
+    checkpoint the result so that the partition ids are stable across later passes.
+
+    Without an explicit count, AQE sizes the slices: it coalesces adjacent ranges up to the
+    advisory partition size, which keeps them ordered and balanced whatever the input size."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(k) for k in keys] + list(order)
-    ranged = (df.repartitionByRange(n, *cols)
-                .sortWithinPartitions(*cols)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else \
+        df.repartitionByRange(*cols)
+    ranged = (ranged.sortWithinPartitions(*cols)
                 .withColumn(_PID, F.spark_partition_id()))
     return ranged.checkpoint(eager=True)
 

@@ -37,10 +37,15 @@ def _plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def no_broadcast(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Plans as on large inputs: no size-based broadcasts and no coalescing of small shuffles
+    (on these tiny tables AQE would rightly merge every slice into one partition)."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"]
+    old = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
     yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    for k, v in old.items():
+        spark.conf.set(k, v)
 
 
 @pytest.mark.parametrize("mod,name", JOBS, ids=[n for _, n in JOBS])
