@@ -213,4 +213,3 @@ def fare_records_export_job(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "fare_records")
     out.select("record").write.mode("errorifexists").text(path)
     return out
-

@@ -465,7 +465,6 @@ def ride_start_end_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*out.columns)
 
 
-
 trailing_cell_arrivals_job = _as_job(trailing_cell_arrivals)
 
 
@@ -480,7 +479,6 @@ def late_ride_events_job(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("ride_id", "is_start", "event_time", "arrival_time", "behind_ms")
 
 
-
 travel_time_model_job = _as_job(travel_time_model)
 travel_time_prediction_job = _as_job(travel_time_prediction)
 route_cell_traffic_job = _as_job(route_cell_traffic)

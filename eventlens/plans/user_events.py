@@ -15,7 +15,6 @@ from eventlens.operators.ordered import ordered_prefix, sequence_number
 from eventlens.session import read_table, scratch_path
 
 
-
 def arrival_order():
     """Arrival order of user events: arrival time, ties by event id."""
     return [F.col("arrival_time"), F.col("event_id")]

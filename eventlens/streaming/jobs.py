@@ -292,7 +292,6 @@ def pending_ride_fare_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
                                               "start_time", "taxi_id", "driver_id")))
 
 
-
 # --- more windows and snapshots on streams ---------------------------------------------------
 
 def _event_time_col() -> F.Column:
