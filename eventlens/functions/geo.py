@@ -73,8 +73,8 @@ def cell_centre_lat(cell) -> Column:
 
 
 def planar_km(lon1, lat1, lon2, lat2) -> Column:
-    """Flat-earth distance in km. As in the original model, cos() receives lat2's degree value
-    as if it were radians; null input gives null and NaN gives NaN."""
+    """Flat-earth distance in km. The model passes lat2's degree value to cos() as if it were
+    radians, and results are defined by that formula; null input gives null and NaN gives NaN."""
     dlat = _d(lat1) - _d(lat2)
     dlon = (_d(lon1) - _d(lon2)) * F.cos(_d(lat2))
     return F.lit(KM_PER_DEGREE) * F.sqrt(dlat * dlat + dlon * dlon)
