@@ -542,3 +542,57 @@ def run_reconcile(spark: SparkSession, folder: str, work: str, max_files: int |
     settled = emitted.select("ride_id", "status")
     return emitted.select(*cols).unionByName(
         tail.join(settled, ["ride_id", "status"], "left_anti").select(*cols))
+
+
+def start_end_match_stream(rides: DataFrame, within: str = LONG_RIDE,
+                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Each START as `matched` (with its END's time) as soon as the END arrives, or as
+    `timed_out` once the watermark passes start + within without one."""
+    starts = (rides.filter("is_start").select("ride_id", "start_time")
+                   .withWatermark("start_time", lateness)
+                   .dropDuplicatesWithinWatermark(["ride_id"]))
+    ends = (rides.filter(~F.col("is_start")).select(F.col("ride_id").alias("e_ride"), "end_time")
+                 .withWatermark("end_time", lateness)
+                 .dropDuplicatesWithinWatermark(["e_ride"]))
+    cond = ((F.col("ride_id") == F.col("e_ride")) & (F.col("end_time") >= F.col("start_time")) &
+            (F.col("end_time") < F.col("start_time") + F.expr(f"INTERVAL {within}")))
+    joined = starts.join(ends, cond, "leftOuter")
+    status = F.when(F.col("e_ride").isNull(), F.lit("timed_out")).otherwise(F.lit("matched"))
+    return joined.select("ride_id", status.alias("status"), "start_time", "end_time")
+
+
+def run_start_end_matches(spark: SparkSession, folder: str, work: str,
+                          max_files: int | None = None, end_of_input: bool = True) -> DataFrame:
+    """START/END matching as a stream; matched and timed-out STARTs go to separate outputs below
+    `work/outputs`. With `end_of_input`, STARTs the final watermark has not settled are decided
+    from the tail of the input."""
+    from eventlens.plans.taxi import ride_start_end_matches
+    from eventlens.streaming.io import route
+    out = f"{work}/outputs"
+
+    def sink(batch, batch_id):
+        route(batch, "status", out, batch_id)
+
+    q = (start_end_match_stream(_rides_stream(spark, folder, max_files))
+         .writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    cols = ["ride_id", "status", "start_time", "end_time"]
+    try:
+        emitted = spark.read.parquet(out).select(*cols).dropDuplicates(["ride_id"])
+    except Exception:
+        emitted = spark.createDataFrame([], "ride_id long, status string, start_time timestamp, "
+                                            "end_time timestamp")
+    if not end_of_input:
+        return emitted
+    rides = spark.read.schema(RIDE_SCHEMA).parquet(table_path(folder, "taxi_rides"))
+    watermark = _last_watermark(q)
+    if watermark is not None:
+        settled_before = (F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {DEFAULT_LATENESS}")
+                          - F.expr(f"INTERVAL {LONG_RIDE}"))
+        tail = ride_start_end_matches(rides.filter(_event_time_col() >= settled_before)).filter(
+            F.col("start_time") >= settled_before)
+    else:
+        tail = ride_start_end_matches(rides)
+    return emitted.unionByName(tail.join(emitted.select("ride_id"), "ride_id", "left_anti")
+                               .select(*cols))

@@ -223,3 +223,12 @@ def test_reconcile_stream_equals_batch(spark, data_dir, tmp_path):
     streamed = jobs.run_reconcile(spark, folder, str(tmp_path / "r"))
     batch = fare_jobs.ride_fare_reconcile_job(spark, folder)
     assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
+
+
+def test_start_end_match_stream_equals_batch(spark, data_dir, tmp_path):
+    from eventlens.plans import taxi
+    folder = os.path.join(data_dir, "sf0.01")
+    streamed = jobs.run_start_end_matches(spark, folder, str(tmp_path / "m"))
+    batch = taxi.ride_start_end_matches(spark.read.parquet(
+        os.path.join(folder, "taxi_rides.parquet")))
+    assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
