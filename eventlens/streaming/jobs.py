@@ -596,3 +596,89 @@ def run_start_end_matches(spark: SparkSession, folder: str, work: str,
         tail = ride_start_end_matches(rides)
     return emitted.unionByName(tail.join(emitted.select("ride_id"), "ride_id", "left_anti")
                                .select(*cols))
+
+
+# --- per-car ordered release with keyed state ---------------------------------------------------
+
+_SORTED_OUT = "car_id string, seq long, line_no long, ts timestamp, speed float"
+_SORT_STATE = "max_seen long, next_seq long, pending string"
+
+
+def car_release(delay_s: int = 30):
+    """Keyed state function: per car, drop lines at or behind the watermark (greatest earlier ts
+    minus the delay, in line order), hold the rest and release those the watermark has passed
+    in (ts, line_no) order with consecutive sequence numbers. Returned as a closure so that it
+    ships to Python workers by value."""
+    import json
+
+    import pandas as pd
+
+    delay = delay_s * 1_000_000
+
+    def fn(key, batches, state):
+        if state.exists:
+            max_seen, next_seq, pending = state.get
+            pending = json.loads(pending)
+        else:
+            max_seen, next_seq, pending = None, 1, []
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values("line_no")
+        micros = rows["ts"].astype("int64") // 1000
+        for line_no, ts, speed in zip(rows["line_no"], micros, rows["speed"]):
+            if max_seen is not None and ts <= max_seen - delay:
+                continue
+            pending.append([int(line_no), int(ts), float(speed)])
+            max_seen = ts if max_seen is None else max(max_seen, ts)
+        pending.sort(key=lambda p: (p[1], p[0]))
+        cut = max_seen - delay
+        ready = [p for p in pending if p[1] <= cut]
+        pending = [p for p in pending if p[1] > cut]
+        out = pd.DataFrame({
+            "car_id": [key[0]] * len(ready),
+            "seq": list(range(next_seq, next_seq + len(ready))),
+            "line_no": [p[0] for p in ready],
+            "ts": pd.to_datetime([p[1] for p in ready], unit="us"),
+            "speed": [p[2] for p in ready]})
+        state.update((int(max_seen), next_seq + len(ready), json.dumps(pending)))
+        yield out
+
+    return fn
+
+
+def run_car_events_sorted(spark: SparkSession, source: str, work: str,
+                          max_files: int | None = None, end_of_input: bool = True) -> DataFrame:
+    """Per-car event-time reordering as a stream. Input files arrive in line order. With
+    `end_of_input`, the lines still held when the input ends are released from the saved state
+    (read with the `statestore` reader) after the released ones."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from eventlens.sources.cars import car_events
+    schema = spark.read.parquet(source).schema
+    out = f"{work}/out"
+
+    def sink(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/_batch={batch_id:012d}")
+
+    events = car_events(stream_parquet(spark, source, schema, max_files))
+    released = events.groupBy("car_id").applyInPandasWithState(
+        car_release(), _SORTED_OUT, _SORT_STATE, "append", GroupStateTimeout.NoTimeout)
+    run_available(lambda: released, f"{work}/checkpoint", sink)
+    try:
+        emitted = spark.read.parquet(out).drop("_batch")
+    except Exception:
+        emitted = spark.createDataFrame([], _SORTED_OUT)
+    if not end_of_input:
+        return emitted
+    state = spark.read.format("statestore").load(f"{work}/checkpoint")
+    # The held lines are saved in release order (ts, then line number).
+    held = F.from_json(F.col("value.groupState.pending"), "array<array<double>>")
+    rest = state.select(F.col("key.car_id").alias("car_id"),
+                        F.col("value.groupState.next_seq").alias("n0"),
+                        F.posexplode(held).alias("i", "p"))
+    flushed = rest.select(
+        "car_id", (F.col("n0") + F.col("i")).alias("seq"), F.col("p")[0].cast("long").alias("line_no"),
+        F.timestamp_micros(F.col("p")[1].cast("long")).alias("ts"),
+        F.col("p")[2].cast("float").alias("speed"))
+    return emitted.unionByName(flushed)

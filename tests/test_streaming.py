@@ -38,11 +38,11 @@ def test_hourly_tips_stream_equals_batch(spark, data_dir, tmp_path):
     assert sorted(spark_rows(streamed)[1]) == sorted(spark_rows(batch)[1])
 
 
-def _split_tables(spark, folder, out, tables, parts):
-    """Copy tables into `parts` files each, ordered by arrival, under out/<table>.parquet/."""
+def _split_tables(spark, folder, out, tables, parts, order="arrival_time"):
+    """Copy tables into `parts` files each, in `order`, under out/<table>.parquet/."""
     for name in tables:
         df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-        ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("arrival_time")))
+        ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
         for p in range(1, parts + 1):
             ranked.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(
                 os.path.join(out, "staging", name, f"part{p}"))
@@ -232,3 +232,21 @@ def test_start_end_match_stream_equals_batch(spark, data_dir, tmp_path):
     batch = taxi.ride_start_end_matches(spark.read.parquet(
         os.path.join(folder, "taxi_rides.parquet")))
     assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_car_release_stream_equals_batch(spark, data_dir, tmp_path, parts):
+    from eventlens.plans import cars
+    folder = os.path.join(data_dir, "sf0.01")
+    if parts == 1:
+        streamed = jobs.run_car_events_sorted(spark, os.path.join(folder, "car_log.parquet"),
+                                              str(tmp_path / "c"))
+    else:
+        out = str(tmp_path / "input")
+        _split_tables(spark, folder, out, ["car_log"], parts, order="line_no")
+        for part in range(1, parts + 1):
+            _publish(out, ["car_log"], part)
+            streamed = jobs.run_car_events_sorted(spark, os.path.join(out, "car_log.parquet"),
+                                                  str(tmp_path / "c"), end_of_input=part == parts)
+    batch = cars.car_events_sorted_job(spark, folder)
+    assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
