@@ -38,12 +38,20 @@ def latest_as_of(events: DataFrame, key: str, event_time: str, latest: Column,
     return _large_controls(ev, cuts, n_cuts, controls, key, at)
 
 
-def _small_controls(ev, cuts, controls, key, at):
+def segment_candidates(ev: DataFrame, cuts: DataFrame) -> DataFrame:
+    """(key, segment, best) from events (`_key`, `_et`, `_v`) and cut instants (`_at`): each
+    event joins the one segment (previous cut, cut] holding it, and the greatest value per key
+    and segment is kept. Works on a stream too (static cuts, update mode)."""
     cuts = cuts.withColumn("_prev", F.lag("_at").over(Window.orderBy("_at")))
     cond = (F.col("_et") <= F.col("_at")) & (
         F.col("_prev").isNull() | (F.col("_et") > F.col("_prev")))
     seg = ev.join(F.broadcast(cuts), cond, "inner")
-    best = seg.groupBy("_key", F.col("_at").alias("_seg")).agg(F.max("_v").alias("best"))
+    return seg.groupBy("_key", F.col("_at").alias("_seg")).agg(F.max("_v").alias("best"))
+
+
+def read_snapshots(best: DataFrame, controls: DataFrame, key: str, at: str) -> DataFrame:
+    """Pick, for each control and key, the candidate current at the control's instant: the one
+    of the key's latest non-empty segment at or before it."""
     best = best.withColumn("_next", F.lead("_seg").over(Window.partitionBy("_key")
                                                         .orderBy("_seg")))
     hit = (F.col(at) >= F.col("_seg")) & (F.col("_next").isNull() | (F.col(at) < F.col("_next")))
@@ -51,6 +59,10 @@ def _small_controls(ev, cuts, controls, key, at):
     return joined.select(*controls.columns, F.col("_key").alias(key), "best")
 
 
+def _small_controls(ev, cuts, controls, key, at):
+    return read_snapshots(segment_candidates(ev, cuts), controls, key, at)
+
+
 def _large_controls(ev, cuts, n_cuts, controls, key, at):
     numbered = sequence_number(cuts, [F.col("_at")], "_k")
     # Events and cuts in descending time, cuts first at equal time: the smallest cut number seen

@@ -682,3 +682,86 @@ def run_car_events_sorted(spark: SparkSession, source: str, work: str,
         F.timestamp_micros(F.col("p")[1].cast("long")).alias("ts"),
         F.col("p")[2].cast("float").alias("speed"))
     return emitted.unionByName(flushed)
+
+
+# --- control-table queries over a stream ----------------------------------------------------
+
+def _snapshot_candidates(spark, folder, cuts, fields, work, max_files):
+    """Maintain (taxi, segment) -> latest event candidates from the ride stream in a keyed
+    table (update mode); segments are cut at the static control instants in `cuts`."""
+    from eventlens.operators.snapshots import segment_candidates
+    from eventlens.plans.control import _latest_key
+
+    table = KeyedTable(f"{work}/candidates", ["_key", "_seg"], [F.col("best")])
+
+    def build():
+        ev = _rides_stream(spark, folder, max_files).withColumn("event_time", _event_time_col())
+        ev = ev.select(F.col("taxi_id").alias("_key"), F.col("event_time").alias("_et"),
+                       _latest_key(fields).alias("_v"))
+        return segment_candidates(ev, cuts)
+
+    q = (build().writeStream.outputMode("update").foreachBatch(table.write_batch)
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return table.read(spark)
+
+
+def run_ongoing_rides(spark: SparkSession, folder: str, work: str,
+                      max_files: int | None = None) -> DataFrame:
+    """Ongoing rides with the latest-event candidates kept up to date by a stream; requests are
+    answered from the candidates current at each request's time."""
+    from eventlens.operators.snapshots import read_snapshots
+    from eventlens.plans.control import ONGOING_FIELDS, ongoing_from_snapshots
+    from eventlens.sources import controls as ctl
+
+    req = ctl.requests(spark.read.parquet(table_path(folder, "controls")))
+    cuts = req.select(F.col("issued_at").alias("_at")).distinct()
+    best = _snapshot_candidates(spark, folder, cuts, ONGOING_FIELDS, work, max_files)
+    return ongoing_from_snapshots(read_snapshots(best, req, "taxi_id", "issued_at"))
+
+
+def run_live_ride_query(spark: SparkSession, folder: str, work: str,
+                        max_files: int | None = None) -> DataFrame:
+    """Live predicates over a ride stream: matching new events (PE) come from a stream-static
+    join with the predicates' active intervals; the snapshot matches (PBE) come from candidates
+    the stream keeps up to date; QUERY rows echo each predicate."""
+    from pyspark.sql import Window
+
+    from eventlens.operators.snapshots import read_snapshots
+    from eventlens.sources import controls as ctl
+    from eventlens.sources.rides import RIDE_COLUMNS
+
+    preds = ctl.predicates(spark.read.parquet(table_path(folder, "controls")))
+    texts = [(r["query_id"], r["predicate"]) for r in preds.orderBy("query_id").collect()]
+    test = ctl.predicate_column(texts)
+    active = preds.withColumn("until", F.lead("issued_at").over(
+        Window.orderBy("issued_at", "query_id")))
+    ride_cols = [c for c in RIDE_COLUMNS if c != "taxi_id"]
+    echo = preds.select("query_id", F.lit("QUERY").alias("phase"),
+                        F.lit(None).cast("long").alias("ride_id"),
+                        F.lit(None).cast("boolean").alias("is_start"),
+                        F.lit(None).cast("long").alias("taxi_id"),
+                        F.lit(None).cast("timestamp").alias("event_time"))
+
+    cuts = preds.select(F.col("issued_at").alias("_at")).distinct()
+    best = _snapshot_candidates(spark, folder, cuts, ride_cols + ["event_time"],
+                                f"{work}/snapshot", max_files)
+    snap = read_snapshots(best, preds.select("query_id", "issued_at"), "taxi_id", "issued_at")
+    pbe = (snap.select("query_id", "taxi_id", *[F.col(f"best.{c}").alias(c) for c in ride_cols],
+                       F.col("best.event_time").alias("event_time"))
+               .filter(test)
+               .select("query_id", F.lit("PBE").alias("phase"), "ride_id", "is_start", "taxi_id",
+                       "event_time"))
+
+    def build():
+        ev = (_rides_stream(spark, folder, max_files)
+              .withColumn("event_time", _event_time_col())
+              .dropDuplicates(["ride_id", "is_start"]))
+        during = (F.col("event_time") >= F.col("issued_at")) & (
+            F.col("until").isNull() | (F.col("event_time") < F.col("until")))
+        pe_rows = ev.join(F.broadcast(active.select("query_id", "issued_at", "until")), during)
+        return pe_rows.filter(test).select("query_id", F.lit("PE").alias("phase"), "ride_id",
+                                           "is_start", "taxi_id", "event_time")
+
+    pe = run_to_table(build(), f"{work}/events")
+    return echo.unionByName(pbe).unionByName(pe)

@@ -250,3 +250,14 @@ def test_car_release_stream_equals_batch(spark, data_dir, tmp_path, parts):
                                                   str(tmp_path / "c"), end_of_input=part == parts)
     batch = cars.car_events_sorted_job(spark, folder)
     assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
+
+
+def test_control_queries_over_a_stream_equal_batch(spark, data_dir, tmp_path):
+    from eventlens.plans import control
+    folder = os.path.join(data_dir, "sf0.01")
+    ongoing = jobs.run_ongoing_rides(spark, folder, str(tmp_path / "o"))
+    assert sorted(spark_rows(ongoing)[1], key=str) == sorted(
+        spark_rows(control.ongoing_rides_job(spark, folder))[1], key=str)
+    live = jobs.run_live_ride_query(spark, folder, str(tmp_path / "l"))
+    assert sorted(spark_rows(live)[1], key=str) == sorted(
+        spark_rows(control.live_ride_query_job(spark, folder))[1], key=str)
