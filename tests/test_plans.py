@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-MODULES = ["taxi", "fares", "user_events", "trades", "cars", "bikes", "posts", "control"]
+MODULES = ["taxi", "fares", "user_events", "trades", "cars", "bikes", "posts", "control", "sql_views"]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 # The per-probe best-with-reset scan is sequential by definition; it runs as an Arrow-batched
