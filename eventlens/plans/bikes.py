@@ -26,11 +26,13 @@ TRIP_COLUMNS = ["trip_id", "duration", "start_date", "start_station", "start_ter
 
 
 def distinct_trips(trips: DataFrame, *cols: str) -> DataFrame:
+    """One row per trip id (rows sharing a trip id are copies) with the given columns."""
     keep = list(dict.fromkeys(["trip_id", *(cols or TRIP_COLUMNS)]))
     return trips.select(*keep).distinct()
 
 
 def bike_trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips with the station attributes of their start terminal and of their end terminal."""
     t = distinct_trips(trips, "start_terminal", "end_terminal")
     s = stations.select("station_id", "name", "landmark", "lat", "lon")
     sides = []
@@ -42,6 +44,7 @@ def bike_trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame
 
 
 def bike_station_join_counts(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """How many distinct trips join a station by start terminal and by end terminal."""
     t = distinct_trips(trips, "start_terminal", "end_terminal")
     ids = stations.select("station_id").distinct()
     out = []
@@ -53,6 +56,7 @@ def bike_station_join_counts(trips: DataFrame, stations: DataFrame) -> DataFrame
 
 
 def bike_usage_seconds(trips: DataFrame) -> DataFrame:
+    """Distinct trips and total riding seconds (64-bit) per bike."""
     t = distinct_trips(trips, "bike_id", "duration")
     return t.groupBy("bike_id").agg(F.count(F.lit(1)).alias("trips"),
                                     F.sum(F.col("duration").cast("long")).alias("usage_seconds"))
@@ -66,6 +70,7 @@ def busiest_bike(trips: DataFrame) -> DataFrame:
 
 
 def busiest_bike_trips(trips: DataFrame) -> DataFrame:
+    """Every distinct trip of the busiest bike."""
     top = busiest_bike(trips).select("bike_id")
     t = distinct_trips(trips, "duration", "start_date", "end_date", "start_terminal",
                        "end_terminal", "bike_id")
@@ -76,10 +81,12 @@ def busiest_bike_trips(trips: DataFrame) -> DataFrame:
 
 
 def bike_count(trips: DataFrame) -> DataFrame:
+    """Exact number of distinct bikes."""
     return trips.agg(F.count_distinct("bike_id").alias("bikes"))
 
 
 def long_bike_trips(trips: DataFrame, seconds: int = LONG_TRIP_S) -> DataFrame:
+    """Distinct trips lasting strictly longer than `seconds`."""
     t = distinct_trips(trips, "duration")
     return t.filter(F.col("duration") > seconds).select("trip_id", "duration")
 
@@ -113,6 +120,7 @@ def farthest_station_pair(stations: DataFrame) -> DataFrame:
 
 
 def station_daily_flow_balance(trips: DataFrame) -> DataFrame:
+    """Per terminal and calendar day: departures, arrivals and the net change in bikes."""
     t = distinct_trips(trips, "start_terminal", "start_date", "end_terminal", "end_date")
     dep = t.select(F.col("start_terminal").alias("terminal"),
                    F.to_date("start_date").alias("day"), F.lit(1).alias("d"), F.lit(0).alias("a"))

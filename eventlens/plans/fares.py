@@ -93,6 +93,7 @@ FARE_REQUIRED = ["ride_id", "taxi_id", "driver_id", "start_time", "total_fare"]
 
 
 def fare_validity() -> Column:
+    """True when a fare row has every required field."""
     cond = F.lit(True)
     for c in FARE_REQUIRED:
         cond = cond & F.col(c).isNotNull()
@@ -111,6 +112,7 @@ def clean_fares(fares: DataFrame) -> DataFrame:
 
 
 def invalid_fares(fares: DataFrame) -> DataFrame:
+    """Fare rows missing a required field (the quarantine of the fare ingest)."""
     return fares.filter(~fare_validity())
 
 
@@ -126,10 +128,12 @@ def fare_record() -> Column:
 
 
 def fare_records(fares: DataFrame) -> DataFrame:
+    """Each fare row as an 8-field text record, keyed by ride id."""
     return fares.select("ride_id", fare_record().alias("record"))
 
 
 def payment_mix_per_day(fares: DataFrame) -> DataFrame:
+    """Fares (latest per ride) and exact takings per normalised payment type and UTC day."""
     latest = latest_fares(fares.select("ride_id", "start_time", "payment_type", "total_fare",
                                        "arrival_time"))
     return (latest.groupBy(utc_day("start_time").alias("day"),
@@ -161,6 +165,7 @@ def _starts(rides: DataFrame, *cols: str, where=None) -> DataFrame:
 
 
 def hourly_revenue_by_pickup_cell(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Paired STARTs inside the box and exact fare revenue per pickup cell and UTC hour."""
     starts = _starts(rides, "start_time", "start_lon", "start_lat",
                      where=geo.in_box("start_lon", "start_lat"))
     paid = latest_fares(fares.select("ride_id", "total_fare", "arrival_time"))

@@ -45,10 +45,12 @@ def trim_file_lines(post_lines: DataFrame, language_lines: DataFrame) -> DataFra
 
 
 def language_list(language_lines: DataFrame) -> DataFrame:
+    """Distinct lower-cased language names from the language list file."""
     return languages(language_lines)
 
 
 def post_year_tags(post_lines: DataFrame) -> DataFrame:
+    """One row per tag occurrence of each dated, tagged post: id, creation year, tag."""
     return post_tags(posts(post_lines))
 
 
@@ -63,6 +65,7 @@ def language_tag_rows(post_lines: DataFrame, language_lines: DataFrame) -> DataF
 
 def language_counts_by_year(post_lines: DataFrame, language_lines: DataFrame,
                             first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Occurrences of each known language among post tags per creation year, in the year range."""
     rows = language_tag_rows(post_lines, language_lines).filter(
         F.col("year").between(first_year, last_year))
     return rows.groupBy("year", "language").agg(F.count(F.lit(1)).alias("cnt"))
@@ -70,6 +73,7 @@ def language_counts_by_year(post_lines: DataFrame, language_lines: DataFrame,
 
 def top_languages_per_year(post_lines: DataFrame, language_lines: DataFrame,
                            k: int = TOP_K) -> DataFrame:
+    """The k most-tagged languages per year (count descending, name ascending), year as text."""
     counts = language_counts_by_year(post_lines, language_lines)
     w = Window.partitionBy("year").orderBy(F.col("cnt").desc(), F.col("language"))
     top = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
@@ -77,6 +81,7 @@ def top_languages_per_year(post_lines: DataFrame, language_lines: DataFrame,
 
 
 def top_tags_per_year(post_lines: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k most used tags of any kind per creation year, with their rank."""
     counts = post_year_tags(post_lines).groupBy("year", "tag").agg(
         F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("year").orderBy(F.col("cnt").desc(), F.col("tag"))

@@ -38,18 +38,23 @@ def ride_cleansing(rides: DataFrame) -> DataFrame:
 
 
 def ride_geofence_flags(rides: DataFrame) -> DataFrame:
+    """Per ride event row (repeats kept): whether its start and its end point lie in the city box."""
     return rides.select("ride_id", "is_start", "arrival_time",
                         geo.in_box("start_lon", "start_lat").alias("start_in_box"),
                         geo.in_box("end_lon", "end_lat").alias("end_in_box"))
 
 
 def ride_event_cells(rides: DataFrame) -> DataFrame:
+    """Each distinct ride event with its event time, its point and the grid cell of that point (no
+    bounds check)."""
     ev = with_event_position(distinct_events(rides))
     return ev.select("ride_id", "is_start", "event_time", "lon", "lat",
                      geo.cell_id("lon", "lat").alias("cell_id"))
 
 
 def cell_centres(rides: DataFrame) -> DataFrame:
+    """Grid cells holding distinct ride events inside the city box, with each cell's centre and
+    event count."""
     points = with_event_position(rides.select(
         "ride_id", "is_start", "start_lon", "start_lat", "end_lon", "end_lat", "arrival_time"))
     ev = distinct_events(points.select("ride_id", "is_start", "lon", "lat", "arrival_time"))
@@ -77,12 +82,14 @@ def _starts(rides: DataFrame, *cols: str, where=None) -> DataFrame:
 
 
 def ride_planar_distance(rides: DataFrame) -> DataFrame:
+    """Flat-earth distance in km from start to end point of each finished ride (one END per ride)."""
     ends = _ends(rides, "start_lon", "start_lat", "end_lon", "end_lat")
     return ends.select("ride_id", geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat")
                        .alias("km"))
 
 
 def ride_direction(rides: DataFrame) -> DataFrame:
+    """Heading angle (-1..359) and 45-degree sector from start to end point of each finished ride."""
     ends = _ends(rides, "start_lon", "start_lat", "end_lon", "end_lat")
     angle = geo.direction_angle("start_lon", "start_lat", "end_lon", "end_lat")
     return ends.select("ride_id", angle.alias("angle")).withColumn(
@@ -90,6 +97,7 @@ def ride_direction(rides: DataFrame) -> DataFrame:
 
 
 def ride_durations(rides: DataFrame) -> DataFrame:
+    """Duration of each finished ride as signed milliseconds and fractional minutes."""
     ends = _ends(rides, "start_time", "end_time")
     return ends.select("ride_id", duration_ms("start_time", "end_time").alias("duration_ms"),
                        duration_minutes("start_time", "end_time").alias("minutes"))
@@ -124,6 +132,7 @@ def with_event_position_time(ev: DataFrame) -> DataFrame:
 # --- aggregations ------------------------------------------------------------------------
 
 def avg_duration_by_passengers(rides: DataFrame) -> DataFrame:
+    """Finished rides and their mean duration in minutes per passenger count (null is a group)."""
     ends = _ends(rides, "start_time", "end_time", "passenger_cnt")
     return (ends.groupBy("passenger_cnt")
                 .agg(F.count(F.lit(1)).alias("rides"),
@@ -131,6 +140,7 @@ def avg_duration_by_passengers(rides: DataFrame) -> DataFrame:
 
 
 def hourly_ride_counts_by_kind(rides: DataFrame) -> DataFrame:
+    """Distinct START and END events per tumbling UTC hour of event time."""
     ev = with_event_position_time(distinct_events(
         rides.select("ride_id", "is_start", "start_time", "end_time", "arrival_time")))
     counts = (ev.groupBy(hour_start("event_time").alias("window_start"), "is_start")
@@ -164,6 +174,7 @@ def latest_event_per_taxi(rides: DataFrame) -> DataFrame:
 
 
 def taxi_daily_utilization(rides: DataFrame) -> DataFrame:
+    """Finished rides and busy minutes per taxi and UTC day of the start."""
     ends = _ends(rides, "taxi_id", "start_time", "end_time")
     return (ends.groupBy("taxi_id", utc_day("start_time").alias("day"))
                 .agg(F.count(F.lit(1)).alias("rides"),
@@ -171,6 +182,7 @@ def taxi_daily_utilization(rides: DataFrame) -> DataFrame:
 
 
 def ride_duration_quantiles_approx(rides: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day: finished rides and approximate median and 95th-percentile duration in minutes."""
     ends = _ends(rides, "start_time", "end_time")
     q = F.percentile_approx(duration_minutes("start_time", "end_time"),
                             F.array(F.lit(0.5), F.lit(0.95)), accuracy)
@@ -226,6 +238,7 @@ def ride_feed_quality_per_day(rides: DataFrame, late_after_s: int = 60) -> DataF
 
 
 def od_cell_flows_per_hour(rides: DataFrame) -> DataFrame:
+    """Finished rides inside the box per (pickup cell, drop-off cell) and UTC hour of the start."""
     ends = _ends(rides, "start_time", "start_lon", "start_lat", "end_lon", "end_lat",
                  where=_both_in_box())
     return (ends.groupBy(hour_start("start_time").alias("window_start"),
@@ -235,6 +248,7 @@ def od_cell_flows_per_hour(rides: DataFrame) -> DataFrame:
 
 
 def top_pickup_cells_per_hour(rides: DataFrame, k: int = 10) -> DataFrame:
+    """The k busiest pickup cells (STARTs inside the box) per UTC hour, ties to the smaller cell."""
     starts = _starts(rides, "start_time", "start_lon", "start_lat",
                      where=geo.in_box("start_lon", "start_lat"))
     counts = (starts.groupBy(hour_start("start_time").alias("window_start"),
@@ -284,6 +298,8 @@ def long_ride_alerts(rides: DataFrame, within_s: int = TWO_HOURS_S) -> DataFrame
 
 
 def ride_start_end_matches(rides: DataFrame, within_s: int = TWO_HOURS_S) -> DataFrame:
+    """Each distinct START as matched (END of the ride within the window, with its time) or
+    timed_out."""
     starts, ends, cond = _long_ride_parts(rides, within_s)
     joined = starts.join(ends, cond, "left")
     return joined.select("ride_id",

@@ -57,6 +57,7 @@ def split_late_user_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def late_user_events(events: DataFrame) -> DataFrame:
+    """The late rows of `split_late_user_events`."""
     return split_late_user_events(events)[1]
 
 
