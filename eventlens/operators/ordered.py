@@ -73,7 +73,7 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], values: Mapping[str,
         tmp[name] = f"_prefix_in_{i}"
         staged = staged.withColumn(tmp[name], expr)
     sliced = range_slices(staged, keys, order, partitions)
-    n = sliced.rdd.getNumPartitions()
+    n = max(1, sliced.rdd.getNumPartitions())  # an empty table has no partitions
 
     upper = 0 if inclusive else -1
     w_local = (Window.partitionBy(F.col(_PID), *[F.col(k) for k in keys]).orderBy(*order)
@@ -93,12 +93,19 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], values: Mapping[str,
     if not keys:
         # One row per partition: its size is bounded by the partition count.
         carry = F.broadcast(carry)
-    joined = local.join(carry, [_PID, *keys], "left")
-    out = joined
+    # Null-safe: rows with a null key are a group like any other.
+    carry = carry.select(F.col(_PID).alias("_carry_pid"), *[
+        F.col(k).alias(f"_carry_key_{i}") for i, k in enumerate(keys)],
+        *[f"_carry_{src}" for src in tmp.values()])
+    same = F.col(_PID) == F.col("_carry_pid")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_carry_key_{i}"))
+    out = local.join(carry, same, "left")
     for name, src in tmp.items():
         out = out.withColumn(name, _combine(how, F.col(f"_local_{src}"), F.col(f"_carry_{src}")))
-    drop = [_PID] + list(tmp.values()) + [f"_local_{s}" for s in tmp.values()] + \
-           [f"_carry_{s}" for s in tmp.values()]
+    drop = [_PID, "_carry_pid"] + list(tmp.values()) + \
+           [f"_local_{s}" for s in tmp.values()] + [f"_carry_{s}" for s in tmp.values()] + \
+           [f"_carry_key_{i}" for i in range(len(keys))]
     return out.drop(*drop)
 
 
