@@ -25,7 +25,7 @@ from eventlens.llm.words import span_hashes, texts
 from eventlens.session import read_table
 
 # Encoded words that a task remembers; beyond this it starts again, which changes no result.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 NEVER = np.iinfo(np.int32).max
 SPACE, LETTER, NUMBER, OTHER = range(4)
 

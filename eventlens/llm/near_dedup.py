@@ -12,7 +12,8 @@ No link is lost, and groups of copies aren't compared pair by pair:
 2. in each group of nodes with a common sketch word, all are compared with the least node;
 3. nodes that are linked by now need no comparison. In groups that still hold several components,
    the remaining pairs are tested with a small bit sketch, whose Hamming distance is a lower bound
-   in the same way, in blocks of bounded size;
+   in the same way, in blocks of bounded size. First only the closest pair of each two components
+   goes on, which joins most of them, then every pair that is still left;
 4. what passes is verified with the shingles of the whole texts.
 """
 
@@ -148,21 +149,25 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components within each block that the bit sketches can't rule out. Rows
-    arrive ordered by block."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-        block = table["block"].to_numpy()
-        last = int(np.searchsorted(block, block[-1])) if len(block) else 0
-        yield from _pairs(table.slice(0, last))
-        rest = next(iter(table.slice(last).combine_chunks().to_batches()), None)
-    if rest is not None:
-        yield from _pairs(pa.Table.from_batches([rest]))
+def _remaining(closest: bool) -> callable:
+    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of different components within each block that the bit sketches can't rule out.
+        Rows arrive ordered by block."""
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches(
+                [batch] if rest is None else [rest, batch]).combine_chunks()
+            block = table["block"].to_numpy()
+            last = int(np.searchsorted(block, block[-1])) if len(block) else 0
+            yield from _pairs(table.slice(0, last), closest)
+            rest = next(iter(table.slice(last).combine_chunks().to_batches()), None)
+        if rest is not None:
+            yield from _pairs(pa.Table.from_batches([rest]), closest)
+
+    return remaining
 
 
-def _pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _pairs(table: pa.Table, closest: bool) -> Iterator[pa.RecordBatch]:
     block, node, root, size = (table[c].to_numpy() for c in ("block", "node", "root",
                                                              "n_shingles"))
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
@@ -179,7 +184,15 @@ def _pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         i, j = i[keep], j[keep]
         apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
         keep = _linked(size[i], size[j], np.maximum(apart, np.abs(size[i] - size[j])))
-        a, b = np.minimum(node[i], node[j])[keep], np.maximum(node[i], node[j])[keep]
+        i, j, apart = i[keep], j[keep], apart[keep]
+        if closest:
+            low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
+            order = np.lexsort((apart, high, low))
+            low, high = low[order], high[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+            i, j = i[order[new]], j[order[new]]
+        a, b = np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
         first = last
 
@@ -222,8 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                                  F.col("node").alias("b")).distinct()
     links = stage_table(_verified(star, bodies), "links-to-least")
     roots = connected_components(links)
-    more = _verified(_between_components(shared, roots, profile), bodies)
-    roots = connected_components(links.unionByName(more))
+    for closest in (True, False):
+        more = _verified(_between_components(shared, roots, profile, closest), bodies)
+        links = stage_table(links.unionByName(more), "links")
+        roots = connected_components(links)
 
     named = (profile.select("doc_id", "text_id", "n_shingles", "node").join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -244,8 +259,10 @@ def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
         _verify, "a long, b long")
 
 
-def _between_components(shared: DataFrame, roots: DataFrame, profile: DataFrame) -> DataFrame:
-    """Pairs that share a sketch word, lie in different components and may yet be linked."""
+def _between_components(shared: DataFrame, roots: DataFrame, profile: DataFrame, closest: bool
+                        ) -> DataFrame:
+    """Pairs that share a sketch word, lie in different components and may yet be linked: all, or
+    the closest one of each two components within a block."""
     members = stage_table(
         shared.select("key", "node").join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node")), "group-members")
@@ -265,7 +282,7 @@ def _between_components(shared: DataFrame, roots: DataFrame, profile: DataFrame)
             .agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")))
     ordered = (placed.select("block", "node", "root").join(bits, "node")
                .repartition("block").sortWithinPartitions("block"))
-    return ordered.mapInArrow(_remaining, "a long, b long").distinct()
+    return ordered.mapInArrow(_remaining(closest), "a long, b long").distinct()
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

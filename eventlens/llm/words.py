@@ -6,7 +6,6 @@ A word is a run of bytes other than `[\x20\x09-\x0D]`, with A-Z lower-cased. A n
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +14,14 @@ import pyarrow.compute as pc
 
 # Texts are worked on in groups of about so many bytes, which bounds the memory of a task. A longer
 # text is a group of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUE = np.random.default_rng(17).integers(0, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -78,7 +78,7 @@ def words(group: Texts) -> Words:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes."""
-    up, down = _powers(1 << max(16, int(len(data)).bit_length()))
+    up, down = _powers(max(CHUNK_BYTES, len(data)) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
     return mixed((sums[end] - sums[start]) * down[start])
@@ -109,9 +109,11 @@ def shingles(found: Words, n: int, n_texts: int) -> tuple[np.ndarray, np.ndarray
     return found.row[keep], mixed(rolled[keep])
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    inverse = pow(_BASE, -1, 2**64)
-    return tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(
-        np.full(size - 1, base, np.uint64), dtype=np.uint64)]) for base in (_BASE, inverse))
+def _powers(size: int) -> list[np.ndarray]:
+    """At least `size` powers of an odd base and of its inverse, modulo 2**64. One table is kept and
+    grows with the longest text."""
+    if len(_POWERS[0]) < size:
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+            _POWERS[i] = np.cumprod(np.append(1, np.full(size - 1, base, np.uint64))
+                                    .astype(np.uint64), dtype=np.uint64)
+    return _POWERS
