@@ -114,6 +114,7 @@ def _powers(size: int) -> list[np.ndarray]:
     grows with the longest text."""
     if len(_POWERS[0]) < size:
         for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            _POWERS[i] = np.cumprod(np.append(1, np.full(size - 1, base, np.uint64))
-                                    .astype(np.uint64), dtype=np.uint64)
+            steps = np.full(size, base, np.uint64)
+            steps[0] = 1
+            _POWERS[i] = np.cumprod(steps, dtype=np.uint64)
     return _POWERS
