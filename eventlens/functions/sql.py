@@ -45,7 +45,7 @@ def register_functions(spark: SparkSession) -> list[str]:
 
 def ride_view(rides: DataFrame, lateness: str | None = None) -> DataFrame:
     out = rides.select("ride_id", "taxi_id", "driver_id", "is_start", "start_lon", "start_lat",
-                       "end_lon", "end_lat", "passenger_cnt",
+                       "end_lon", "end_lat", "passenger_cnt", "arrival_time",
                        F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
                        .alias("event_time"))
     return out.withWatermark("event_time", lateness) if lateness else out
@@ -53,7 +53,7 @@ def ride_view(rides: DataFrame, lateness: str | None = None) -> DataFrame:
 
 def fare_view(fares: DataFrame, lateness: str | None = None) -> DataFrame:
     out = fares.select("ride_id", "taxi_id", "driver_id", "payment_type", "tip", "tolls",
-                       "total_fare", F.col("start_time").alias("event_time"))
+                       "total_fare", "arrival_time", F.col("start_time").alias("event_time"))
     return out.withWatermark("event_time", lateness) if lateness else out
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.functions.sql import register_views
 from eventlens.session import read_table
 
-# Sliding 15-minute counts every 5 minutes per (cell, START/END) over distinct events inside
-# the city box, kept above 20, reported at the cell centre.
+# Sliding 15-minute counts every 5 minutes per (cell, START/END) over events inside the city box,
+# each event as first delivered, kept above 20, reported at the cell centre.
 POPULAR_PLACES_QUERY = """
 SELECT cell_centre_lon(cell) AS lon, cell_centre_lat(cell) AS lat,
        w.start AS window_start, w.end AS window_end, is_start, cnt
@@ -16,15 +16,17 @@ FROM (
   SELECT cell_of(CASE WHEN is_start THEN start_lon ELSE end_lon END,
                  CASE WHEN is_start THEN start_lat ELSE end_lat END) AS cell,
          is_start, window(event_time, '15 minutes', '5 minutes') AS w, count(*) AS cnt
-  FROM (SELECT DISTINCT ride_id, is_start, event_time, start_lon, start_lat, end_lon, end_lat
-        FROM rides)
+  FROM (SELECT ride_id, is_start, first.*
+        FROM (SELECT ride_id, is_start, min_by(
+                struct(event_time, start_lon, start_lat, end_lon, end_lat), arrival_time) AS first
+              FROM rides GROUP BY ride_id, is_start))
   WHERE in_city_box(start_lon, start_lat) AND in_city_box(end_lon, end_lat)
   GROUP BY 1, 2, 3
 ) WHERE cnt > {threshold}
 """
 
-# Every ride event with its event time, box flag, grid cell and, for STARTs, the largest total
-# among the ride's fare versions.
+# Every ride event with its event time, box flag, grid cell and, for STARTs, the total of
+# the ride's latest fare.
 RIDE_OVERVIEW_QUERY = """
 SELECT r.ride_id, r.is_start, r.event_time,
        in_city_box(CASE WHEN r.is_start THEN r.start_lon ELSE r.end_lon END,
@@ -32,7 +34,7 @@ SELECT r.ride_id, r.is_start, r.event_time,
        cell_of(CASE WHEN r.is_start THEN r.start_lon ELSE r.end_lon END,
                CASE WHEN r.is_start THEN r.start_lat ELSE r.end_lat END) AS cell_id,
        f.total_fare
-FROM rides r LEFT JOIN (SELECT ride_id, max(total_fare) AS total_fare
+FROM rides r LEFT JOIN (SELECT ride_id, max_by(total_fare, arrival_time) AS total_fare
                         FROM fares GROUP BY ride_id) f
   ON r.ride_id = f.ride_id AND r.is_start
 """

@@ -2,6 +2,6 @@
 
 from __future__ import annotations
 
-from eventlens.plans.taxi_sql import POPULAR_PLACES_SQL_SQL
+from eventlens.plans.taxi_sql import popular_places_query
 
-__all__ = ["POPULAR_PLACES_SQL_SQL"]
+POPULAR_PLACES_SQL_SQL = popular_places_query("> 20", True)

@@ -420,23 +420,25 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
                  F.when(first_is_west, F.col("x2")).otherwise(F.col("x1")).alias("xb"),
                  F.when(first_is_west, F.col("y2")).otherwise(F.col("y1")).alias("yb"))
     cols = g.withColumn("x", F.explode(F.sequence(F.col("xa"), F.col("xb"))))
-    # Line through the cell centres; y range covered while crossing column x.
-    dx = (F.col("xb") - F.col("xa")).cast("double")
-    slope = (F.col("yb") - F.col("ya")).cast("double") / dx
-    lo_x = F.greatest(F.col("x").cast("double"), F.col("xa") + 0.5)
-    hi_x = F.least(F.col("x") + 1.0, F.col("xb") + 0.5)
-
-    def y_at(xx):
-        return F.col("ya") + 0.5 + (xx - F.col("xa") - 0.5) * slope
-
-    y_lo = F.floor(F.least(y_at(lo_x), y_at(hi_x)))
-    y_hi = F.floor(F.greatest(y_at(lo_x), y_at(hi_x)))
+    # Line through the cell centres; y range covered while crossing column x. Heights are whole
+    # numbers of 1 / (2 * width), so a line that meets a corner does so exactly.
+    width = (F.col("xb") - F.col("xa")).cast("long")
+    rise = (F.col("yb") - F.col("ya")).cast("long")
+
+    def height(half_steps):
+        return (2 * F.col("ya") + 1) * width + half_steps * rise
+
+    enters = height(F.greatest(2 * (F.col("x") - F.col("xa")) - 1, F.lit(0)))
+    leaves = height(F.least(2 * (F.col("x") - F.col("xa")) + 1, 2 * width))
+    y_lo = F.floor(F.least(enters, leaves) / (2 * width))
+    # A cell that is only touched at its lower edge or corner isn't crossed.
+    y_hi = F.greatest(F.ceil(F.greatest(enters, leaves) / (2 * width)) - 1, y_lo)
     vertical = F.col("xa") == F.col("xb")
     ys = F.when(vertical, F.sequence(F.least("ya", "yb"), F.greatest("ya", "yb"))) \
           .otherwise(F.sequence(y_lo, y_hi))
     cells = cols.select("ride_id", "x", F.explode(ys).alias("y"))
     return (cells.select("ride_id", (F.col("x") + F.col("y") * geo.CELLS_PER_ROW)
-                         .cast("int").alias("cell_id")).distinct()
+                         .cast("int").alias("cell_id"))
                  .groupBy("cell_id").agg(F.count(F.lit(1)).alias("rides")))
 
 

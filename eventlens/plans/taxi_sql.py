@@ -150,7 +150,7 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start
 SELECT window_start, rank, cell_id, starts FROM r WHERE rank <= 10"""
 
 
-def _popular(threshold_op: str, with_start: bool) -> str:
+def popular_places_query(threshold_op: str, with_start: bool) -> str:
     start_col = "window_start, " if with_start else ""
     return f"""
 WITH {EVENTS_CTE},
@@ -167,8 +167,7 @@ SELECT CAST(-(74.05 - ((cell_id % 250) + 0.5) * 0.0014) AS FLOAT) AS lon,
 FROM c WHERE cnt {threshold_op}"""
 
 
-POPULAR_PLACES_SQL = _popular(">= 20", False)
-POPULAR_PLACES_SQL_SQL = _popular("> 20", True)
+POPULAR_PLACES_SQL = popular_places_query(">= 20", False)
 
 LONG_RIDE_ALERTS_SQL = f"""
 WITH {STARTS_CTE}, {ENDS_CTE}

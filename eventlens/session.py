@@ -80,8 +80,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or `fallback` only when none is set (local runs)."""
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir",
+    """Use the session's checkpoint folder; a local session without one uses `fallback`."""
+    if spark.sparkContext.master.startswith("local[") and not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir",
                                                                         None):
         spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_dir(spark)

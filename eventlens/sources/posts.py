@@ -58,7 +58,8 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
         "line_no", "line", F.trim(F.col("line")).alias("_t"))
     parsed = rows.select("line_no", "line", "_t", F.from_xml(
         F.col("_t"), _XML_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("_x"))
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+         "ignoreSurroundingSpaces": "false"}).alias("_x"))
     ok = F.col("_t").rlike(COMPLETE_ROW) & F.col("_x").isNotNull() & F.col("_x._corrupt").isNull()
     cols = []
     for attr, name, kind in POST_ATTRIBUTES:

@@ -9,21 +9,24 @@ only processes new input files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import geo
 from eventlens.plans.fares import cents, clean_fares, invalid_fares
 from eventlens.plans.ingest import clean_ride_events, invalid_ride_events
-from eventlens.sources.rides import FARE_SCHEMA, RIDE_SCHEMA
-from eventlens.streaming.io import KeyedTable, run_available, stream_parquet, table_path
-
-# Event-time slack of the streaming joins and windows. Events later than this behind the
-# greatest event time seen are dropped by Spark's watermark, so it is set above the feed's
-# known maximum lateness (3 hours).
-DEFAULT_LATENESS = "4 hours"
+from eventlens.sources.rides import FARE_SCHEMA, RIDE_SCHEMA, latest_fares
+from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_available, stream_parquet,
+                                    table_path)
+
+# Event-time slack of the streaming joins and windows. Events later than this behind the greatest
+# event time seen are dropped by Spark's watermark. A fare's event time is its ride's start and it
+# arrives after the ride has ended, up to half a day later, so the slack is a day.
+DEFAULT_LATENESS = "1 day"
 LONG_RIDE = "2 hours"
 
 
@@ -104,39 +107,21 @@ def hourly_tips_stream(fares: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
 
 
 def run_hourly_tips(spark: SparkSession, folder: str, work: str,
-                    max_files: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Hourly tips as a stream; each hour is emitted once the watermark passes its end.
+                    max_files: int | None = None) -> DataFrame:
+    """Hourly tips as a stream that stays right however late fares and their corrections arrive.
 
-    With `end_of_input`, the input is final once the run completes, so the hours the watermark
-    has not closed yet are settled from the tail of the fares (a pushed-down range scan)."""
+    Each micro-batch upserts the latest fare per ride into `work/fares`. When the available input is
+    read, the hours are summed from that table and written to a new folder `work/hours-<id>`."""
     from eventlens.plans.fares import hourly_tips
-    out = f"{work}/out"
+    table = KeyedTable(f"{work}/fares", ["ride_id"], [F.unix_micros("arrival_time")])
 
     def sink(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/_batch={batch_id:012d}")
+        table.write_batch(latest_fares(batch), batch_id)
 
-    q = (hourly_tips_stream(_fares_stream(spark, folder, max_files))
-         .writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    try:
-        emitted = spark.read.parquet(out).drop("_batch")
-    except Exception:
-        emitted = spark.createDataFrame([], "window_end timestamp, driver_id long, "
-                                            "tips decimal(18,2)")
-    if not end_of_input:
-        return emitted
-    fares = spark.read.schema(FARE_SCHEMA).parquet(table_path(folder, "taxi_fares"))
-    watermark = _last_watermark(q)
-    if watermark is not None:
-        # Hours ending after this cutoff may still be open; they hold only fares from the tail.
-        cutoff = F.lit(watermark).cast("timestamp") - F.expr("INTERVAL 1 HOUR")
-        fares = fares.filter(F.col("start_time") >= cutoff - F.expr("INTERVAL 1 HOUR"))
-        tail = hourly_tips(fares).filter(F.col("window_end") > cutoff)
-    else:
-        tail = hourly_tips(fares)
-    closed = emitted.select("window_end").distinct()
-    return emitted.unionByName(tail.join(closed, "window_end", "left_anti"))
+    run_available(lambda: _fares_stream(spark, folder, max_files), f"{work}/checkpoint", sink)
+    out = f"{work}/hours-{uuid.uuid4().hex[:12]}"
+    hourly_tips(table.read(spark, FARE_SCHEMA)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def ride_events_per_driver_stream(rides: DataFrame) -> DataFrame:
@@ -328,7 +313,7 @@ def user_event_counts_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS
 
 
 def driving_sessions_stream(car_lines: DataFrame, gap: str = "15 seconds",
-                            lateness: str = "30 seconds") -> DataFrame:
+                            lateness: str = "15 minutes") -> DataFrame:
     """Per-car sessions split by silences longer than the gap, with the segment summary; a
     session is emitted once the watermark passes its end (Spark session windows merge events up
     to the gap apart, so a gap of exactly 15 seconds stays in the session)."""
@@ -385,7 +370,8 @@ def run_to_table(stream: DataFrame, work: str, keys: Sequence[str] | None = None
         return table.read(spark)
     try:
         return spark.read.parquet(out).drop("_batch")
-    except Exception:
+    except AnalysisException as error:
+        raise_unless_absent(error)
         return spark.createDataFrame([], stream.schema)
 
 
@@ -415,7 +401,8 @@ def run_late_user_events(spark: SparkSession, source: str, work: str,
         path = f"{marks}/_batch={batch_id - 1:012d}"
         try:
             return spark.read.parquet(path).first()["mark"]
-        except Exception:
+        except AnalysisException as error:
+            raise_unless_absent(error)
             return previous_mark(batch_id - 1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -522,7 +509,8 @@ def run_reconcile(spark: SparkSession, folder: str, work: str, max_files: int |
         emitted = (raw.groupBy("ride_id", "status").agg(F.max(rank).alias("r"))
                       .select("ride_id", "status", "r.start_time", "r.taxi_id", "r.driver_id",
                               "r.total_fare"))
-    except Exception:
+    except AnalysisException as error:
+        raise_unless_absent(error)
         emitted = spark.createDataFrame([], "ride_id long, status string, start_time timestamp, "
                                             "taxi_id long, driver_id long, total_fare float")
     if not end_of_input:
@@ -580,7 +568,8 @@ def run_start_end_matches(spark: SparkSession, folder: str, work: str,
     cols = ["ride_id", "status", "start_time", "end_time"]
     try:
         emitted = spark.read.parquet(out).select(*cols).dropDuplicates(["ride_id"])
-    except Exception:
+    except AnalysisException as error:
+        raise_unless_absent(error)
         emitted = spark.createDataFrame([], "ride_id long, status string, start_time timestamp, "
                                             "end_time timestamp")
     if not end_of_input:
@@ -667,7 +656,8 @@ def run_car_events_sorted(spark: SparkSession, source: str, work: str,
     run_available(lambda: released, f"{work}/checkpoint", sink)
     try:
         emitted = spark.read.parquet(out).drop("_batch")
-    except Exception:
+    except AnalysisException as error:
+        raise_unless_absent(error)
         emitted = spark.createDataFrame([], _SORTED_OUT)
     if not end_of_input:
         return emitted

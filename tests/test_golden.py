@@ -1,7 +1,7 @@
 """Small hand-built cases: the expected rows follow from the definitions of each job.
 
-Times are t(n) = 2000-01-01 00:00 UTC plus n minutes. Points are (lon, lat): PENN and MOMA lie in
-the city box, POLE does not.
+Times are t(n) = 2000-01-01 00:00 UTC plus n minutes. Points are (lon, lat): DOCK and PARK lie in
+the city box, SEA does not.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions import geo
 from eventlens.plans import bikes, cars, control, fares, taxi, trades, user_events
 from eventlens.sources.rides import FARE_SCHEMA, RIDE_SCHEMA
 
 BASE = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-PENN = (-73.9947, 40.750626)
-MOMA = (-73.9776, 40.7614)
-POLE = (0.0, 90.0)
+DOCK = (-74.0101, 40.7033)
+PARK = (-73.9654, 40.7829)
+SEA = (-60.5, 35.25)
 
 
 def t(minutes: float) -> dt.datetime:
@@ -29,7 +30,7 @@ def ms(n: int) -> dt.datetime:
     return BASE + dt.timedelta(milliseconds=n)
 
 
-def ride(spark_rows, ride_id, is_start, start, end, a=PENN, b=PENN, taxi_id=7, driver=9,
+def ride(spark_rows, ride_id, is_start, start, end, a=DOCK, b=DOCK, taxi_id=7, driver=9,
          passengers=1, arrival=None):
     event = start if is_start else end
     spark_rows.append((ride_id, is_start, start, end if not is_start else EPOCH, a[0], a[1],
@@ -44,18 +45,18 @@ def rides_df(spark, rows):
 
 def test_cleansing_keeps_rides_inside_the_box(spark):
     rows = []
-    ride(rows, 1, True, t(0), None, PENN, PENN)
-    ride(rows, 2, True, t(0), None, PENN, POLE)
-    ride(rows, 3, True, t(0), None, POLE, PENN)
-    ride(rows, 4, True, t(0), None, POLE, POLE)
+    ride(rows, 1, True, t(0), None, DOCK, DOCK)
+    ride(rows, 2, True, t(0), None, DOCK, SEA)
+    ride(rows, 3, True, t(0), None, SEA, DOCK)
+    ride(rows, 4, True, t(0), None, SEA, SEA)
     kept = taxi.ride_cleansing(rides_df(spark, rows)).select("ride_id").collect()
     assert [r.ride_id for r in kept] == [1]
 
 
 def test_nan_and_null_coordinates_are_outside(spark):
     rows = []
-    ride(rows, 1, True, t(0), None, (float("nan"), 40.75), PENN)
-    ride(rows, 2, True, t(0), None, PENN, PENN)
+    ride(rows, 1, True, t(0), None, (float("nan"), 40.71), DOCK)
+    ride(rows, 2, True, t(0), None, DOCK, DOCK)
     df = rides_df(spark, rows).unionByName(rides_df(spark, rows).limit(1).withColumn(
         "start_lon", F.lit(None).cast("float")).withColumn("ride_id", F.lit(3).cast("long")))
     flags = {r.ride_id: r.start_in_box for r in taxi.ride_geofence_flags(df).collect()}
@@ -71,10 +72,10 @@ def fares_df(spark, rows):
 
 
 @pytest.mark.parametrize("rows,expected", [
-    ([(1, t(0), 1)], [(t(60), 1, 1)]),
-    ([(1, t(0), 1), (1, t(15), 5), (1, t(90), 10)], [(t(60), 1, 6), (t(120), 1, 10)]),
-    ([(1, t(0), 1), (1, t(15), 5), (1, t(90), 10), (2, t(90), 20)],
-     [(t(60), 1, 6), (t(120), 2, 20)]),
+    ([(4, t(12), 3.5)], [(t(60), 4, 3.5)]),
+    ([(4, t(5), 2), (6, t(50), 7), (4, t(59), 6), (6, t(130), 1)],
+     [(t(60), 4, 8), (t(180), 6, 1)]),
+    ([(9, t(61), 2), (3, t(119), 2)], [(t(120), 3, 2)]),
 ])
 def test_hourly_top_driver(spark, rows, expected):
     got = fares.hourly_top_driver(fares_df(spark, rows)).orderBy("window_end").collect()
@@ -93,27 +94,27 @@ def test_a_later_fare_replaces_an_earlier_one(spark):
 
 def test_popular_places_sliding_counts(spark):
     rows = []
-    for i, start in enumerate([0, 6, 14]):
-        ride(rows, i + 1, True, t(start), None, PENN, PENN)
-    for i in range(3):
-        ride(rows, 10 + i, False, t(0), t(15), PENN, MOMA)
+    for i, start in enumerate([4, 5, 13, 22]):
+        ride(rows, i + 1, True, t(start), None, DOCK, DOCK)
+    for i in range(4):
+        ride(rows, 10 + i, False, t(0), t(33), DOCK, PARK)
     got = taxi.popular_places(rides_df(spark, rows), threshold=2).collect()
     starts = sorted((int((r.window_end.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()
                          // 60), r.cnt) for r in got if r.is_start)
     ends = sorted((int((r.window_end.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()
                        // 60), r.cnt) for r in got if not r.is_start)
-    assert starts == [(10, 2), (15, 3), (20, 2)]
-    assert ends == [(20, 3), (25, 3), (30, 3)]
+    assert starts == [(10, 2), (15, 3), (20, 2), (25, 2)]
+    assert ends == [(35, 4), (40, 4), (45, 4)]
 
 
 # --- long rides ----------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("events,alert", [
-    ([(True, 0), (False, 1)], False),
-    ([(False, 1), (True, 0)], False),
-    ([(False, 1)], False),
+    ([(True, 0), (False, 7)], False),
+    ([(False, 7), (True, 0)], False),
+    ([(False, 7)], False),
     ([(True, 0)], True),
-    ([(True, 0), (False, 180)], True),
+    ([(True, 0), (False, 305)], True),
     ([(True, 0), (False, 120)], True),
     ([(True, 0), (False, 119.99)], False),
 ])
@@ -143,12 +144,10 @@ def _trades(spark, trade_ms, version_ms, arrivals=None):
 
 
 @pytest.mark.parametrize("trade_ms,version_ms,expected", [
-    ([1000], [0, 500, 1500], ["v500"]),
-    ([1200, 1500], [500, 1500], ["v500", "v1500"]),
-    ([1700, 1800, 2000], [1600, 2100], ["v1600", "v1600", "v1600"]),
-    ([1000, 1200, 1500, 1700, 1800, 2000], [0, 500, 1500, 1600, 2100],
-     ["v500", "v500", "v1500", "v1600", "v1600", "v1600"]),
-    ([100], [500], [None]),
+    ([40], [10, 25, 60], ["v25"]),
+    ([30, 75], [20, 75], ["v20", "v75"]),
+    ([12, 33, 50, 51, 90], [3, 33, 49, 70, 95], ["v3", "v33", "v49", "v49", "v70"]),
+    ([5], [9], [None]),
 ])
 def test_asof_join(spark, trade_ms, version_ms, expected):
     tr, cu = _trades(spark, trade_ms, version_ms)
@@ -157,9 +156,9 @@ def test_asof_join(spark, trade_ms, version_ms, expected):
 
 
 def test_equal_version_times_prefer_the_later_arrival(spark):
-    tr, _ = _trades(spark, [1000], [])
+    tr, _ = _trades(spark, [70], [])
     cu = spark.createDataFrame(
-        [(1, ms(500), 1, "arrived_later", ms(900)), (2, ms(500), 1, "arrived_sooner", ms(700))],
+        [(1, ms(40), 1, "arrived_later", ms(66)), (2, ms(40), 1, "arrived_sooner", ms(58))],
         "update_id long, ts timestamp, customer_id long, customer_info string, "
         "arrival_time timestamp")
     got = trades.trade_customer_asof(tr, cu).collect()
@@ -167,7 +166,7 @@ def test_equal_version_times_prefer_the_later_arrival(spark):
 
 
 def test_latest_arrival_join_ignores_event_time(spark):
-    tr, cu = _trades(spark, [1000], [5000, 100], arrivals=[10, 20])
+    tr, cu = _trades(spark, [70], [300, 20], arrivals=[4, 9])
     got = trades.trade_customer_latest_arrival(tr, cu).collect()
     assert got[0].version_update_id == 2
 
@@ -175,25 +174,23 @@ def test_latest_arrival_join_ignores_event_time(spark):
 # --- stateless map ---------------------------------------------------------------------------------
 
 def test_add_one(spark):
-    df = spark.createDataFrame([(1, 1), (2, 10), (3, -10)], "event_id long, source_partition long")
+    df = spark.createDataFrame([(1, 0), (2, 41), (3, -7)], "event_id long, source_partition long")
     got = sorted(r.value for r in user_events.add_one_transform(df).collect())
-    assert got == [-9, 2, 11]
+    assert got == [-6, 1, 42]
 
 
 # --- shape rules ---------------------------------------------------------------------------------
 
 def test_shape_rule_example(spark):
-    shapes = ["RECTANGLE", "TRIANGLE", "TRIANGLE", "CIRCLE", "CIRCLE", "TRIANGLE", "RECTANGLE",
-              "CIRCLE", "TRIANGLE"]
-    colors = ["GREEN", "BLUE", "RED", "BLUE", "GREEN", "BLUE", "GREEN", "GREEN", "GREEN"]
     items = spark.createDataFrame(
-        [(i + 1, c, s, t(i + 1)) for i, (s, c) in enumerate(zip(shapes, colors))],
+        [(1, "RED", "CIRCLE", t(1)), (2, "RED", "TRIANGLE", t(2)), (3, "BLUE", "CIRCLE", t(3)),
+         (4, "RED", "CIRCLE", t(4)), (5, "RED", "RECTANGLE", t(5)), (6, "BLUE", "TRIANGLE", t(6))],
         "seq long, color string, shape string, event_time timestamp")
-    ctrl = spark.createDataFrame([(1, "rule", "RECTANGLE,TRIANGLE", t(0))],
+    ctrl = spark.createDataFrame([(1, "rule", "CIRCLE,RECTANGLE", t(0))],
                                  "control_id long, kind string, body string, issued_at timestamp")
     got = sorted((r.color, r.first_seq, r.second_seq)
                  for r in control.shape_rule_matches(items, ctrl).collect())
-    assert got == [("GREEN", 1, 9), ("GREEN", 7, 9)]
+    assert got == [("RED", 1, 5), ("RED", 4, 5)]
 
 
 def test_same_shape_rule_closes_then_opens(spark):
@@ -259,7 +256,7 @@ def test_invalid_car_lines_are_quarantined(spark):
 # --- travel time -------------------------------------------------------------------------------------
 
 def test_travel_time_prediction_regression_through_origin(spark):
-    end = PENN
+    end = DOCK
     deg_per_km = 1 / 110.25
     rows = []
     plan = [(1, True, 0, None, 1.0), (1, False, 0, 3, 1.0), (2, True, 10, None, 2.0),
@@ -273,7 +270,9 @@ def test_travel_time_prediction_regression_through_origin(spark):
 
 
 def test_trailing_cell_arrivals(spark):
-    point = (-73.9779, 40.745625)
+    x, y = taxi.TRAILING_CELL % geo.CELLS_PER_ROW, taxi.TRAILING_CELL // geo.CELLS_PER_ROW
+    point = (float(-(geo.GRID_LON_ORIGIN - (x + .5) * geo.CELL_WIDTH)),
+             float(geo.GRID_LAT_ORIGIN - (y + .5) * geo.CELL_HEIGHT))
     rows = []
     for i, sec in enumerate([0, 600, 600, 601]):
         ride(rows, i + 1, False, t(-5), t(sec / 60), point, point)
@@ -298,3 +297,18 @@ def test_long_trips_and_busiest_bike_ties(spark):
     best = bikes.busiest_bike(trips).collect()
     assert [(r.bike_id, r.usage_seconds) for r in best] == [(6, 10801)]
     assert sorted(r.trip_id for r in bikes.busiest_bike_trips(trips).collect()) == [2]
+
+
+# --- routes --------------------------------------------------------------------------------------------
+
+def test_a_diagonal_route_skips_cells_it_touches_at_a_corner(spark):
+    x, y = 200, 150
+    centre = lambda dx, dy: (float(-(geo.GRID_LON_ORIGIN - (x + dx + .5) * geo.CELL_WIDTH)),
+                             float(geo.GRID_LAT_ORIGIN - (y + dy + .5) * geo.CELL_HEIGHT))
+    for (dx, dy), crossed in {(2, 2): {(0, 0), (1, 1), (2, 2)}, (0, 2): {(0, 0), (0, 1), (0, 2)},
+                              (2, -2): {(0, 0), (1, -1), (2, -2)}, (2, 0): {(0, 0), (1, 0), (2, 0)},
+                              (1, 2): {(0, 0), (0, 1), (1, 1), (1, 2)}}.items():
+        rows = []
+        ride(rows, 1, False, t(0), t(9), centre(0, 0), centre(dx, dy))
+        got = {r.cell_id for r in taxi.route_cell_traffic(rides_df(spark, rows)).collect()}
+        assert got == {x + a + (y + b) * geo.CELLS_PER_ROW for a, b in crossed}, (dx, dy)

@@ -214,8 +214,9 @@ def test_hourly_top_driver_stream_emits_closed_hours_as_in_batch(spark, data_dir
     top = jobs.run_to_table(jobs.hourly_top_driver_stream(fares), str(tmp_path / "t"))
     batch = fare_jobs.hourly_top_driver_job(spark, folder)
     last = batch.select(F.max("window_end")).first()[0]
+    # Hours stay open for the day in which their fares may still arrive.
     _emitted_subset(top, batch, "window_end",
-                    np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(6, "h"))
+                    np.datetime64(last.replace(tzinfo=None)) - np.timedelta64(26, "h"))
 
 
 def test_reconcile_stream_equals_batch(spark, data_dir, tmp_path):
@@ -261,3 +262,12 @@ def test_control_queries_over_a_stream_equal_batch(spark, data_dir, tmp_path):
     live = jobs.run_live_ride_query(spark, folder, str(tmp_path / "l"))
     assert sorted(spark_rows(live)[1], key=str) == sorted(
         spark_rows(control.live_ride_query_job(spark, folder))[1], key=str)
+
+
+def test_hourly_tips_keep_late_fares(spark, data_dir, tmp_path):
+    """Many small files in arrival order: fares that arrive hours late still change their hour."""
+    from eventlens.plans.fares import hourly_tips
+    fares = spark.read.parquet(f"{data_dir}/sf0.01/taxi_fares.parquet")
+    fares.repartitionByRange(12, "arrival_time").write.parquet(str(tmp_path / "taxi_fares.parquet"))
+    got = jobs.run_hourly_tips(spark, str(tmp_path), str(tmp_path / "work"), max_files=1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, hourly_tips(fares).collect()))

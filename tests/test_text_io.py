@@ -63,3 +63,22 @@ def test_bike_csv_files_read_back(spark, data_dir, tmp_path):
     stations = spark.read.parquet(os.path.join(folder, "stations.parquet"))
     stations.drop("notes").write.csv(str(tmp_path / "stations"))
     assert _bag(bike_io.read_stations(spark, str(tmp_path / "stations"))) == _bag(stations)
+
+
+def test_post_attributes_equal_an_xml_parser(spark, data_dir):
+    """Every text attribute, white space at its ends included."""
+    import xml.etree.ElementTree as ET
+
+    from eventlens.sources.posts import POST_ATTRIBUTES, posts
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/post_lines.parquet")
+    raw = {}
+    for r in lines.collect():
+        if r.line and r.line.strip().startswith("<row") and r.line.strip().endswith("/>"):
+            attributes = ET.fromstring(r.line.strip()).attrib
+            raw[attributes["Id"]] = attributes
+    texts = [(a, n) for a, n, kind in POST_ATTRIBUTES if kind == "string"]
+    ident = next(n for a, n, _ in POST_ATTRIBUTES if a == "Id")
+    rows = posts(lines).collect()
+    assert rows
+    for r in rows:
+        assert {n: r[n] for _, n in texts} == {n: raw[str(r[ident])].get(a) for a, n in texts}
