@@ -160,11 +160,11 @@ class Vocabulary:
     def propose(self, word: bytes) -> list[int]:
         tokens, at, usable, reach = [], 0, self.usable, self.reach
         while at < len(word):
-            end = min(len(word), at + reach.get(word[at:at + 3], 2))
-            while word[at:end] not in usable:
-                end -= 1
-            tokens.append(usable[word[at:end]])
-            at = end
+            piece = word[at:at + reach.get(word[at:at + 3], 2)]
+            while piece not in usable:
+                piece = piece[:-1]
+            tokens.append(usable[piece])
+            at += len(piece)
         return tokens
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
@@ -263,10 +263,11 @@ def encode(text: Column, vocabulary) -> Column:
                 for k, coded in zip(plain, vocab.encode_words([words[k] for k in plain])):
                     known[hashes[new[k]]] = coded
                 coded = [known[h] for h in hashes]
+                own = np.array([len(c) // 4 for c in coded], np.int64)
                 values.append(gathered(np.frombuffer(b"".join(coded), np.int32),
-                                       np.array([len(c) // 4 for c in coded], np.int64), which))
+                                       np.cumsum(own) - own, own, which))
                 row = np.searchsorted(group.offsets, start, "right") - 1 + group.first
-                np.add.at(sizes, row, np.array([len(c) // 4 for c in coded], np.int64)[which])
+                np.add.at(sizes, row, own[which])
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             flat = np.concatenate(values) if values else np.zeros(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
@@ -274,9 +275,10 @@ def encode(text: Column, vocabulary) -> Column:
     return ids(text)
 
 
-def gathered(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
-    """Lists number `which` of lists that lie end to end in `flat`, end to end."""
-    begins, own = np.cumsum(sizes) - sizes, sizes[which]
+def gathered(flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray, which: np.ndarray
+             ) -> np.ndarray:
+    """Lists number `which` of the lists in `flat` that have these begins and sizes, end to end."""
+    own = sizes[which]
     shift = np.repeat(begins[which] - (np.cumsum(own) - own), own)
     return flat[shift + np.arange(len(shift))]
 
@@ -290,8 +292,9 @@ def decode(ids: Column, vocabulary) -> Column:
         token = vocabulary.value.bytes
         flat = np.frombuffer(b"".join(token), np.uint8)
         sizes = np.array(list(map(len, token)), np.int64)
+        begins = np.cumsum(sizes) - sizes
         for column in batches:
-            yield pa.array([gathered(flat, sizes, column[k].values.to_numpy()).tobytes()
+            yield pa.array([gathered(flat, begins, sizes, column[k].values.to_numpy()).tobytes()
                             .decode("utf-8", "replace") if column[k].is_valid else ""
                             for k in range(len(column))], pa.string())
 
