@@ -12,8 +12,9 @@ No link is lost, and groups of copies aren't compared pair by pair:
 2. in each group of nodes with a common sketch word, all are compared with the least node;
 3. nodes that are linked by now need no comparison. In groups that still hold several components,
    the remaining pairs are tested with a small bit sketch, whose Hamming distance is a lower bound
-   in the same way, in blocks of bounded size. First only the closest pair of each two components
-   goes on, which joins most of them, then every pair that is still left;
+   in the same way, in blocks of bounded size. At first only the closest pairs that would join all
+   components of a block go on, fewer than it has components. This is repeated while it finds
+   links, then every pair that is still left goes on;
 4. what passes is verified with the shingles of the whole texts.
 """
 
@@ -174,6 +175,7 @@ def _pairs(table: pa.Table, closest: bool) -> Iterator[pa.RecordBatch]:
     end = np.searchsorted(block, block, "right")
     partners = end - np.arange(len(block)) - 1
     done = np.concatenate([[0], np.cumsum(partners)])
+    found = [np.zeros(0, np.int64)] * 3
     first = 0
     while first < len(block):
         last = max(first + 1, int(np.searchsorted(done, done[first] + 200_000, "right")) - 1)
@@ -186,15 +188,44 @@ def _pairs(table: pa.Table, closest: bool) -> Iterator[pa.RecordBatch]:
         keep = _linked(size[i], size[j], np.maximum(apart, np.abs(size[i] - size[j])))
         i, j, apart = i[keep], j[keep], apart[keep]
         if closest:
-            low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
-            order = np.lexsort((apart, high, low))
-            low, high = low[order], high[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-            i, j = i[order[new]], j[order[new]]
-        a, b = np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            found = [np.concatenate(f) for f in zip(found, (i, j, apart))]
+            joins = _forest(root[found[0]], root[found[1]], found[2])
+            found = [f[joins] for f in found]
+        else:
+            yield _node_pairs(node[i], node[j])
         first = last
+    if closest:
+        yield _node_pairs(node[found[0]], node[found[1]])
+
+
+def _node_pairs(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)),
+                                       pa.array(np.maximum(one, other))], ["a", "b"])
+
+
+def _forest(one: np.ndarray, other: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Which of these links make up a cheapest spanning forest: each tree takes its cheapest link
+    to another until none is left."""
+    order = np.argsort(cost, kind="stable")
+    names, ends = np.unique(np.concatenate([one[order], other[order]]), return_inverse=True)
+    a, b = ends[:len(order)], ends[len(order):]
+    tree, taken = np.arange(len(names)), [order[:0]]
+    while len(link := np.flatnonzero(tree[a] != tree[b])):
+        cheapest = np.full(len(names), len(order))
+        for end in (a, b):
+            np.minimum.at(cheapest, tree[end[link]], link)
+        joined = np.flatnonzero(cheapest < len(order))
+        cheapest = cheapest[joined]
+        taken.append(order[np.unique(cheapest)])
+        into = np.arange(len(names))
+        into[joined] = tree[a[cheapest]] + tree[b[cheapest]] - joined
+        # Of two trees that take the same link, the lower one is the root.
+        mutual = (into[into] == np.arange(len(names))) & (np.arange(len(names)) < into)
+        into[mutual] = np.flatnonzero(mutual)
+        while (into[into] != into).any():
+            into = into[into]
+        tree = into[tree]
+    return np.concatenate(taken)
 
 
 def text_id(text: Column) -> Column:
@@ -236,9 +267,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stage_table(_verified(star, bodies), "links-to-least")
     roots = connected_components(links)
     for closest in (True, False):
-        more = _verified(_between_components(shared, roots, profile, closest), bodies)
-        links = stage_table(links.unionByName(more), "links")
-        roots = connected_components(links)
+        while not (more := stage_table(_verified(_between_components(
+                shared, roots, profile, closest), bodies), "more-links")).isEmpty():
+            links = links.unionByName(more)
+            roots = connected_components(links)
 
     named = (profile.select("doc_id", "text_id", "n_shingles", "node").join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -262,7 +294,7 @@ def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
 def _between_components(shared: DataFrame, roots: DataFrame, profile: DataFrame, closest: bool
                         ) -> DataFrame:
     """Pairs that share a sketch word, lie in different components and may yet be linked: all, or
-    the closest one of each two components within a block."""
+    the closest ones that would join the components within a block."""
     members = stage_table(
         shared.select("key", "node").join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node")), "group-members")
