@@ -15,10 +15,6 @@ from eventlens.functions.geo import great_circle_km
 from eventlens.session import read_table
 
 LONG_TRIP_S = 3 * 3600
-# Station pairs are computed with a broadcast nested loop when the station table has at most
-# this many rows (its square bounds the pair count per task); larger tables use a distributed
-# cartesian product.
-BROADCAST_STATIONS_MAX = 20000
 
 TRIP_COLUMNS = ["trip_id", "duration", "start_date", "start_station", "start_terminal",
                 "end_date", "end_station", "end_terminal", "bike_id", "subscription_type",
@@ -96,15 +92,13 @@ def _station_pairs(stations: DataFrame) -> DataFrame:
                         F.col("lon").alias("lon1"))
     b = stations.select(F.col("station_id").alias("to_id"), F.col("lat").alias("lat2"),
                         F.col("lon").alias("lon2"))
-    if stations.count() <= BROADCAST_STATIONS_MAX:
-        b = F.broadcast(b)
     return a.crossJoin(b)
 
 
 def station_distances(stations: DataFrame) -> DataFrame:
     """Great-circle distance for every ordered station pair, self pairs included. The result is
-    quadratic by definition; the pair stream is generated per task from a broadcast copy when
-    the station table is small."""
+    quadratic by definition; Spark makes the pairs within each task, from a broadcast copy of a
+    table below its broadcast threshold."""
     pairs = _station_pairs(stations)
     return pairs.select("from_id", "to_id",
                         great_circle_km("lat1", "lon1", "lat2", "lon2").alias("km"))
