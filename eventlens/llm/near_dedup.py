@@ -9,10 +9,10 @@ number depends on the sizes, so sketches are made and joined per size band.
 No link is lost, and groups of copies aren't compared pair by pair:
 
 1. texts with equal shingles are one node from the start, within a task before anything is shuffled;
-2. in each group of nodes with a common sketch word, all are compared with the least node;
+2. in each group of nodes with a common sketch word, all are compared with the least node. A small
+   bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs;
 3. nodes that are linked by now need no comparison. In groups that still hold several components,
-   the remaining pairs are tested with a small bit sketch, whose Hamming distance is a lower bound
-   in the same way, in blocks of bounded size. At first only the closest pairs that would join all
+   the remaining pairs are tested with the bit sketch, in blocks of bounded size. At first only the closest pairs that would join all
    components of a block go on, fewer than it has components. This is repeated while it finds
    links, then every pair that is still left goes on;
 4. what passes is verified with the shingles of the whole texts.
@@ -138,6 +138,16 @@ def _linked(size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray) -> np.nd
     return OF * (total - differ) >= SIMILAR * (total + differ)
 
 
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
+        bits = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+                for c in ("bits_a", "bits_b")]
+        apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+        keep = _linked(size_a, size_b, np.maximum(apart, np.abs(size_a - size_b)))
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = batch["a"], batch["b"]
@@ -255,20 +265,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("key", "node", F.min("node").over(by_key).alias("least"),
                 F.max("node").over(by_key).alias("greatest"))
         .filter("least < greatest").select("key", "node", "least").distinct(), "shared-words")
-    # One text per node that shares a sketch word with another.
-    wanted = (profile.filter("bits is not null").groupBy("node")
-              .agg(F.min("text_id").alias("text_id"))
-              .join(shared.select("node").distinct(), "node", "left_semi"))
-    bodies = stage_table(named_texts.select("text_id", "text").join(wanted, "text_id")
-                         .groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
-
-    star = shared.filter("node <> least").select(F.col("least").alias("a"),
+    # Groups with the same members are compared once.
+    once = (shared.groupBy("key").agg(F.count("*").alias("size"),
+                                      F.bit_xor(F.xxhash64("node")).alias("members"))
+            .groupBy("members", "size").agg(F.min("key").alias("key")))
+    groups = stage_table(shared.join(once.select("key", "size"), "key"), "groups")
+    candidates = stage_table(
+        profile.filter("bits is not null").groupBy("node")
+        .agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("n_shingles"),
+             F.min("bits").alias("bits"))
+        .join(groups.select("node"), "node", "left_semi"), "candidates")
+    # Copies of a text are reduced before they are shuffled.
+    bodies = stage_table(
+        named_texts.groupBy("text_id").agg(F.min("text").alias("text"))
+        .join(candidates.select("text_id"), "text_id", "left_semi")
+        .join(candidates.select("text_id", "node"), "text_id").select("node", "text"),
+        "candidate-texts")
+
+    star = groups.filter("node <> least").select(F.col("least").alias("a"),
                                                  F.col("node").alias("b")).distinct()
-    links = stage_table(_verified(star, bodies), "links-to-least")
+    links = _verified(_possible_pairs(star, candidates), bodies)
     roots = connected_components(links)
     for closest in (True, False):
-        while not (more := stage_table(_verified(_between_components(
-                shared, roots, profile, closest), bodies), "more-links")).isEmpty():
+        while True:
+            groups = _open_groups(groups, roots)
+            more = _verified(_between_components(groups, candidates, closest), bodies)
+            if more.isEmpty():
+                break
             links = links.unionByName(more)
             roots = connected_components(links)
 
@@ -283,36 +306,46 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "text_id", (empty | F.col("text_id").eqNullSafe(F.col("least.text_id"))).alias("stays"))
 
 
+def _possible_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs of nodes (`a`, `b`) that the bit sketches can't rule out."""
+    one, other = (candidates.select(F.col("node").alias(c), F.col("n_shingles").alias(f"size_{c}"),
+                                    F.col("bits").alias(f"bits_{c}")) for c in "ab")
+    return pairs.join(one, "a").join(other, "b").select(
+        "a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(_possible, "a long, b long")
+
+
 def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The pairs of nodes (`a`, `b`) whose texts are similar enough."""
-    one, other = (bodies.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
+    """The pairs of nodes (`a`, `b`) whose texts are similar enough, as a stored table. The pairs are
+    stored first as well, so that only texts of their nodes are shuffled."""
+    pairs = stage_table(pairs, "possible-links")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    needed = bodies.join(ends, "node", "left_semi")
+    one, other = (needed.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
                   for c in "ab")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _verify, "a long, b long")
+    return stage_table(
+        pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+            _verify, "a long, b long"), "verified-links")
+
+
+def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """The groups that still hold several components, with the `root` of each node."""
+    members = groups.select("key", "node", "size").join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    several = (members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .filter("low < high").select("key"))
+    return stage_table(members.join(several, "key", "left_semi"), "open-groups")
 
 
-def _between_components(shared: DataFrame, roots: DataFrame, profile: DataFrame, closest: bool
-                        ) -> DataFrame:
+def _between_components(groups: DataFrame, candidates: DataFrame, closest: bool) -> DataFrame:
     """Pairs that share a sketch word, lie in different components and may yet be linked: all, or
     the closest ones that would join the components within a block."""
-    members = stage_table(
-        shared.select("key", "node").join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node")), "group-members")
-    groups = (members.groupBy("key").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("node")).alias("members")).filter("low < high")
-        # Groups with the same members are compared once.
-        .groupBy("members", "size").agg(F.min("key").alias("key")))
     side = F.ceil(F.col("size") / BLOCK).cast("int")
-    mine = F.pmod(F.hash("node"), side)
-    placed = (members.join(groups, "key")
-              .withColumn("mine", mine)
+    placed = (groups.withColumn("mine", F.pmod(F.hash("node"), side))
               .withColumn("other", F.explode(F.sequence(F.lit(0), side - 1)))
               .withColumn("block", F.xxhash64("key", F.least("mine", "other"),
                                               F.greatest("mine", "other"))))
-    bits = (profile.filter("bits is not null").groupBy("node")
-            .agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")))
-    ordered = (placed.select("block", "node", "root").join(bits, "node")
+    ordered = (placed.select("block", "node", "root")
+               .join(candidates.select("node", "n_shingles", "bits"), "node")
                .repartition("block").sortWithinPartitions("block"))
     return ordered.mapInArrow(_remaining(closest), "a long, b long").distinct()
 
