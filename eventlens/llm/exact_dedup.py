@@ -1,15 +1,15 @@
 """Exact de-duplication of texts that stays balanced when one text fills much of the table.
 
-Texts are equal when they are identical after white space is removed. Equal texts meet in three
-steps, each of which compares whole texts and not only digests:
+Texts are equal when they are identical after white space is removed. The rows are numbered once and
+stored with their digests, since another read of the same table may number them differently. All
+steps use that stored table:
 
-1. every task reduces its own rows to one row per text (the map side of the grouped aggregate);
-2. the survivors are grouped by (digest, text, salt), so copies of one frequent text go to
+1. whole texts are compared to see whether different ones share a digest. Should that ever be so,
+   the next steps tell texts apart by digest and text, else by digest alone;
+2. every task reduces its own rows to one row per text, and copies of one frequent text go to
    `salts` tasks instead of one;
-3. the winners of the salts, at most `salts` rows per text, are combined into one.
-
-The winners are stored without their texts. Each row then finds its winner by digest. Should two
-different texts ever share a digest, the rows are joined on the text as well.
+3. the winners of the salts, at most `salts` rows per text, are combined into one;
+4. each row finds its winner.
 """
 
 from __future__ import annotations
@@ -42,39 +42,36 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS,
     - `text_sha256`: the digest of the text without white space.
 
     A null text counts as empty. Columns of `docs` with these names are replaced. An empty table
-    gives an empty result. `docs` is read twice and should be a stored table.
+    gives an empty result.
     """
-    rows = _digested(docs, digest)
-    winners = _winners(rows, salts)
-    stored = stage_table(winners.drop("_content"), "exact-dedup")
-    clashes = stored.groupBy("_digest").count().filter("count > 1")
-    if clashes.isEmpty():
-        joined = rows.drop("_content").join(stored, "_digest")
-    else:
-        joined = rows.join(winners, ["_digest", "_content"])
-    return joined.select(
+    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id())
+                       .withColumn("_digest", digest(_content())), "exact-dedup")
+    texts = rows.select("_digest", _content().alias("_content")).distinct()
+    same = ["_digest"]
+    if not texts.groupBy("_digest").count().filter("count > 1").isEmpty():
+        rows = rows.withColumn("_content", _content())
+        same.append("_content")
+    return rows.join(_winners(rows, same, salts), same).select(
         *[c for c in docs.columns if c not in ("keep_id", "group_size", "kept", "text_sha256")],
         F.col("_best.doc_id").alias("keep_id"), F.col("_size").alias("group_size"),
         (F.col("_row") == F.col("_best.row")).alias("kept"), F.col("_digest").alias("text_sha256"))
 
 
-def _digested(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.withColumn("_content", F.regexp_replace(F.coalesce("text", F.lit("")),
-                                                        WHITE_SPACE, ""))
-    return rows.withColumn("_digest", digest(F.col("_content")))
+def _content() -> Column:
+    return F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
 
 
-def _winners(rows: DataFrame, salts: int) -> DataFrame:
-    """One row per text: digest, text, the row that stays and the group's size."""
+def _winners(rows: DataFrame, same: list[str], salts: int) -> DataFrame:
+    """One row per text, told apart by the columns `same`: the row that stays and the group's size."""
     rank = F.struct((-F.length(F.coalesce("text", F.lit("")))).alias("shorter"),
                     F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
-    salted = (rows.select("_digest", "_content", rank.alias("_rank"),
+    salted = (rows.select(*same, rank.alias("_rank"),
                           F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"))
-              .groupBy("_digest", "_salt", "_content")
+              .groupBy(*same, "_salt")
               .agg(F.min("_rank").alias("_best"), F.count("*").alias("_size")))
-    return (salted.groupBy("_digest", "_content")
-            .agg(F.min("_best").alias("_best"), F.sum("_size").alias("_size")))
+    return stage_table(salted.groupBy(*same)
+                       .agg(F.min("_best").alias("_best"), F.sum("_size").alias("_size")),
+                       "exact-dedup-winners")
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
