@@ -1,29 +1,28 @@
 """URL filter: given host and path rules first, then rules mined from labelled URLs.
 
-Frequent combinations of URL tokens and a label are mined with FP-growth. A combination becomes a
-rule if enough labelled URLs hold it and nearly all of them are to be blocked. Each rule is indexed
-under its rarest token, so a URL meets only rules that share that token with it, and is checked
-against the rule's other tokens.
+A combination of URL tokens becomes a rule if enough labelled URLs to be blocked hold it and nearly
+all labelled URLs with it are to be blocked. Combinations grow by one token a round. Two kinds aren't
+grown further, and no verdict changes by that: rules, since a longer one blocks nothing more, and
+combinations that the same labelled URLs hold as a shorter one, which stands for them. So tokens that
+always occur together don't multiply.
+
+Each rule is indexed under its rarest token, so a URL meets only rules that share that token with it,
+and is checked against the rule's other tokens.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.stage import stage_table
 from eventlens.session import read_table
 
-BLOCKED = "=blocked"
-# A URL is mined by at most so many of its tokens, the ones most URLs hold, since the combinations
-# double with each token. Matching uses all tokens.
-MINED_TOKENS = 12
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.9
-# Rules kept, by support: bounds what is joined with the URLs.
-MAX_RULES = 10_000
 
 
 class UrlRule(NamedTuple):
@@ -74,30 +73,72 @@ def given_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules (`key`, `tokens`, `support`, `confidence`) from `labelled` (`url`, `blocked`).
+    """Rules (`key`, `tokens`, `support`, `confidence`) from `labelled` (`url`, `blocked`): the
+    shortest combinations that a share of `min_support` of all rows hold and are to be blocked, and
+    of whose rows a share of `min_confidence` is.
 
     Rows without a URL or label are ignored; without any row to block there are no rules.
     """
     urls = labelled.filter("url is not null and blocked is not null").select(
         F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"),
-        "blocked")
+        F.col("blocked").cast("long").alias("blocked"))
     urls = stage_table(urls, "labelled-urls")
-    common = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = common.filter(F.col("count") >= max(1, int(min_support * urls.count())))
-    items = (urls.select("row", "blocked", F.explode("tokens").alias("token"))
-             .join(frequent, "token").groupBy("row", "blocked")
-             .agg(F.array_sort(F.collect_list(F.struct(-F.col("count"), "token"))).alias("t"))
-             .select(F.concat(F.slice(F.col("t.token"), 1, MINED_TOKENS),
-                              F.when(F.col("blocked"), F.array(F.lit(BLOCKED)))
-                              .otherwise(F.array().cast("array<string>"))).alias("items")))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-    found = (model.associationRules.filter(F.col("consequent")[0] == BLOCKED)
-             .select(F.array_sort("antecedent").alias("tokens"), "support", "confidence")
-             .orderBy(F.desc("support"), F.size("tokens"), "tokens").limit(MAX_RULES))
-    found = stage_table(found, "url-rules")
-    rarest = (found.select("tokens", F.explode("tokens").alias("token")).join(common, "token")
+    n_urls = urls.count()
+    least = max(1, ceil(min_support * n_urls))
+    common = urls.select("blocked", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("count"), F.sum("blocked").alias("hits"))
+    # URLs with the same frequent tokens are one row from here on.
+    held = (urls.select("row", "blocked", F.explode("tokens").alias("token"))
+            .join(common.filter(F.col("hits") >= least).select("token"), "token")
+            .groupBy("row", "blocked").agg(F.array_sort(F.collect_list("token")).alias("own"))
+            .groupBy("own").agg(F.count("*").alias("n"), F.sum("blocked").alias("hits"))
+            .select(F.monotonically_increasing_id().alias("urls"), "own", "n", "hits"))
+    held = stage_table(held, "frequent-tokens").select(
+        "urls", "n", "hits", F.explode("own").alias("token")).select(
+        "urls", "n", "hits", F.array("token").alias("tokens"))
+    found, shorter = [], None
+    while True:
+        counted = (held.groupBy("tokens").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+                   .filter(F.col("hits") >= least))
+        if shorter is not None:
+            counted = _told_apart(counted, shorter)
+        counted = stage_table(counted, "token-sets")
+        is_rule = F.col("hits") >= min_confidence * F.col("n")
+        found.append(counted.filter(is_rule))
+        shorter = counted.filter(~is_rule)
+        if shorter.isEmpty():
+            break
+        held = _longer(held.join(shorter.select("tokens"), "tokens", "left_semi"))
+    rules = reduce(DataFrame.unionByName, found).select(
+        "tokens", (F.col("hits") / max(1, n_urls)).alias("support"),
+        (F.col("hits") / F.col("n")).alias("confidence"))
+    rarest = (rules.select("tokens", F.explode("tokens").alias("token")).join(common, "token")
               .groupBy("tokens").agg(F.min_by("token", F.struct("count", "token")).alias("key")))
-    return found.join(rarest, "tokens").select("key", "tokens", "support", "confidence")
+    return rules.join(rarest, "tokens").select("key", "tokens", "support", "confidence")
+
+
+def _told_apart(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations all of whose parts with one token less are in `shorter` and are held by more
+    URLs."""
+    parts = counted.select("tokens", "n", "hits", F.explode("tokens").alias("left_out")).select(
+        "tokens", "n", "hits",
+        F.filter("tokens", lambda t: t != F.col("left_out")).alias("part"))
+    return (parts.join(shorter.select(F.col("tokens").alias("part"), F.col("n").alias("n_part")),
+                       "part")
+            .filter("n_part > n").groupBy("tokens", "n", "hits").count()
+            .filter(F.col("count") == F.size("tokens")).drop("count"))
+
+
+def _longer(held: DataFrame) -> DataFrame:
+    """Combinations with one token more: two that the same URLs hold and that differ in the last."""
+    last = F.element_at("tokens", -1)
+    begins = (held.select("urls", "n", "hits", last.alias("last"),
+                          F.slice("tokens", 1, F.size("tokens") - 1).alias("first"))
+              .groupBy("urls", "n", "hits", "first").agg(F.collect_list("last").alias("ends")))
+    pairs = (begins.filter(F.size("ends") > 1).withColumn("one", F.explode("ends"))
+             .withColumn("other", F.explode("ends")).filter("one < other"))
+    return stage_table(pairs.select("urls", "n", "hits", F.concat(
+        "first", F.array("one", "other")).alias("tokens")), "longer-token-sets")
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[UrlRule, ...] = RULES

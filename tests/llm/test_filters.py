@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,38 @@ def test_mined_url_rules(spark):
                                   "page_id long, url string")
     got = sorted((r.page_id, r.verdict) for r in url_rules.judge_urls(pages, mined).collect())
     assert got == [(1, "block"), (1, "block"), (2, "allow"), (3, "allow")]
+
+
+def _verdicts(spark, mined, urls):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return [r.verdict for r in url_rules.judge_urls(pages, mined).orderBy("page_id").collect()]
+
+
+def test_frequent_templates_leave_room_for_rarer_rules(spark):
+    # Made-up URLs: three templates of 14 words each, and a rarer word that is blocked as well.
+    slugs = ["-".join(f"{t}{chr(97 + i)}" for i in range(14)) for t in ("x", "y", "z")]
+    rows = [(f"http://h{i}.org/{slugs[i % 3]}/{i}", True) for i in range(300)]
+    rows += [(f"http://h{i}.org/rare/{i}", True) for i in range(20)]
+    rows += [(f"http://h{i}.org/news/{i}", False) for i in range(300)]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert _verdicts(spark, mined, ["http://new.org/rare/1", "http://new.org/xa/1",
+                                    "http://new.org/news/1"]) == ["block", "block", "allow"]
+
+
+def test_mined_rules_are_the_shortest_of_all_combinations(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        own = {w for w in "abcdefg" if rng.random() < 0.5} | {"z"}
+        rows.append((own, ({"a", "b"} <= own or {"c", "d", "e"} <= own) and rng.random() < 0.97))
+    labelled = spark.createDataFrame([(f"http://x/{'/'.join(sorted(own))}", b) for own, b in rows],
+                                     "url string, blocked boolean")
+    expected = []
+    for size in range(1, 9):
+        for tokens in map(set, combinations("abcdefgz", size)):
+            labels = [b for own, b in rows if tokens <= own]
+            if (sum(labels) >= 8 and sum(labels) >= 0.9 * len(labels)
+                    and not any(e <= tokens for e in expected)):
+                expected.append(tokens)
+    got = url_rules.mine_rules(labelled, min_support=0.02).collect()
+    assert sorted(sorted(t[5:] for t in r.tokens) for r in got) == sorted(map(sorted, expected))
