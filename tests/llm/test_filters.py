@@ -121,6 +121,17 @@ def test_frequent_templates_leave_room_for_rarer_rules(spark):
                                     "http://new.org/news/1"]) == ["block", "block", "allow"]
 
 
+def test_telling_words_of_long_urls_are_mined(spark):
+    # Made-up URLs: 14 words that most URLs hold, then a pair of words that only blocked ones hold.
+    common = "-".join(f"w{chr(97 + i)}" for i in range(14))
+    rows = [(f"http://h{i}.org/{common}/{('win', 'news')[i % 2]}/{('now', 'old')[i // 2 % 2]}/{i}",
+             i % 4 == 0) for i in range(400)]
+    rows += [(f"http://h{i}.org/{common}/{i}", False) for i in range(100)]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert _verdicts(spark, mined, ["http://new.org/win/now/1", "http://new.org/win/old/1",
+                                    f"http://new.org/{common}/1"]) == ["block", "allow", "allow"]
+
+
 def test_mined_rules_are_the_shortest_of_all_combinations(spark):
     rng = random.Random(9)
     rows = []
