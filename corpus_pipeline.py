@@ -39,10 +39,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _filtered(docs, exact_dedup.exact_duplicates, "kept")
 
 
+# Near copies share 80 of 100 runs of five words.
+NEAR_COPIES = {"shingle_words": 5, "similar": 80}
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates. Whole texts are distinct by now, so the hash
     of a text stands for its row, whatever its `doc_id`."""
-    dropped = near_dedup.near_duplicates(docs).filter("not stays").select("text_id").distinct()
+    found = near_dedup.near_duplicates(docs, **NEAR_COPIES)
+    dropped = found.filter("not stays").select("text_id").distinct()
     return docs.join(dropped, near_dedup.text_id(docs["text"]) == dropped["text_id"], "left_anti")
 
 

@@ -36,6 +36,7 @@ from eventlens.session import read_table
 SHINGLE_WORDS = 4
 # A link needs this share of common shingles, as a fraction of whole numbers: 85 of 100.
 SIMILAR, OF = 85, 100
+# Sizes grow by this factor within a band, or by more if linked sets can differ more in size.
 BAND_GROWTH = 1.3
 # Bits of the second sketch, and nodes of one group that are compared in one block.
 BITS = 1024
@@ -43,14 +44,14 @@ BLOCK = 2048
 
 
 @cache
-def bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bands(similar: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Size bands: smallest size, words per sketch and greatest symmetric difference of a link."""
     low, words, differ = [], [], []
-    size = 1
+    size, growth = 1, max(BAND_GROWTH, OF / similar)
     while size < 2**31:
-        high = max(size, int(size * BAND_GROWTH))
+        high = max(size, int(size * growth))
         # A link between sizes a and b has a symmetric difference of at most this share of a + b.
-        most = (OF - SIMILAR) * (high + high * OF // SIMILAR) // (OF + SIMILAR)
+        most = (OF - similar) * (high + high * OF // similar) // (OF + similar)
         low.append(size)
         differ.append(most)
         words.append(most + 2 + most // 32 if most else 0)
@@ -58,17 +59,17 @@ def bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(low), np.array(words), np.array(differ)
 
 
-def sketch_keys(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray
+def sketch_keys(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, similar: int
                 ) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) of the sketch words by which linked sets meet."""
-    low, words, differ = bands()
+    low, words, differ = bands(similar)
     own = np.searchsorted(low, sizes, "right") - 1
     out = []
     for back in (0, 1):
         band = own - back
         # A set also enters the band below if it can be linked to that band's sets.
         top = low[np.minimum(band + 1, len(low) - 1)] - 1
-        enters = (sizes > 0) & (band >= 0) & (sizes * SIMILAR <= top * OF)
+        enters = (sizes > 0) & (band >= 0) & (sizes * similar <= top * OF)
         count = np.where(enters, words[band], 0)
         begin = np.cumsum(count) - count
         sketch = np.zeros(int(count.sum()), np.uint64)
@@ -89,10 +90,11 @@ def sketch_keys(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray
     return np.concatenate([o for o, _ in out]), np.concatenate([k for _, k in out])
 
 
-def shingle_sets(group: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(group: Texts, shingle_words: int
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, hash) of the distinct shingles of each text, and their number per text."""
     n_texts = len(group.offsets) - 1
-    row, hashes = shingles(words(group), SHINGLE_WORDS, n_texts)
+    row, hashes = shingles(words(group), shingle_words, n_texts)
     order = np.lexsort((hashes, row))
     row, hashes = row[order], hashes[order]
     new = np.ones(len(row), bool)
@@ -101,13 +103,14 @@ def shingle_sets(group: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, hashes, np.bincount(row, minlength=n_texts)
 
 
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile(batches: Iterator[pa.RecordBatch], shingle_words: int, similar: int
+             ) -> Iterator[pa.RecordBatch]:
     """Per text: number of shingles, hash of the whole set, and for the first text of a task with
     that set its sketch words and bits."""
     seen: set[int] = set()
     for batch in batches:
         for group in texts(batch["text"]):
-            row, hashes, sizes = shingle_sets(group)
+            row, hashes, sizes = shingle_sets(group, shingle_words)
             node = np.zeros(len(sizes), np.uint64)
             np.add.at(node, row, mixed(hashes + np.uint64(1)))
             node = mixed(node ^ sizes.astype(np.uint64))
@@ -116,7 +119,8 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fresh[i] = sizes[i] > 0 and h not in seen
                 seen.add(h)
             own = fresh[row]
-            owner, keys = sketch_keys(row[own], hashes[own], np.where(fresh, sizes, 0))
+            owner, keys = sketch_keys(row[own], hashes[own], np.where(fresh, sizes, 0),
+                                      similar)
             order = np.argsort(owner, kind="stable")
             ends = np.cumsum(np.bincount(owner, minlength=len(sizes)))
             bits = np.zeros((len(sizes), BITS), np.uint8)
@@ -132,35 +136,37 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "text_id", "n_shingles", "node", "keys", "bits"])
 
 
-def _linked(size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray) -> np.ndarray:
+def _linked(size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray, similar: int
+            ) -> np.ndarray:
     """Whether sets of these sizes with so many shingles in only one of them are linked."""
     total = size_a + size_b
-    return OF * (total - differ) >= SIMILAR * (total + differ)
+    return OF * (total - differ) >= similar * (total + differ)
 
 
-def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
         bits = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, BITS // 64)
                 for c in ("bits_a", "bits_b")]
         apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
-        keep = _linked(size_a, size_b, np.maximum(apart, np.abs(size_a - size_b)))
+        keep = _linked(size_a, size_b, np.maximum(apart, np.abs(size_a - size_b)), similar)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, similar: int
+            ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = batch["a"], batch["b"]
         good = []
         for k in range(len(batch)):
-            (row, hashes, sizes), = map(shingle_sets, texts(pa.array(
-                [batch["text_a"][k].as_py(), batch["text_b"][k].as_py()]), 1 << 40))
+            both, = texts(pa.array([batch["text_a"][k].as_py(), batch["text_b"][k].as_py()]), 1 << 40)
+            _, hashes, sizes = shingle_sets(both, shingle_words)
             common = sizes.sum() - len(np.unique(hashes))
-            good.append(bool(_linked(*sizes, sizes.sum() - 2 * common)))
+            good.append(bool(_linked(*sizes, sizes.sum() - 2 * common, similar)))
         yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def _remaining(closest: bool) -> callable:
+def _remaining(closest: bool, similar: int) -> callable:
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of different components within each block that the bit sketches can't rule out.
         Rows arrive ordered by block."""
@@ -170,15 +176,15 @@ def _remaining(closest: bool) -> callable:
                 [batch] if rest is None else [rest, batch]).combine_chunks()
             block = table["block"].to_numpy()
             last = int(np.searchsorted(block, block[-1])) if len(block) else 0
-            yield from _pairs(table.slice(0, last), closest)
+            yield from _pairs(table.slice(0, last), closest, similar)
             rest = next(iter(table.slice(last).combine_chunks().to_batches()), None)
         if rest is not None:
-            yield from _pairs(pa.Table.from_batches([rest]), closest)
+            yield from _pairs(pa.Table.from_batches([rest]), closest, similar)
 
     return remaining
 
 
-def _pairs(table: pa.Table, closest: bool) -> Iterator[pa.RecordBatch]:
+def _pairs(table: pa.Table, closest: bool, similar: int) -> Iterator[pa.RecordBatch]:
     block, node, root, size = (table[c].to_numpy() for c in ("block", "node", "root",
                                                              "n_shingles"))
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
@@ -195,7 +201,7 @@ def _pairs(table: pa.Table, closest: bool) -> Iterator[pa.RecordBatch]:
         keep = root[i] != root[j]
         i, j = i[keep], j[keep]
         apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
-        keep = _linked(size[i], size[j], np.maximum(apart, np.abs(size[i] - size[j])))
+        keep = _linked(size[i], size[j], np.maximum(apart, np.abs(size[i] - size[j])), similar)
         i, j, apart = i[keep], j[keep], apart[keep]
         if closest:
             found = [np.concatenate(f) for f in zip(found, (i, j, apart))]
@@ -242,14 +248,15 @@ def text_id(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar: int = SIMILAR
+                    ) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id`, `text_id` and `stays` for each row of `docs`
     (`doc_id`, `text`).
 
     Words are runs of characters other than blanks and line breaks, with A-Z lower-cased. A text's
-    set holds its distinct runs of four words; a shorter text is one run, and one without words
-    (also null) has none and is linked with nothing. Two texts link if they share at least 85 of 100
-    shingles. `component_id` is the least `doc_id` that links lead to, itself included. Rows that
+    set holds its distinct runs of `shingle_words` words; a shorter text is one run, and one without
+    words (also null) has none and is linked with nothing. Two texts link if they share at least
+    `similar` of 100 shingles. `component_id` is the least `doc_id` that links lead to, itself included. Rows that
     repeat a text are linked; a null `doc_id` never names a component that has another.
 
     `text_id` is a hash of the text. `stays` marks one text of each component, that of the row with
@@ -257,8 +264,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     named_texts = docs.select("doc_id", text_id(F.col("text")).alias("text_id"), "text")
     profile = stage_table(named_texts.mapInArrow(
-        _profile, "doc_id long, text_id long, n_shingles long, node long, keys array<long>, "
-        "bits binary"), "sketches")
+        lambda batches: _profile(batches, shingle_words, similar),
+        "doc_id long, text_id long, n_shingles long, node long, keys array<long>, bits binary"), "sketches")
     by_key = Window.partitionBy("key")
     shared = stage_table(
         profile.select(F.explode("keys").alias("key"), "node")
@@ -284,12 +291,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     star = groups.filter("node <> least").select(F.col("least").alias("a"),
                                                  F.col("node").alias("b")).distinct()
-    links = _verified(_possible_pairs(star, candidates), bodies)
+    links = _verified(_possible_pairs(star, candidates, similar), bodies, shingle_words, similar)
     roots = connected_components(links)
     for closest in (True, False):
         while True:
             groups = _open_groups(groups, roots)
-            more = _verified(_between_components(groups, candidates, closest), bodies)
+            more = _verified(_between_components(groups, candidates, closest, similar), bodies,
+                             shingle_words, similar)
             if more.isEmpty():
                 break
             links = links.unionByName(more)
@@ -306,15 +314,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "text_id", (empty | F.col("text_id").eqNullSafe(F.col("least.text_id"))).alias("stays"))
 
 
-def _possible_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _possible_pairs(pairs: DataFrame, candidates: DataFrame, similar: int) -> DataFrame:
     """The pairs of nodes (`a`, `b`) that the bit sketches can't rule out."""
     one, other = (candidates.select(F.col("node").alias(c), F.col("n_shingles").alias(f"size_{c}"),
                                     F.col("bits").alias(f"bits_{c}")) for c in "ab")
     return pairs.join(one, "a").join(other, "b").select(
-        "a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(_possible, "a long, b long")
+        "a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(
+        lambda batches: _possible(batches, similar), "a long, b long")
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, bodies: DataFrame, shingle_words: int, similar: int) -> DataFrame:
     """The pairs of nodes (`a`, `b`) whose texts are similar enough, as a stored table. The pairs are
     stored first as well, so that only texts of their nodes are shuffled."""
     pairs = stage_table(pairs, "possible-links")
@@ -324,7 +333,7 @@ def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
                   for c in "ab")
     return stage_table(
         pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _verify, "a long, b long"), "verified-links")
+            lambda batches: _verify(batches, shingle_words, similar), "a long, b long"), "verified-links")
 
 
 def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
@@ -336,7 +345,8 @@ def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
     return stage_table(members.join(several, "key", "left_semi"), "open-groups")
 
 
-def _between_components(groups: DataFrame, candidates: DataFrame, closest: bool) -> DataFrame:
+def _between_components(groups: DataFrame, candidates: DataFrame, closest: bool, similar: int
+                        ) -> DataFrame:
     """Pairs that share a sketch word, lie in different components and may yet be linked: all, or
     the closest ones that would join the components within a block."""
     side = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -347,7 +357,7 @@ def _between_components(groups: DataFrame, candidates: DataFrame, closest: bool)
     ordered = (placed.select("block", "node", "root")
                .join(candidates.select("node", "n_shingles", "bits"), "node")
                .repartition("block").sortWithinPartitions("block"))
-    return ordered.mapInArrow(_remaining(closest), "a long, b long").distinct()
+    return ordered.mapInArrow(_remaining(closest, similar), "a long, b long").distinct()
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

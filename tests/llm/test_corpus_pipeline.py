@@ -26,3 +26,12 @@ def test_stages(spark, data_dir, folder):
     assert not any(i and i in t for i in items for t in texts)
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == left
+
+
+def test_near_copies_with_a_longer_passage_added(spark):
+    # Made-up texts: 100 words, and the same with 22 more, so 96 of 118 runs of five words are shared.
+    words = [f"w{i}" for i in range(122)]
+    docs = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words)), (3, "other")],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]

@@ -10,10 +10,10 @@ from eventlens.llm.components import connected_components
 from eventlens.session import read_table
 
 
-def _set(text):
+def _set(text, n=4):
     lower = re.sub("[A-Z]+", lambda m: m.group().lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
 def _components(n, links):
@@ -30,9 +30,9 @@ def _components(n, links):
     return [find(i) for i in range(n)]
 
 
-def _expected(rows):
+def _expected(rows, n=4, similar=85):
     """Brute force over all pairs; rows are ordered by doc_id."""
-    sets = [_set(t) for _, t in rows]
+    sets = [_set(t, n) for _, t in rows]
     where = {}
     for i, s in enumerate(sets):
         for shingle in s:
@@ -40,14 +40,14 @@ def _expected(rows):
     links = []
     for i, s in enumerate(sets):
         for j in {j for shingle in s for j in where[shingle] if j < i}:
-            if 100 * len(s & sets[j]) >= 85 * len(s | sets[j]):
+            if 100 * len(s & sets[j]) >= similar * len(s | sets[j]):
                 links.append((i, j))
     roots = _components(len(rows), links)
     return sorted((d, len(s), rows[r][0]) for (d, _), s, r in zip(rows, sets, roots))
 
 
-def _got(docs):
-    return sorted(tuple(r)[:3] for r in near_dedup.near_duplicates(docs).collect())
+def _got(docs, *likeness):
+    return sorted(tuple(r)[:3] for r in near_dedup.near_duplicates(docs, *likeness).collect())
 
 
 def test_components(spark):
@@ -76,6 +76,7 @@ def test_families_of_copies(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     expected = _expected(rows)
     assert _got(docs) == expected
+    assert _got(docs, 5, 80) == _expected(rows, 5, 80)
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
     assert _got(docs) == expected
     assert _got(docs.limit(0)) == []
