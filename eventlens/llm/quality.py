@@ -2,9 +2,10 @@
 
 Two generative models over hashed word n-grams, one of wanted texts and one of the raw collection,
 give each text a log ratio: how much likelier it is as a wanted text. Gumbel noise is added to the
-ratios and the k greatest sums stay, which samples texts in proportion to their ratio without
-replacement. The number k is how many raw texts have a ratio above the cut that best separates the
-labelled texts.
+ratios and the k greatest sums stay, which samples texts without replacement. The noise has scale
+`NOISE`, so texts are drawn in proportion to their ratio to the power of 1 / `NOISE`, the fifth. That
+is close to keeping the k greatest ratios: only texts near the cut are left to chance. The number k is
+how many raw texts have a ratio above the cut that best separates the labelled texts.
 
 Features are the words of a text and its pairs of neighbouring words, each counted once per text.
 A word three times running is one feature for all words, so repetition shows. A feature counts
