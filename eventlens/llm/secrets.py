@@ -2,12 +2,14 @@
 
 Labelled secrets, access identifiers and long hexadecimal keys are reported wherever they stand.
 Other parts are too weak alone: an unlabelled key, a login name, a service address. They are
-reported only when the parts that complete them stand within `scope` characters of the same text.
+reported only when the parts that complete them stand in the same text with at most `scope`
+characters between them.
 
 Pattern matching is one pass over the texts that stores only the lengths of the pieces between and
 inside matches; everything later works on that small table. Parts meet in an equi-join on
-(row, cell), where a cell is `scope` characters long and the partner is entered in its own and both
-neighbouring cells. The join is a semi-join, so many parts in one place don't multiply.
+(row, cell), where a cell is `scope` characters long. Each part is entered in every cell from its
+start to its end, the partner also in the cells next to these. The join is a semi-join, so many parts
+in one place don't multiply.
 """
 
 from __future__ import annotations
@@ -98,16 +100,20 @@ def _parts(scanned: DataFrame) -> DataFrame:
 
 
 def _complete(parts: DataFrame, kind: str, needs: list[tuple[str, ...]], scope: int) -> DataFrame:
-    """The parts of a weak kind that have one part of every needed group within `scope`."""
-    out = parts.filter(F.col("kind") == kind).withColumn("cell", F.floor(F.col("start") / scope))
+    """The parts of a weak kind that have one part of every needed group at most `scope`
+    characters before their start or after their end."""
+    first, last = (F.floor(F.col(c) / scope) for c in ("start", "end"))
+    out = parts.filter(F.col("kind") == kind)
     for group in needs:
         near = parts.filter(F.col("kind").isin(*group)).select(
-            F.col("row").alias("r"), F.col("start").alias("s"),
-            F.explode(F.array(*[F.floor(F.col("start") / scope) + d for d in (-1, 0, 1)]))
-            .alias("c"))
-        out = out.join(near, (F.col("row") == F.col("r")) & (F.col("cell") == F.col("c"))
-                       & (F.abs(F.col("start") - F.col("s")) <= scope), "left_semi")
-    return out.drop("cell")
+            F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"),
+            F.explode(F.sequence(first - 1, last + 1)).alias("c"))
+        placed = out.withColumn("cell", F.explode(F.sequence(first, last)))
+        out = placed.join(near, (F.col("row") == F.col("r")) & (F.col("cell") == F.col("c"))
+                          & (F.col("start") - F.col("e") <= scope)
+                          & (F.col("s") - F.col("end") <= scope), "left_semi")
+        out = out.drop("cell").distinct()
+    return out
 
 
 def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
