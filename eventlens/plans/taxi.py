@@ -382,25 +382,58 @@ def travel_time_model(rides: DataFrame) -> DataFrame:
     return agg.select("cell_id", "sector", "rides", slope.alias("minutes_per_km"))
 
 
-def travel_time_prediction(rides: DataFrame) -> DataFrame:
-    """Online prediction replayed in event order: each START is scored with the model of its
-    bucket trained on the ENDs before it. The running sums are balanced prefix sums per bucket,
-    so a busy destination does not land in one task."""
+def travel_events(rides: DataFrame) -> DataFrame:
+    """One row per event with what the travel-time model needs: bucket (`cell_id`, `sector`), distance
+    `x`, minutes `y`, event time, and whether both points lie `inside` the city box."""
     ev = distinct_events(rides.select(
         "ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat", "end_lon",
-        "end_lat", "arrival_time")).filter(_both_in_box())
-    feats = with_event_position_time(_travel_features(ev))
-    is_end = ~F.col("is_start")
-    sums = ordered_prefix(
-        feats, event_order_columns(),
-        {"n": F.when(is_end, F.lit(1.0)).otherwise(F.lit(0.0)),
-         "sxy": F.when(is_end, F.col("x") * F.col("y")).otherwise(F.lit(0.0)),
-         "sxx": F.when(is_end, F.col("x") * F.col("x")).otherwise(F.lit(0.0))},
-        how="sum", keys=["cell_id", "sector"])
-    starts = sums.filter(F.col("is_start"))
-    guess = F.when((F.col("n") < 2) | (F.col("sxx") == 0), F.lit(-1)).otherwise(
-        (F.col("x") * F.col("sxy") / F.col("sxx")).cast("int"))
-    return starts.select("ride_id", "start_time", guess.cast("int").alias("predicted_minutes"))
+        "end_lat", "arrival_time"))
+    return with_event_position_time(_travel_features(ev)).select(
+        "ride_id", "is_start", "start_time", "event_time", "cell_id", "sector", "x", "y",
+        F.coalesce(_both_in_box(), F.lit(False)).alias("inside"))
+
+
+def end_sums() -> dict[str, F.Column]:
+    """What a row of `travel_events` adds to the sums of its bucket's model: only ENDs add something."""
+    is_end, x, y = ~F.col("is_start"), F.col("x"), F.col("y")
+    return {name: F.when(is_end, value).otherwise(F.lit(0.0))
+            for name, value in (("n", F.lit(1.0)), ("sxy", x * y), ("sxx", x * x))}
+
+
+def predict_minutes(events: DataFrame, model: DataFrame | None = None) -> DataFrame:
+    """Score each START among `events` with the model of its bucket trained on the ENDs before it.
+    `model` holds the sums (`n`, `sxy`, `sxx`) of earlier ENDs per bucket, if there are any. The
+    running sums are balanced prefix sums, so a busy destination does not land in one task."""
+    sums = ordered_prefix(events, event_order_columns(), end_sums(), how="sum",
+                          keys=["cell_id", "sector"]).filter("is_start")
+    n, sxy, sxx = (F.col(c) for c in ("n", "sxy", "sxx"))
+    if model is not None:
+        earlier = model.select("cell_id", "sector", *[F.col(c).alias(f"m_{c}")
+                                                      for c in ("n", "sxy", "sxx")])
+        sums = sums.join(earlier, ["cell_id", "sector"], "left")
+        n, sxy, sxx = (F.col(c) + F.coalesce(f"m_{c}", F.lit(0.0)) for c in ("n", "sxy", "sxx"))
+    guess = F.when((n < 2) | (sxx == 0), F.lit(-1)).otherwise((F.col("x") * sxy / sxx).cast("int"))
+    return sums.select("ride_id", "start_time", guess.cast("int").alias("predicted_minutes"))
+
+
+def travel_time_prediction(rides: DataFrame) -> DataFrame:
+    """Online prediction replayed in event order over all rides inside the city box."""
+    return predict_minutes(travel_events(rides).filter("inside"))
+
+
+def travel_time_accuracy_per_day(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Predicted against actual minutes per day of ride start.
+
+    `predictions` come from `predict_minutes`, `events` from `travel_events` (only rides inside the box
+    count). A START is scored if it has a prediction and its ride has ended."""
+    ends = events.filter("inside and not is_start").select("ride_id", F.col("y").alias("actual"))
+    error = F.when(F.col("predicted_minutes") != -1, F.col("predicted_minutes") - F.col("actual"))
+    count = lambda test: F.count(F.when(test, 1))
+    return (predictions.join(ends, "ride_id", "left").withColumn("error", error)
+            .groupBy(F.to_date("start_time").alias("day")).agg(
+                F.count("*").alias("starts"), count(F.col("predicted_minutes") != -1).alias("predicted"),
+                F.count("error").alias("scored"), F.avg("error").alias("mean_error"),
+                F.avg(F.abs("error")).alias("mean_abs_error")))
 
 
 # --- routes ----------------------------------------------------------------------------------

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.plans.taxi import travel_time_accuracy_per_day
 from eventlens.session import scratch_path
 from eventlens.streaming import jobs
+from eventlens.streaming.travel_time import TravelTimeStream, run_travel_time_prediction
 
 
 def ride_events_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +33,14 @@ def pending_ride_fare_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "ride_fare_pairs")
     jobs.run_rides_with_fares(spark, folder, work)
     return jobs.pending_ride_fare_rows(spark, f"{work}/checkpoint")
+
+
+def travel_time_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_travel_time_prediction(spark, folder, scratch_path(spark, "travel_time"))
+
+
+def travel_time_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the prediction stream, then score its predictions against the events it has stored."""
+    work = scratch_path(spark, "travel_time")
+    predictions = run_travel_time_prediction(spark, folder, work)
+    return travel_time_accuracy_per_day(predictions, TravelTimeStream(spark, work).events())

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from eventlens.plans.fares_sql import (FARE_EVENTS_INGEST_SQL, PENDING_RIDE_FARE_ROWS_SQL,
                                        RIDES_WITH_FARES_SQL)
-from eventlens.plans.taxi_sql import BOTH_IN_BOX
+from eventlens.plans.taxi_sql import (BOTH_IN_BOX, ENDS_CTE, TRAVEL_TIME_PREDICTION_SQL)
 
 RIDE_EVENTS_INGEST_SQL = """
 WITH v AS (SELECT * FROM taxi_rides WHERE ride_id IS NOT NULL AND is_start IS NOT NULL
@@ -28,7 +28,19 @@ SELECT s.ride_id, s.start_time, s.taxi_id, s.driver_id FROM s
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.ride_id = s.ride_id AND e.end_time >= s.start_time
                   AND e.end_time < s.start_time + INTERVAL 2 HOUR)"""
 
+TRAVEL_TIME_ACCURACY_SQL = f"""
+WITH {ENDS_CTE},
+p AS ({TRAVEL_TIME_PREDICTION_SQL}),
+s AS (SELECT p.*, CASE WHEN predicted_minutes <> -1 THEN
+        predicted_minutes - (epoch_us(e.end_time) - epoch_us(e.start_time)) / 60e6 END AS error
+      FROM p LEFT JOIN (SELECT * FROM ends WHERE {BOTH_IN_BOX}) e USING (ride_id))
+SELECT CAST(start_time AS DATE) AS day, count(*) AS starts,
+       count(*) FILTER (predicted_minutes <> -1) AS predicted, count(error) AS scored,
+       avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error
+FROM s GROUP BY 1"""
+
 RIDES_WITH_FARES_STREAM_SQL = RIDES_WITH_FARES_SQL
 
-__all__ = ["FARE_EVENTS_INGEST_SQL", "PENDING_RIDE_FARE_ROWS_SQL", "RIDES_WITH_FARES_STREAM_SQL",
+__all__ = ["TRAVEL_TIME_ACCURACY_SQL", "TRAVEL_TIME_PREDICTION_SQL",
+           "FARE_EVENTS_INGEST_SQL", "PENDING_RIDE_FARE_ROWS_SQL", "RIDES_WITH_FARES_STREAM_SQL",
            "RIDE_EVENTS_INGEST_SQL", "LONG_RIDE_ALERTS_RESTARTABLE_SQL"]
