@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.plans.taxi import travel_time_accuracy_per_day
 from eventlens.session import scratch_path
 from eventlens.streaming import jobs
+from eventlens.streaming.trades import run_trade_enrichment
 from eventlens.streaming.travel_time import TravelTimeStream, run_travel_time_prediction
 
 
@@ -44,3 +45,7 @@ def travel_time_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "travel_time")
     predictions = run_travel_time_prediction(spark, folder, work)
     return travel_time_accuracy_per_day(predictions, TravelTimeStream(spark, work).events())
+
+
+def trade_enrichment_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_trade_enrichment(spark, folder, scratch_path(spark, "trade_enrichment"))
