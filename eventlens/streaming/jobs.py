@@ -218,65 +218,6 @@ def _last_watermark(query):
     return None
 
 
-# --- ride and fare pairing ------------------------------------------------------------------------
-
-def ride_fare_pairs_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """START events joined to fares on ride id, in either arrival order. Unmatched rows wait in
-    the join state; a fare correction pairs again and its pair replaces the earlier one in the
-    keyed sink."""
-    starts = rides.filter("is_start").select("ride_id", "taxi_id", "driver_id", "start_time",
-                                             "passenger_cnt")
-    f = fares.select(F.col("ride_id").alias("f_ride"), "payment_type", "tip", "tolls",
-                     "total_fare", F.col("arrival_time").alias("fare_arrival"),
-                     F.col("start_time").alias("f_start"), F.col("taxi_id").alias("f_taxi"),
-                     F.col("driver_id").alias("f_driver"))
-    return starts.join(f, F.col("ride_id") == F.col("f_ride"), "inner")
-
-
-def run_rides_with_fares(spark: SparkSession, folder: str, work: str,
-                         max_files: int | None = None) -> DataFrame:
-    """Upsert ride/fare pairs keyed by ride id (the latest fare arrival wins); resumable."""
-    table = KeyedTable(f"{work}/pairs", ["ride_id"], [F.unix_micros("fare_arrival")])
-
-    def sink(batch, batch_id):
-        table.write_batch(batch.select("ride_id", "taxi_id", "driver_id", "start_time",
-                                       "passenger_cnt", "payment_type", "tip", "tolls",
-                                       "total_fare", "fare_arrival"), batch_id)
-
-    run_available(lambda: ride_fare_pairs_stream(_rides_stream(spark, folder, max_files),
-                                                 _fares_stream(spark, folder, max_files)),
-                  f"{work}/checkpoint", sink)
-    pairs = table.read(spark)
-    return pairs.select("ride_id", "taxi_id", "driver_id", "start_time", "passenger_cnt",
-                        "payment_type", "tip", "tolls", "total_fare")
-
-
-def pending_ride_fare_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Rows still waiting for a partner in a stopped pairing job, read from its saved join state.
-
-    Spark keeps matched rows in the state of an inner join as well, so a side's row is waiting
-    when no row of the other side holds its ride id.
-    """
-    left = spark.read.format("statestore").option("joinSide", "left").load(checkpoint)
-    right = spark.read.format("statestore").option("joinSide", "right").load(checkpoint)
-    rides = left.select("value.ride_id", "value.start_time", "value.taxi_id", "value.driver_id")
-    fares = right.select(F.col("value.f_ride").alias("ride_id"),
-                         F.col("value.f_start").alias("start_time"),
-                         F.col("value.f_taxi").alias("taxi_id"),
-                         F.col("value.f_driver").alias("driver_id"),
-                         F.col("value.fare_arrival").alias("fare_arrival"))
-    waiting_rides = rides.join(fares.select("ride_id"), "ride_id", "left_anti").dropDuplicates(
-        ["ride_id"])
-    latest = fares.groupBy("ride_id").agg(
-        F.max(F.struct("fare_arrival", "start_time", "taxi_id", "driver_id")).alias("f"))
-    waiting_fares = latest.join(rides.select("ride_id"), "ride_id", "left_anti").select(
-        "ride_id", "f.start_time", "f.taxi_id", "f.driver_id")
-    return (waiting_rides.select(F.lit("ride").alias("side"), "ride_id", "start_time", "taxi_id",
-                                 "driver_id")
-            .unionByName(waiting_fares.select(F.lit("fare").alias("side"), "ride_id",
-                                              "start_time", "taxi_id", "driver_id")))
-
-
 # --- more windows and snapshots on streams ---------------------------------------------------
 
 def _event_time_col() -> F.Column:

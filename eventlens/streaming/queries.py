@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.taxi import travel_time_accuracy_per_day
 from eventlens.session import scratch_path
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, trips
 from eventlens.streaming.trades import run_trade_enrichment
 from eventlens.streaming.travel_time import TravelTimeStream, run_travel_time_prediction
 
@@ -24,16 +24,20 @@ def long_ride_alerts_restartable_job(spark: SparkSession, folder: str) -> DataFr
     return jobs.run_long_ride_alerts(spark, folder, scratch_path(spark, "long_rides"))
 
 
+def trip_fact_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.trips(trips.run_trip_table(spark, folder, scratch_path(spark, "trips")))
+
+
 def rides_with_fares_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_rides_with_fares(spark, folder, scratch_path(spark, "ride_fare_pairs"))
+    return trips.rides_with_fares(trips.run_trip_table(spark, folder, scratch_path(spark, "trips")))
 
 
 def pending_ride_fare_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the ride/fare pairing stream to the end of its input, stop it, then read the rows
-    still waiting for a partner from its saved state."""
-    work = scratch_path(spark, "ride_fare_pairs")
-    jobs.run_rides_with_fares(spark, folder, work)
-    return jobs.pending_ride_fare_rows(spark, f"{work}/checkpoint")
+    """Run the pairing stream to the end of its input, stop it, then read the rows still waiting for a
+    partner from what it has stored."""
+    work = scratch_path(spark, "trips")
+    trips.run_trip_table(spark, folder, work)
+    return trips.pending_rows(trips.stored_parts(spark, work))
 
 
 def travel_time_prediction_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,8 +61,7 @@ def _publish(out, tables, part):
     (jobs.run_long_ride_alerts, ["taxi_rides"]),
     (jobs.run_ride_events_ingest, ["taxi_rides"]),
     (jobs.run_fare_events_ingest, ["taxi_fares"]),
-    (jobs.run_rides_with_fares, ["taxi_rides", "taxi_fares"]),
-], ids=["long_rides", "ride_ingest", "fare_ingest", "ride_fare_pairs"])
+], ids=["long_rides", "ride_ingest", "fare_ingest"])
 def test_resume_after_stop_gives_same_rows(spark, data_dir, tmp_path, runner, tables):
     folder = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "input")
