@@ -87,3 +87,14 @@ WITH {_SESSIONS}
 SELECT car_id, min(ts) AS start_time, count(*) AS events,
        avg(consumption::DOUBLE) AS avg_consumption, avg(engine_load::DOUBLE) AS avg_engine_load
 FROM g GROUP BY car_id, session"""
+
+LIVE_CAR_STATUS_SQL = f"""
+WITH {DISTINCT_CTE},
+l AS (SELECT DISTINCT ON (car_id) * FROM de ORDER BY car_id, ts DESC, line_no DESC),
+last_stop AS (SELECT car_id, max(ts) AS stopped FROM de WHERE speed = 0 GROUP BY car_id),
+o AS (SELECT car_id, min(ts) AS open_since, count(*) AS open_events
+      FROM de LEFT JOIN last_stop USING (car_id) WHERE stopped IS NULL OR ts > stopped GROUP BY car_id),
+c AS (SELECT car_id, count(*) AS segments FROM ({STOP_SEGMENTS_SQL}) GROUP BY car_id)
+SELECT car_id, ts AS last_ts, longitude, latitude, speed, coalesce(open_events, 0) > 0 AS driving,
+       open_since, coalesce(open_events, 0) AS open_events, coalesce(segments, 0) AS segments
+FROM l LEFT JOIN o USING (car_id) LEFT JOIN c USING (car_id)"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.plans.taxi import travel_time_accuracy_per_day
 from eventlens.session import scratch_path
 from eventlens.streaming import jobs, trips
+from eventlens.streaming.car_status import run_live_car_status
+from eventlens.streaming.io import table_path
 from eventlens.streaming.trades import run_trade_enrichment
 from eventlens.streaming.travel_time import TravelTimeStream, run_travel_time_prediction
 
@@ -53,3 +55,8 @@ def travel_time_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_enrichment_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_trade_enrichment(spark, folder, scratch_path(spark, "trade_enrichment"))
+
+
+def live_car_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_live_car_status(spark, table_path(folder, "car_log"),
+                               scratch_path(spark, "car_status")).status()
