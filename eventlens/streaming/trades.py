@@ -1,6 +1,6 @@
-"""Trades enriched with customer data as they arrive, and corrected when better data comes late.
+"""Trades enriched with customer data on a stream, in two ways.
 
-Each trade is answered at once with the best customer version known so far. A version that arrives
+`run_trade_enrichment` doesn't wait. Each trade is answered at once with the best customer version known so far. A version that arrives
 later but fits a trade better makes a new revision of its result. State is kept per customer: the
 versions, and the trades by hour of event time, so a late version touches only the hours it is valid
 for. The trades of one customer are spread over `LANES` state keys, each with that customer's versions,
@@ -8,6 +8,10 @@ so that a customer with a large share of all trades isn't served by one task.
 
 A trade's revisions follow from arrival times alone. If the two sources are read out of step, the
 trade's earlier revisions are replaced, so the table is the same however the input is split.
+
+`run_asof_join` answers once: a trade waits until `delay` of event time has passed, then it gets the
+version valid at its time. Of the versions before that moment only the last one of each customer stays in
+the state, older ones are put aside. They are read again only for rows that come later than `delay`.
 """
 
 from __future__ import annotations
@@ -16,11 +20,15 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from eventlens.streaming.io import KeyedTable, stream_parquet, table_path
+from eventlens.plans.trades import trade_customer_asof
+from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_available, stream_parquet,
+                                    table_path)
+from eventlens.streaming.state import MARKS, StateTable, advance_mark, last_batch
 
 LANES = 16
 HOUR = 3_600_000_000
@@ -140,3 +148,90 @@ def run_trade_enrichment(spark: SparkSession, folder: str, work: str, max_files:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table.read(spark).select("trade_id", F.inline("results"))
+
+
+TRADE_ROWS = ("trade_id long, ts timestamp, customer_id long, trade_info string, "
+              "arrival_time timestamp")
+VERSION_ROWS = ("update_id long, ts timestamp, customer_id long, customer_info string, "
+                "arrival_time timestamp")
+
+
+class AsofJoinStream:
+    """The tables of the as-of join below `work`, and what one micro-batch does to them."""
+
+    def __init__(self, spark: SparkSession, work: str, delay: str):
+        self.spark, self.work, self.delay = spark, work, delay
+        self.joined = KeyedTable(f"{work}/joined", ["trade_id"])
+        self.waiting = StateTable(spark, f"{work}/waiting", TRADE_ROWS)
+        self.versions = StateTable(spark, f"{work}/versions", VERSION_ROWS)
+        self.marks = StateTable(spark, f"{work}/marks", MARKS)
+
+    def _put_aside(self, before: int) -> DataFrame:
+        """Versions that batches before `before` have taken out of the state."""
+        try:
+            rows = self.spark.read.schema(f"{VERSION_ROWS}, _batch long").parquet(f"{self.work}/older")
+        except AnalysisException as error:
+            raise_unless_absent(error)
+            return self.spark.createDataFrame([], VERSION_ROWS)
+        return rows.filter(F.col("_batch") < before).drop("_batch")
+
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        """Process one micro-batch of trades and versions (`is_version`, `id`, `info`)."""
+        kind = lambda test, name: rows.filter(test).select(
+            F.col("id").alias(f"{name[0]}_id"), "ts", "customer_id", F.col("info").alias(f"{name[1]}_info"),
+            "arrival_time")
+        trades = kind("not is_version", ("trade", "trade"))
+        new = kind("is_version", ("update", "customer"))
+        before, final = advance_mark(self.marks, rows.agg(F.max("ts")).first()[0], self.delay, batch_id)
+        is_late = F.coalesce(F.col("ts") <= F.lit(before).cast("timestamp"), F.lit(False))
+        due = F.coalesce(F.col("ts") <= F.lit(final).cast("timestamp"), F.lit(False))
+        versions = self.versions.read(batch_id - 1).unionByName(new).distinct()
+        waiting = self.waiting.read(batch_id - 1).unionByName(trades.filter(~is_late)).distinct()
+        joined = trade_customer_asof(waiting.filter(due), versions)
+        late = trades.filter(is_late).unionByName(self._changed(new.filter(is_late), batch_id))
+        if not late.isEmpty():
+            joined = joined.unionByName(trade_customer_asof(
+                late, versions.unionByName(self._put_aside(batch_id))))
+        self.joined.write_batch(joined, batch_id)
+        self.waiting.write(waiting.filter(~due), batch_id)
+        newest = Window.partitionBy("customer_id", due).orderBy(
+            F.col("ts").desc(), F.col("arrival_time").desc(), F.col("update_id").desc())
+        ranked = versions.withColumn("stays", ~due | (F.row_number().over(newest) == 1))
+        self.versions.write(ranked.filter("stays").drop("stays"), batch_id)
+        ranked.filter("not stays").drop("stays").write.mode("overwrite").parquet(
+            f"{self.work}/older/_batch={batch_id}")
+
+    def _changed(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """Trades already answered for which a late version may be the right one."""
+        if late.isEmpty():
+            return self.spark.createDataFrame([], TRADE_ROWS)
+        since = late.groupBy("customer_id").agg(F.min("ts").alias("since"))
+        return (self.joined.read(self.spark).join(since, "customer_id").filter("trade_ts >= since").select(
+            "trade_id", F.col("trade_ts").alias("ts"), "customer_id", "trade_info",
+            F.lit(None).cast("timestamp").alias("arrival_time")))
+
+    def finish(self, batch_id: int) -> None:
+        """Answer the trades that still wait after the last batch. They stay in the state, so that later
+        input can still change them."""
+        self.joined.write_batch(trade_customer_asof(self.waiting.read(batch_id),
+                                                    self.versions.read(batch_id)), -1)
+
+
+def run_asof_join(spark: SparkSession, folder: str, work: str, max_files: int | None = None,
+                  delay: str = "2 hours") -> DataFrame:
+    """Join the trades of all files not read before; returns the rows of `trade_customer_asof` so far."""
+    stream = AsofJoinStream(spark, work, delay)
+
+    def source() -> DataFrame:
+        read = lambda name, schema: stream_parquet(spark, table_path(folder, name), spark.createDataFrame(
+            [], schema).schema, max_files)
+        columns = lambda key, info: [F.col(key).alias("id"), "ts", "customer_id", F.col(info).alias("info"),
+                                     "arrival_time"]
+        return read("trade_events", TRADE_ROWS).select(
+            *columns("trade_id", "trade_info"), F.lit(False).alias("is_version")).unionByName(
+            read("customer_updates", VERSION_ROWS).select(
+                *columns("update_id", "customer_info"), F.lit(True).alias("is_version")))
+
+    run_available(source, f"{work}/checkpoint", stream.take)
+    stream.finish(last_batch(spark, f"{work}/checkpoint"))
+    return stream.joined.read(spark)

@@ -19,7 +19,7 @@ from eventlens.plans.taxi import end_sums, predict_minutes, travel_events
 from eventlens.sources.rides import RIDE_SCHEMA
 from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_available, stream_parquet,
                                     table_path)
-from eventlens.streaming.state import StateTable, last_batch
+from eventlens.streaming.state import MARKS, StateTable, advance_mark, last_batch
 
 BUCKET = ["cell_id", "sector"]
 EVENTS = ("ride_id long, is_start boolean, start_time timestamp, event_time timestamp, cell_id int, "
@@ -38,7 +38,7 @@ class TravelTimeStream:
         self.predictions = KeyedTable(f"{work}/predictions", ["ride_id"])
         self.model = StateTable(spark, f"{work}/model", MODEL)
         self.buffer = StateTable(spark, f"{work}/buffer", EVENTS)
-        self.released = StateTable(spark, f"{work}/released", "seen timestamp, released timestamp")
+        self.released = StateTable(spark, f"{work}/released", MARKS)
 
     def events(self, before: int | None = None) -> DataFrame:
         """All events taken so far, or those of batches before `before`, partitioned by `day`."""
@@ -53,16 +53,9 @@ class TravelTimeStream:
     def take(self, rides: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of ride rows."""
         new = self._new_events(rides, batch_id)
-        marks = self.released.read(batch_id - 1).first()
-        before = marks.released if marks else None
-        seen = new.agg(F.max("event_time")).first()[0]
-        seen = max((t for t in (seen, marks and marks.seen) if t), default=None)
-        upto = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {self.delay}")
-        self.released.write(self.spark.range(1).select(
-            F.lit(seen).cast("timestamp").alias("seen"),
-            F.greatest(upto, F.lit(before).cast("timestamp")).alias("released")), batch_id)
-        upto = F.lit(self.released.read(batch_id).first().released).cast("timestamp")
-
+        before, upto = advance_mark(self.released, new.agg(F.max("event_time")).first()[0], self.delay,
+                                    batch_id)
+        upto = F.lit(upto).cast("timestamp")
         inside = new.filter("inside").select(*_names(EVENTS))
         is_late = F.coalesce(F.col("event_time") <= F.lit(before).cast("timestamp"), F.lit(False))
         late, waiting = inside.filter(is_late), self.buffer.read(batch_id - 1).unionByName(

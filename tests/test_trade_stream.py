@@ -10,7 +10,8 @@ import pytest
 from compare import compare, duck_connection, spark_rows
 from eventlens.plans import trades, trades_sql
 from eventlens.streaming import queries
-from eventlens.streaming.trades import revisions, run_trade_enrichment
+from eventlens.streaming.trades import AsofJoinStream, revisions, run_asof_join, run_trade_enrichment
+from eventlens.streaming.state import last_batch
 from split import add_part
 
 
@@ -50,3 +51,18 @@ def test_split_and_resumed_runs_end_in_the_asof_join(spark, data_dir, tmp_path):
     last = {r.trade_id: r.customer_info for r in sorted(rows, key=lambda r: r.revision)}
     assert last == {r.trade_id: r.customer_info
                     for r in trades.trade_customer_asof_job(spark, source).collect()}
+
+
+def test_streamed_asof_join_equals_batch_and_keeps_few_versions(spark, data_dir, tmp_path):
+    source, folder, work = os.path.join(data_dir, "sf0.01"), str(tmp_path / "in"), str(tmp_path / "work")
+    for part in range(1, 6):
+        add_part(source, folder, "trade_events", part, 5, skew=11)
+        add_part(source, folder, "customer_updates", part, 5, skew=7)
+        if part in (3, 5):
+            out = run_asof_join(spark, folder, work, max_files=1, delay="30 minutes")
+    batch = trades.trade_customer_asof_job(spark, source)
+    assert sorted(spark_rows(out)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
+    last, stream = last_batch(spark, f"{work}/checkpoint"), AsofJoinStream(spark, work, "30 minutes")
+    assert last == 4 and stream.waiting.read(last).count() < 10
+    versions = stream.versions.read(last)
+    assert versions.count() <= versions.select("customer_id").distinct().count() + 5
