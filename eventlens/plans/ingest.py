@@ -79,8 +79,9 @@ def decode_ride_records(messages: DataFrame, value: str = "value") -> DataFrame:
     return parse_ride_records(messages.select(F.decode(F.col(value), "UTF-8").alias("value")))
 
 
-def parse_ride_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Typed ride rows from 11-field ride text records (as written by `ride_records`)."""
+def parse_ride_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed ride rows from 11-field ride text records (as written by `ride_records`), after the columns
+    to `keep`. What can't be read is null; `plans.text_load` sets such records aside."""
     f = F.split(F.col(value), ",", -1)
 
     def field(i: int) -> Column:
@@ -96,16 +97,16 @@ def parse_ride_records(lines: DataFrame, value: str = "value") -> DataFrame:
     start = F.when(is_start, ts(field(2))).otherwise(ts(field(3)))
     end = F.when(is_start, ts(field(3))).otherwise(ts(field(2)))
     return lines.select(
-        field(0).try_cast("long").alias("ride_id"), is_start.alias("is_start"),
+        *keep, field(0).try_cast("long").alias("ride_id"), is_start.alias("is_start"),
         start.alias("start_time"), end.alias("end_time"),
         *[num(field(4 + i), "float", 0.0).alias(c) for i, c in enumerate(COORDINATES)],
         num(field(8), "smallint", 0).alias("passenger_cnt"),
         field(9).try_cast("long").alias("taxi_id"), field(10).try_cast("long").alias("driver_id"))
 
 
-def parse_fare_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Typed fares from 8-field fare text records (as written by `fare_records`); an empty
-    amount reads as 0.0."""
+def parse_fare_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fares from 8-field fare text records (as written by `fare_records`), after the columns to
+    `keep`; an empty amount reads as 0.0."""
     f = F.split(F.col(value), ",", -1)
 
     def field(i: int) -> Column:
@@ -116,7 +117,7 @@ def parse_fare_records(lines: DataFrame, value: str = "value") -> DataFrame:
         return F.when(c == "", F.lit(0.0).cast("float")).otherwise(c.try_cast("float"))
 
     return lines.select(
-        field(0).try_cast("long").alias("ride_id"), field(1).try_cast("long").alias("taxi_id"),
+        *keep, field(0).try_cast("long").alias("ride_id"), field(1).try_cast("long").alias("taxi_id"),
         field(2).try_cast("long").alias("driver_id"),
         F.try_to_timestamp(field(3), F.lit(TIME_FORMAT)).alias("start_time"),
         F.when(field(4) == "", None).otherwise(field(4)).alias("payment_type"),
