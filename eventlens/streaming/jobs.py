@@ -27,7 +27,6 @@ from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_availab
 # event time seen are dropped by Spark's watermark. A fare's event time is its ride's start and it
 # arrives after the ride has ended, up to half a day later, so the slack is a day.
 DEFAULT_LATENESS = "1 day"
-LONG_RIDE = "2 hours"
 
 
 def _rides_stream(spark, folder, max_files=None):
@@ -141,74 +140,6 @@ def run_ride_events_per_driver(spark: SparkSession, folder: str, work: str,
     return table.read(spark)
 
 
-# --- long rides -----------------------------------------------------------------------------------
-
-def long_ride_alert_stream(rides: DataFrame, within: str = LONG_RIDE,
-                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """STARTs with no END of the same ride in [start, start + within): a stream-stream left outer
-    join whose time bound lets Spark emit the unmatched START once the watermark passes its
-    deadline and then drop its state."""
-    starts = (rides.filter("is_start")
-                   .select("ride_id", "start_time", "taxi_id", "driver_id")
-                   .withWatermark("start_time", lateness)
-                   .dropDuplicatesWithinWatermark(["ride_id"]))
-    ends = (rides.filter(~F.col("is_start"))
-                 .select(F.col("ride_id").alias("e_ride"), "end_time")
-                 .withWatermark("end_time", lateness)
-                 .dropDuplicatesWithinWatermark(["e_ride"]))
-    cond = ((F.col("ride_id") == F.col("e_ride")) & (F.col("end_time") >= F.col("start_time")) &
-            (F.col("end_time") < F.col("start_time") + F.expr(f"INTERVAL {within}")))
-    joined = starts.join(ends, cond, "leftOuter")
-    return joined.filter(F.col("e_ride").isNull()).select("ride_id", "start_time", "taxi_id",
-                                                          "driver_id")
-
-
-def run_long_ride_alerts(spark: SparkSession, folder: str, work: str, in_box_only: bool = True,
-                         max_files: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Restartable long-ride alerts over rides inside the city box, upserted by ride id so that
-    a replayed batch cannot repeat an alert.
-
-    With `end_of_input`, the input is final once the run completes, so STARTs still waiting for
-    their deadline are settled from the last two hours of input (a pushed-down range scan of the
-    tail, not a re-run of the whole job).
-    """
-    table = KeyedTable(f"{work}/alerts", ["ride_id"])
-
-    def source():
-        rides = _rides_stream(spark, folder, max_files)
-        if in_box_only:
-            rides = rides.filter(geo.in_box("start_lon", "start_lat") &
-                                 geo.in_box("end_lon", "end_lat"))
-        return long_ride_alert_stream(rides)
-
-    q = (source().writeStream.outputMode("append").foreachBatch(table.write_batch)
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    alerts = table.read(spark, schema=_alert_schema())
-    if not end_of_input:
-        return alerts
-    from eventlens.plans.taxi import long_ride_alerts
-    rides = spark.read.schema(RIDE_SCHEMA).parquet(table_path(folder, "taxi_rides"))
-    if in_box_only:
-        rides = rides.filter(geo.in_box("start_lon", "start_lat") & geo.in_box("end_lon", "end_lat"))
-    watermark = _last_watermark(q)
-    if watermark is not None:
-        # STARTs whose deadline is not safely behind the final watermark (with a margin of the
-        # allowed lateness) are settled from the tail; their ENDs lie inside the same tail.
-        settled_before = (F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {DEFAULT_LATENESS}")
-                          - F.expr(f"INTERVAL {LONG_RIDE}"))
-        event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
-        tail = long_ride_alerts(rides.filter(event_time >= settled_before)).filter(
-            F.col("start_time") >= settled_before)
-    else:
-        tail = long_ride_alerts(rides)
-    return alerts.unionByName(tail.join(alerts.select("ride_id"), "ride_id", "left_anti"))
-
-
-def _alert_schema():
-    return "ride_id long, start_time timestamp, taxi_id long, driver_id long"
-
-
 def _last_watermark(query):
     """The event-time watermark the query ended with (ISO text), or None."""
     for progress in reversed(query.recentProgress or []):
@@ -266,18 +197,6 @@ def driving_sessions_stream(car_lines: DataFrame, gap: str = "15 seconds",
     return summarise(sessions, ["car_id", "session"]).drop("session")
 
 
-def latest_event_per_taxi_stream(rides: DataFrame) -> DataFrame:
-    """The latest event per taxi as a keyed snapshot updated every micro-batch (update mode)."""
-    from eventlens.plans.taxi import latest_event_struct
-    ev = (rides.withColumn("event_time", _event_time_col())
-               .withColumn("lon", F.when(F.col("is_start"), F.col("start_lon"))
-                           .otherwise(F.col("end_lon")))
-               .withColumn("lat", F.when(F.col("is_start"), F.col("start_lat"))
-                           .otherwise(F.col("end_lat"))))
-    best = ev.groupBy("taxi_id").agg(F.max(latest_event_struct()).alias("b"))
-    return best.select("taxi_id", "b.ride_id", "b.is_start", "b.event_time", "b.lon", "b.lat")
-
-
 def nearest_taxi_stream(rides: DataFrame, probes: DataFrame) -> DataFrame:
     """Per probe, the closest END after it, re-emitted as new ENDs arrive (update mode); the
     probes are a static side input joined to the stream."""
@@ -473,61 +392,6 @@ def run_reconcile(spark: SparkSession, folder: str, work: str, max_files: int |
         tail.join(settled, ["ride_id", "status"], "left_anti").select(*cols))
 
 
-def start_end_match_stream(rides: DataFrame, within: str = LONG_RIDE,
-                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each START as `matched` (with its END's time) as soon as the END arrives, or as
-    `timed_out` once the watermark passes start + within without one."""
-    starts = (rides.filter("is_start").select("ride_id", "start_time")
-                   .withWatermark("start_time", lateness)
-                   .dropDuplicatesWithinWatermark(["ride_id"]))
-    ends = (rides.filter(~F.col("is_start")).select(F.col("ride_id").alias("e_ride"), "end_time")
-                 .withWatermark("end_time", lateness)
-                 .dropDuplicatesWithinWatermark(["e_ride"]))
-    cond = ((F.col("ride_id") == F.col("e_ride")) & (F.col("end_time") >= F.col("start_time")) &
-            (F.col("end_time") < F.col("start_time") + F.expr(f"INTERVAL {within}")))
-    joined = starts.join(ends, cond, "leftOuter")
-    status = F.when(F.col("e_ride").isNull(), F.lit("timed_out")).otherwise(F.lit("matched"))
-    return joined.select("ride_id", status.alias("status"), "start_time", "end_time")
-
-
-def run_start_end_matches(spark: SparkSession, folder: str, work: str,
-                          max_files: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """START/END matching as a stream; matched and timed-out STARTs go to separate outputs below
-    `work/outputs`. With `end_of_input`, STARTs the final watermark has not settled are decided
-    from the tail of the input."""
-    from eventlens.plans.taxi import ride_start_end_matches
-    from eventlens.streaming.io import route
-    out = f"{work}/outputs"
-
-    def sink(batch, batch_id):
-        route(batch, "status", out, batch_id)
-
-    q = (start_end_match_stream(_rides_stream(spark, folder, max_files))
-         .writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    cols = ["ride_id", "status", "start_time", "end_time"]
-    try:
-        emitted = spark.read.parquet(out).select(*cols).dropDuplicates(["ride_id"])
-    except AnalysisException as error:
-        raise_unless_absent(error)
-        emitted = spark.createDataFrame([], "ride_id long, status string, start_time timestamp, "
-                                            "end_time timestamp")
-    if not end_of_input:
-        return emitted
-    rides = spark.read.schema(RIDE_SCHEMA).parquet(table_path(folder, "taxi_rides"))
-    watermark = _last_watermark(q)
-    if watermark is not None:
-        settled_before = (F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {DEFAULT_LATENESS}")
-                          - F.expr(f"INTERVAL {LONG_RIDE}"))
-        tail = ride_start_end_matches(rides.filter(_event_time_col() >= settled_before)).filter(
-            F.col("start_time") >= settled_before)
-    else:
-        tail = ride_start_end_matches(rides)
-    return emitted.unionByName(tail.join(emitted.select("ride_id"), "ride_id", "left_anti")
-                               .select(*cols))
-
-
 # --- per-car ordered release with keyed state ---------------------------------------------------
 
 _SORTED_OUT = "car_id string, seq long, line_no long, ts timestamp, speed float"

@@ -10,6 +10,8 @@ from eventlens.session import scratch_path
 from eventlens.streaming import jobs, trips
 from eventlens.streaming.car_status import run_live_car_status
 from eventlens.streaming.io import table_path
+from eventlens.streaming.ride_matches import run_long_ride_alerts
+from eventlens.streaming.taxi_snapshot import run_latest_event_per_taxi
 from eventlens.streaming.trades import run_trade_enrichment
 from eventlens.streaming.travel_time import TravelTimeStream, run_travel_time_prediction
 
@@ -23,7 +25,7 @@ def fare_events_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def long_ride_alerts_restartable_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_long_ride_alerts(spark, folder, scratch_path(spark, "long_rides"))
+    return run_long_ride_alerts(spark, folder, scratch_path(spark, "long_rides"))
 
 
 def trip_fact_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +62,7 @@ def trade_enrichment_updates_job(spark: SparkSession, folder: str) -> DataFrame:
 def live_car_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_live_car_status(spark, table_path(folder, "car_log"),
                                scratch_path(spark, "car_status")).status()
+
+
+def latest_event_per_taxi_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_latest_event_per_taxi(spark, folder, scratch_path(spark, "latest_events"))

@@ -58,10 +58,9 @@ def _publish(out, tables, part):
 
 
 @pytest.mark.parametrize("runner,tables", [
-    (jobs.run_long_ride_alerts, ["taxi_rides"]),
     (jobs.run_ride_events_ingest, ["taxi_rides"]),
     (jobs.run_fare_events_ingest, ["taxi_fares"]),
-], ids=["long_rides", "ride_ingest", "fare_ingest"])
+], ids=["ride_ingest", "fare_ingest"])
 def test_resume_after_stop_gives_same_rows(spark, data_dir, tmp_path, runner, tables):
     folder = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "input")
@@ -70,10 +69,7 @@ def test_resume_after_stop_gives_same_rows(spark, data_dir, tmp_path, runner, ta
     for part in (1, 2, 3):
         _publish(out, tables, part)
         if part < 3:
-            if runner is jobs.run_long_ride_alerts:
-                runner(spark, out, work, end_of_input=False)
-            else:
-                runner(spark, out, work)
+            runner(spark, out, work)
     resumed = runner(spark, out, work)
     whole = runner(spark, folder, str(tmp_path / "whole"))
     assert sorted(spark_rows(resumed)[1], key=str) == sorted(spark_rows(whole)[1], key=str)
@@ -115,16 +111,12 @@ def _stream(spark, folder, name, schema):
     return stream_parquet(spark, table_path(folder, name), schema)
 
 
-def test_snapshot_streams_end_in_the_batch_results(spark, data_dir, tmp_path):
-    from eventlens.plans import control, taxi
+def test_nearest_taxi_stream_ends_in_the_batch_result(spark, data_dir, tmp_path):
+    from eventlens.plans import control
     from eventlens.sources import controls as ctl
     from eventlens.sources.rides import RIDE_SCHEMA
     folder = os.path.join(data_dir, "sf0.01")
     rides = _stream(spark, folder, "taxi_rides", RIDE_SCHEMA)
-    latest = jobs.run_to_table(jobs.latest_event_per_taxi_stream(rides), str(tmp_path / "a"),
-                               keys=["taxi_id"], mode="update")
-    assert sorted(spark_rows(latest)[1], key=str) == sorted(
-        spark_rows(taxi.latest_event_per_taxi_job(spark, folder))[1], key=str)
     probes = ctl.probes(spark.read.parquet(os.path.join(folder, "controls.parquet")))
     nearest = jobs.run_to_table(jobs.nearest_taxi_stream(rides, probes), str(tmp_path / "b"),
                                 keys=["query_id"], mode="update")
@@ -225,15 +217,6 @@ def test_reconcile_stream_equals_batch(spark, data_dir, tmp_path):
     assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
 
 
-def test_start_end_match_stream_equals_batch(spark, data_dir, tmp_path):
-    from eventlens.plans import taxi
-    folder = os.path.join(data_dir, "sf0.01")
-    streamed = jobs.run_start_end_matches(spark, folder, str(tmp_path / "m"))
-    batch = taxi.ride_start_end_matches(spark.read.parquet(
-        os.path.join(folder, "taxi_rides.parquet")))
-    assert sorted(spark_rows(streamed)[1], key=str) == sorted(spark_rows(batch)[1], key=str)
-
-
 @pytest.mark.parametrize("parts", [1, 3])
 def test_car_release_stream_equals_batch(spark, data_dir, tmp_path, parts):
     from eventlens.plans import cars
