@@ -9,7 +9,6 @@ only processes new input files.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import geo
 from eventlens.plans.fares import cents, clean_fares, invalid_fares
 from eventlens.plans.ingest import clean_ride_events, invalid_ride_events
-from eventlens.sources.rides import FARE_SCHEMA, RIDE_SCHEMA, latest_fares
+from eventlens.sources.rides import FARE_SCHEMA, RIDE_SCHEMA
 from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_available, stream_parquet,
                                     table_path)
 
@@ -91,38 +90,6 @@ def run_fare_events_ingest(spark: SparkSession, folder: str, work: str,
 
 # --- windows --------------------------------------------------------------------------------------
 
-def hourly_tips_stream(fares: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Hourly tips per driver on a stream, emitted once each hour is complete (append mode).
-    A first windowed aggregate keeps the latest version of each ride's fare, a second sums the
-    rides of each driver in the same hour."""
-    latest = (fares.withWatermark("start_time", lateness)
-                   .groupBy(F.window("start_time", "1 hour").alias("w"), "ride_id")
-                   .agg(F.max(F.struct("arrival_time", "driver_id", "tip")).alias("v")))
-    sums = (latest.groupBy(F.window(F.window_time("w"), "1 hour").alias("w2"),
-                           F.col("v.driver_id").alias("driver_id"))
-                  .agg(F.sum(cents(F.coalesce(F.col("v.tip"), F.lit(0.0)))).cast("decimal(18,2)")
-                       .alias("tips")))
-    return sums.select(F.col("w2.end").alias("window_end"), "driver_id", "tips")
-
-
-def run_hourly_tips(spark: SparkSession, folder: str, work: str,
-                    max_files: int | None = None) -> DataFrame:
-    """Hourly tips as a stream that stays right however late fares and their corrections arrive.
-
-    Each micro-batch upserts the latest fare per ride into `work/fares`. When the available input is
-    read, the hours are summed from that table and written to a new folder `work/hours-<id>`."""
-    from eventlens.plans.fares import hourly_tips
-    table = KeyedTable(f"{work}/fares", ["ride_id"], [F.unix_micros("arrival_time")])
-
-    def sink(batch, batch_id):
-        table.write_batch(latest_fares(batch), batch_id)
-
-    run_available(lambda: _fares_stream(spark, folder, max_files), f"{work}/checkpoint", sink)
-    out = f"{work}/hours-{uuid.uuid4().hex[:12]}"
-    hourly_tips(table.read(spark, FARE_SCHEMA)).write.parquet(out)
-    return spark.read.parquet(out)
-
-
 def ride_events_per_driver_stream(rides: DataFrame) -> DataFrame:
     """Running count of distinct events per driver, updated per micro-batch (update mode).
     The de-duplication keeps the seen event keys in state for as long as the query runs."""
@@ -297,8 +264,8 @@ def run_late_user_events(spark: SparkSession, source: str, work: str,
 
 
 def hourly_top_driver_stream(fares: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The best driver per hour on a stream: a third windowed aggregate over the hourly sums of
-    `hourly_tips_stream`, emitted once the hour is complete (ties to the smaller driver id)."""
+    """The best driver per hour on a stream, emitted once the hour is complete (ties to the smaller
+    driver id): windowed aggregates for the latest fares, the drivers' sums and the best of them."""
     latest = (fares.withWatermark("start_time", lateness)
                    .groupBy(F.window("start_time", "1 hour").alias("w"), "ride_id")
                    .agg(F.max(F.struct("arrival_time", "driver_id", "tip")).alias("v")))

@@ -12,6 +12,7 @@ from eventlens.streaming.car_status import run_live_car_status
 from eventlens.streaming.io import table_path
 from eventlens.streaming.ride_matches import run_long_ride_alerts
 from eventlens.streaming.taxi_snapshot import run_latest_event_per_taxi
+from eventlens.streaming.tips import run_hourly_tips
 from eventlens.streaming.trades import run_trade_enrichment
 from eventlens.streaming.travel_time import TravelTimeStream, run_travel_time_prediction
 
@@ -66,3 +67,7 @@ def live_car_status_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_event_per_taxi_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_latest_event_per_taxi(spark, folder, scratch_path(spark, "latest_events"))
+
+
+def hourly_tips_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_hourly_tips(spark, folder, scratch_path(spark, "hourly_tips"))

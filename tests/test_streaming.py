@@ -31,13 +31,6 @@ def test_stream_result_matches_reference_sql(spark, data_dir, dataset, job, sql)
     assert ok, msg
 
 
-def test_hourly_tips_stream_equals_batch(spark, data_dir, tmp_path):
-    folder = os.path.join(data_dir, "sf0.01")
-    streamed = jobs.run_hourly_tips(spark, folder, str(tmp_path / "work"))
-    batch = fare_jobs.hourly_tips_job(spark, folder)
-    assert sorted(spark_rows(streamed)[1]) == sorted(spark_rows(batch)[1])
-
-
 def _split_tables(spark, folder, out, tables, parts, order="arrival_time"):
     """Copy tables into `parts` files each, in `order`, under out/<table>.parquet/."""
     for name in tables:
@@ -244,12 +237,3 @@ def test_control_queries_over_a_stream_equal_batch(spark, data_dir, tmp_path):
     live = jobs.run_live_ride_query(spark, folder, str(tmp_path / "l"))
     assert sorted(spark_rows(live)[1], key=str) == sorted(
         spark_rows(control.live_ride_query_job(spark, folder))[1], key=str)
-
-
-def test_hourly_tips_keep_late_fares(spark, data_dir, tmp_path):
-    """Many small files in arrival order: fares that arrive hours late still change their hour."""
-    from eventlens.plans.fares import hourly_tips
-    fares = spark.read.parquet(f"{data_dir}/sf0.01/taxi_fares.parquet")
-    fares.repartitionByRange(12, "arrival_time").write.parquet(str(tmp_path / "taxi_fares.parquet"))
-    got = jobs.run_hourly_tips(spark, str(tmp_path), str(tmp_path / "work"), max_files=1)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, hourly_tips(fares).collect()))
