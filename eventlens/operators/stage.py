@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from eventlens.session import scratch_path
 
 
-def stage_table(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` as Parquet below the checkpoint folder and return the stored table."""
+def stage_table(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """Write `df` as Parquet below the checkpoint folder and return the stored table. For large tables
+    `zstd` saves disk at some cost in time."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
