@@ -294,9 +294,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     held = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text",
                        F.spark_partition_id().alias("block"))
-    held = stage_table(held, "text-blocks")
+    held = stage_table(held, "text-blocks", "zstd")
     counts = stage_table(held.select("block", "held_out", "text").mapInArrow(
-        _collect, "block int, kind int, key long, count long"), "block-counts")
+        _collect, "block int, kind int, key long, count long"), "block-counts", "zstd")
     # All contexts that end in the same two bytes are in one shard.
     shard = F.when(F.col("kind") == GRAM, F.shiftright("key", 8).bitwiseAND(0xFFFF)).otherwise(
         F.col("key"))
