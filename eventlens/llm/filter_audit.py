@@ -26,9 +26,10 @@ ORDERS_SQL = """
 WITH RECURSIVE steps (filter_order, step, mask, gone, fails) MAX RECURSION LEVEL 20 AS (
   SELECT CAST('' AS STRING), 0, mask, false, false FROM {masks}
   UNION ALL
-  SELECT concat(s.filter_order, f.letter), s.step + 1, s.mask, s.gone OR s.fails,
-         (s.mask & f.bit) <> 0
-  FROM steps s JOIN {filters} f ON NOT contains(s.filter_order, f.letter)
+  SELECT concat(filter_order, substr(:letters, bit + 1, 1)), step + 1, mask, gone OR fails,
+         (mask & shiftleft(1, bit)) <> 0
+  FROM steps LATERAL VIEW explode(sequence(0, length(:letters) - 1)) AS bit
+  WHERE NOT contains(filter_order, substr(:letters, bit + 1, 1))
 )
 SELECT filter_order AS prefix, step, mask, gone, fails FROM steps WHERE step > 0
 """
@@ -102,10 +103,8 @@ def audit_orders(cells: DataFrame, letters: str) -> DataFrame:
     - `shapley`: what its filter removes, summed over all orders.
     """
     spark = cells.sparkSession
-    filters = spark.createDataFrame([(c, 1 << i) for i, c in enumerate(letters)],
-                                    "letter string, bit int")
     masks = spark.range(1 << len(letters)).select(F.col("id").cast("int").alias("mask"))
-    steps = stage_table(spark.sql(ORDERS_SQL, masks=masks, filters=filters), "filter-orders")
+    steps = stage_table(spark.sql(ORDERS_SQL, {"letters": letters}, masks=masks), "filter-orders")
     when = lambda test, value="docs": F.sum(F.when(test, F.col(value)).otherwise(0))
     removes = F.col("fails") & ~F.col("gone")
     # Each prefix is a step of every order that begins with it.
