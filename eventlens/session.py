@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "eventlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -30,8 +33,7 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
         "spark.ui.showConsoleProgress": "false",
         # Streaming state (join buffers, de-duplication keys, window aggregates) lives in RocksDB
         # on local disk with changelog checkpoints, so it can outgrow executor memory.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE: ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens.plans.trades import trade_customer_asof
+from eventlens.session import ROCKSDB, STATE_STORE
 from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_available, stream_parquet,
                                     table_path)
 from eventlens.streaming.state import MARKS, StateTable, advance_mark, last_batch
@@ -143,9 +144,16 @@ def run_trade_enrichment(spark: SparkSession, folder: str, work: str, max_files:
             "update_id", "customer_info")))
         table.write_batch(batch.groupBy("trade_id").agg(results.alias("results")), batch_id)
 
-    query = (trade_revisions_stream(source("trade_events"), source("customer_updates")).writeStream
-             .outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
+    writer = (trade_revisions_stream(source("trade_events"), source("customer_updates")).writeStream
+              .outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+              .trigger(availableNow=True))
+    # Only this store keeps several state variables per key. A query takes the setting when it starts.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return table.read(spark).select("trade_id", F.inline("results"))
 
