@@ -10,7 +10,8 @@ No link is lost, and groups of copies aren't compared pair by pair:
 
 1. texts with equal shingles are one node from the start, within a task before anything is shuffled;
 2. in each group of nodes with a common sketch word, all are compared with the least node. A small
-   bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs;
+   bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs. Of
+   several such partners a node takes the closest, so that its text moves once;
 3. nodes that are linked by now need no comparison. In groups that still hold several components,
    the remaining pairs are tested with the bit sketch, in blocks of bounded size. At first only the closest pairs that would join all
    components of a block go on, fewer than it has components. This is repeated while it finds
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
+from eventlens.llm.prefilter import with_possible_match
 from eventlens.llm.words import Texts, mixed, shingles, texts, words
 from eventlens.operators.stage import stage_table
 from eventlens.session import read_table
@@ -150,7 +152,8 @@ def _possible(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Re
                 for c in ("bits_a", "bits_b")]
         apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
         keep = _linked(size_a, size_b, np.maximum(apart, np.abs(size_a - size_b)), similar)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart)],
+                                         ["a", "b", "apart"]).filter(pa.array(keep))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, similar: int
@@ -282,16 +285,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         .agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("n_shingles"),
              F.min("bits").alias("bits"))
         .join(groups.select("node"), "node", "left_semi"), "candidates")
-    # Copies of a text are reduced before they are shuffled.
+    # Only texts of candidates are shuffled, and their copies are reduced before.
     bodies = stage_table(
-        named_texts.groupBy("text_id").agg(F.min("text").alias("text"))
-        .join(candidates.select("text_id"), "text_id", "left_semi")
+        with_possible_match(named_texts, F.col("text_id"), candidates, F.col("text_id"))
+        .filter("_match").groupBy("text_id").agg(F.min("text").alias("text"))
         .join(candidates.select("text_id", "node"), "text_id").select("node", "text"),
         "candidate-texts")
 
     star = groups.filter("node <> least").select(F.col("least").alias("a"),
                                                  F.col("node").alias("b")).distinct()
-    links = _verified(_possible_pairs(star, candidates, similar), bodies, shingle_words, similar)
+    closest_star = (_possible_pairs(star, candidates, similar).groupBy("b")
+                    .agg(F.min(F.struct("apart", "a")).alias("least")).select("least.a", "b"))
+    links = _verified(closest_star, bodies, shingle_words, similar)
     roots = connected_components(links)
     for closest in (True, False):
         while True:
@@ -315,20 +320,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
 
 def _possible_pairs(pairs: DataFrame, candidates: DataFrame, similar: int) -> DataFrame:
-    """The pairs of nodes (`a`, `b`) that the bit sketches can't rule out."""
+    """The pairs of nodes (`a`, `b`) that the bit sketches can't rule out, and how many bits differ."""
     one, other = (candidates.select(F.col("node").alias(c), F.col("n_shingles").alias(f"size_{c}"),
                                     F.col("bits").alias(f"bits_{c}")) for c in "ab")
     return pairs.join(one, "a").join(other, "b").select(
         "a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(
-        lambda batches: _possible(batches, similar), "a long, b long")
+        lambda batches: _possible(batches, similar), "a long, b long, apart long")
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, shingle_words: int, similar: int) -> DataFrame:
     """The pairs of nodes (`a`, `b`) whose texts are similar enough, as a stored table. The pairs are
     stored first as well, so that only texts of their nodes are shuffled."""
     pairs = stage_table(pairs, "possible-links")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    needed = bodies.join(ends, "node", "left_semi")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("end"))
+    needed = with_possible_match(bodies, F.col("node"), ends, F.col("end")).filter("_match")
     one, other = (needed.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
                   for c in "ab")
     return stage_table(

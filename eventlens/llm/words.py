@@ -5,6 +5,7 @@ A word is a run of bytes other than `[\x20\x09-\x0D]`, with A-Z lower-cased. A n
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ import pyarrow.compute as pc
 # Texts are worked on in groups of about so many bytes, which bounds the memory of a task. A longer
 # text is a group of its own.
 CHUNK_BYTES = 1 << 19
+# Sums of powers modulo 2**64 can't tell some regular spans of about a thousand bytes apart, so longer
+# spans than this are hashed one by one.
+LONG_SPAN = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -81,7 +85,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     up, down = _powers(max(CHUNK_BYTES, len(data)) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * down[start])
+    out = mixed((sums[end] - sums[start]) * down[start])
+    for i in np.flatnonzero(end - start > LONG_SPAN).tolist():
+        digest = hashlib.blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
