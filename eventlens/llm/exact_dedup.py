@@ -24,6 +24,7 @@ from eventlens.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SALTS = 16
+ADDED = ("keep_id", "group_size", "kept", "text_sha256")
 
 
 def sha256(text: Column) -> Column:
@@ -44,7 +45,11 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS,
     A null text counts as empty. Columns of `docs` with these names are replaced. An empty table
     gives an empty result.
     """
-    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id())
+    # Other columns are set aside, so that none is taken for one of the columns added here.
+    others = [c for c in docs.columns if c not in ("doc_id", "text", *ADDED)]
+    aside = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")] if others else []
+    rows = stage_table(docs.select("doc_id", "text", *aside)
+                       .withColumn("_row", F.monotonically_increasing_id())
                        .withColumn("_digest", digest(_content())), "exact-dedup")
     texts = rows.select("_digest", _content().alias("_content")).distinct()
     same = ["_digest"]
@@ -52,7 +57,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS,
         rows = rows.withColumn("_content", _content())
         same.append("_content")
     return rows.join(_winners(rows, same, salts), same).select(
-        *[c for c in docs.columns if c not in ("keep_id", "group_size", "kept", "text_sha256")],
+        *[F.col("_others")[c].alias(c) if c in others else c for c in docs.columns if c not in ADDED],
         F.col("_best.doc_id").alias("keep_id"), F.col("_size").alias("group_size"),
         (F.col("_row") == F.col("_best.row")).alias("kept"), F.col("_digest").alias("text_sha256"))
 

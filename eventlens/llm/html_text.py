@@ -161,7 +161,8 @@ class Page(HTMLParser):
         for e, parent in enumerate(self.parents):
             if parent >= 0 and decided[parent]:
                 kept[e], decided[e] = kept[parent], True
-            elif best[e] > leave_open[e]:
+            # A whole page is never main text: it has a footer or the like of its own.
+            elif self.tags[e] not in ("html", "body") and best[e] > leave_open[e]:
                 kept[e], decided[e] = keep[e] >= drop[e], True
         return kept
 
@@ -230,31 +231,50 @@ def _with_side_parts(html: str, text: str) -> str:
     return re.sub("(</article>|</main>)", lambda m: within + m[0] + around, html, count=1)
 
 
+def _variants(html: str, text: str) -> Iterator[tuple[Page, np.ndarray]]:
+    """A page, the page with more side parts, and that one without a telling element around its main
+    text: first a plain `div` takes its place, then nothing. Each with the labels of its elements."""
+    yield (page := Page(html)), _labels(page, text)
+    html = _with_side_parts(html, text)
+    yield (page := Page(html)), (labels := _labels(page, text))
+    wrapper = np.isin(page.tags, ["article", "main"])
+    if wrapper.any():
+        for instead, own in ((r"<\1div>", labels), ("", labels[~wrapper])):
+            page = Page(re.sub(r"<(/?)(?:article|main)\b[^>]*>", instead, html))
+            # Broken markup can be read as other elements now.
+            if len(page.tags) == len(own):
+                yield page, own
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for html, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
-            for page in (Page(html), Page(_with_side_parts(html, text))):
+            for page, labels in _variants(html, text):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(page.features())), pa.array(_labels(page, text))],
-                    ["values", "label"])
+                    [pa.array(list(page.features())), pa.array(labels)], ["values", "label"])
 
 
-def fit_extractor(pages: DataFrame, sample: int = TRAINING_PAGES) -> Trees:
+def fit_extractor(pages: DataFrame, sample: int = TRAINING_PAGES) -> Trees | None:
     """Train on `pages` (`url`, `html`, `text`: the known main text). At most `sample` pages are
-    used; there must be some."""
+    used. Without any there is no model."""
     chosen = (pages.filter("html is not null and length(text) > 0").select("url", "html", "text")
               .orderBy(F.xxhash64("url", "html"), "url").limit(sample))
     examples = stage_table(chosen.repartition(8).mapInArrow(
         _examples, "values array<double>, label double")
         .select(array_to_vector("values").alias("features"), "label"), "page-elements")
+    if examples.isEmpty():
+        return None
     return Trees(GBTClassifier(maxIter=10, maxDepth=5, stepSize=0.3, seed=1).fit(examples))
 
 
 def main_text(html: Column, trees) -> Column:
-    """The main text of an HTML column under a broadcast model; empty for null or empty pages."""
+    """The main text of an HTML column under a broadcast model; empty for null or empty pages, and for
+    all pages if there is no model."""
 
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
+        if trees.value is None:
+            return pa.array([""] * len(column), pa.string())
         out = []
         for first in range(0, len(column), 100):
             pages = [Page(h or "") for h in column.slice(first, 100).to_pylist()]
@@ -269,13 +289,15 @@ def main_text(html: Column, trees) -> Column:
 
 def pages_with_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pages with the text they were made from: the number that ends a page's path is the id of its
-    document. Only pages that may be sampled for training are looked up."""
+    document. Only pages that may be sampled for training are looked up: they are chosen by a hash
+    before any HTML moves, and a repeated page counts once."""
     number = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
-    pages = (read_table(spark, folder, "pages").select("url", "html", number.try_cast("long")
-                                                       .alias("doc_id"))
-             .filter("doc_id is not null and html is not null")
-             .orderBy(F.xxhash64("url", "html"), "url").limit(TRAINING_PAGES))
-    pages = stage_table(pages, "training-pages")
+    pages = (read_table(spark, folder, "pages").select(
+        "url", "html", number.try_cast("long").alias("doc_id"), F.xxhash64("url", "html").alias("hash"))
+             .filter("doc_id is not null and html is not null"))
+    chosen = pages.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES)
+    pages = stage_table(pages.join(F.broadcast(chosen), "hash").groupBy("hash").agg(
+        *[F.min(c).alias(c) for c in ("url", "html", "doc_id")]), "training-pages")
     wanted = F.broadcast(pages.select("doc_id").distinct())
     docs = read_table(spark, folder, "documents").select("doc_id", "text").join(wanted, "doc_id")
     return pages.join(docs, "doc_id").select("url", "html", "text")

@@ -32,6 +32,24 @@ def test_whole_articles(spark, data_dir, trees, folder):
     assert [r.text for r in rows] == [_article(r.html) for r in rows]
 
 
+@pytest.mark.parametrize("instead, most_wrong", [(r"<\1div>", 0), ("", 0.2)],
+                         ids=["plain div", "no element"])
+def test_articles_without_a_telling_element(spark, data_dir, trees, instead, most_wrong):
+    """With a plain div every text is right; blocks that lie in the body itself are harder to tell."""
+    pages = [r.html for r in read_table(spark, f"{data_dir}/sf0.001", "pages").collect()]
+    docs = spark.createDataFrame([(i, re.sub("<(/?)article>", instead, p))
+                                  for i, p in enumerate(pages)], "page_id long, html string")
+    got = dict(docs.select("page_id", html_text.main_text(docs.html, trees)).collect())
+    wrong = [i for i, p in enumerate(pages) if got[i] != _article(p)]
+    assert len(wrong) <= most_wrong * len(pages), f"{len(wrong)} of {len(pages)} pages differ"
+
+
+def test_nothing_to_learn_from(spark):
+    pages = spark.createDataFrame([("u", "<p>A text</p>", None)], "url string, html string, text string")
+    none = spark.sparkContext.broadcast(html_text.fit_extractor(pages))
+    assert [r[0] for r in pages.select(html_text.main_text(pages.html, none)).collect()] == [""]
+
+
 def test_made_up_pages(spark, trees):
     p = ["First &lt;words&gt; of an article that goes on for a while, as they do.", "Short.",
          "A last\n  paragraph &amp; the end of the article, which says little more than this."]
