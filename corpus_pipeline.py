@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, decontaminate, exact_dedup, near_dedup, quality
+from eventlens.llm.prefilter import with_possible_match
 from eventlens.operators.stage import stage_table
 from eventlens.session import read_table
 
@@ -47,8 +48,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """One document of each group of near duplicates. Whole texts are distinct by now, so the hash
     of a text stands for its row, whatever its `doc_id`."""
     found = near_dedup.near_duplicates(docs, **NEAR_COPIES)
-    dropped = found.filter("not stays").select("text_id").distinct()
-    return docs.join(dropped, near_dedup.text_id(docs["text"]) == dropped["text_id"], "left_anti")
+    dropped = stage_table(found.filter("not stays").select("text_id").distinct(), "dropped-texts")
+
+    def others(texts: DataFrame) -> DataFrame:
+        """Most rows surely stay and needn't be shuffled."""
+        marked = with_possible_match(texts, near_dedup.text_id(F.col("text")), dropped, F.col("text_id"))
+        checked = marked.filter("_match").join(
+            dropped, near_dedup.text_id(F.col("text")) == dropped["text_id"], "left_anti")
+        return marked.filter("not _match").unionByName(checked)
+
+    return _filtered(docs, others, "true")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,12 +10,13 @@ No link is lost, and groups of copies aren't compared pair by pair:
 
 1. texts with equal shingles are one node from the start, within a task before anything is shuffled;
 2. in each group of nodes with a common sketch word, all are compared with the least node. A small
-   bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs. Of
+   bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs. Long
+   texts have longer ones, or they would fill up and rule out nothing. Of
    several such partners a node takes the closest, so that its text moves once;
 3. nodes that are linked by now need no comparison. In groups that still hold several components,
    the remaining pairs are tested with the bit sketch, in blocks of bounded size. At first only the closest pairs that would join all
    components of a block go on, fewer than it has components. This is repeated while it finds
-   links, then every pair that is still left goes on;
+   links, then every pair that is still left goes on. Groups without such pairs are done;
 4. what passes is verified with the shingles of the whole texts.
 """
 
@@ -26,6 +27,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ SHINGLE_WORDS = 4
 SIMILAR, OF = 85, 100
 # Sizes grow by this factor within a band, or by more if linked sets can differ more in size.
 BAND_GROWTH = 1.3
-# Bits of the second sketch, and nodes of one group that are compared in one block.
-BITS = 1024
+# Least and most bits of the second sketch, and nodes of one group that are compared in one block.
+BITS, MOST_BITS = 1024, 1 << 16
 BLOCK = 2048
 
 
@@ -105,6 +107,31 @@ def shingle_sets(group: Texts, shingle_words: int
     return row, hashes, np.bincount(row, minlength=n_texts)
 
 
+def bit_sketches(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Per set one bit for each remainder of the hashes: whether an odd number of shingles has it.
+
+    A sketch has two to four bits for each shingle, since unrelated long texts would look alike in a short
+    one. Lengths are powers of two, so that a longer sketch can be folded to a shorter one."""
+    length = 1 << np.ceil(np.log2(np.clip(2 * sizes, BITS, MOST_BITS))).astype(np.int64)
+    end = np.cumsum(length)
+    bits = np.zeros(int(length.sum()), np.uint8)
+    place = (hashes & (length[row] - 1).astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(bits, (end - length)[row] + place, 1)
+    packed = np.packbits(bits).tobytes()
+    return [packed[(e - n) // 8:e // 8] for e, n in zip(end.tolist(), length.tolist())]
+
+
+def folded(sketches: pa.Array, length: int) -> np.ndarray:
+    """Bit sketches of at least `length` bytes as rows of 64-bit words, folded to that length."""
+    own = pc.binary_length(sketches).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(own), length // 8), np.uint64)
+    for n in np.unique(own):
+        rows = np.flatnonzero(own == n)
+        data = np.frombuffer(b"".join(sketches.take(pa.array(rows)).to_pylist()), np.uint64)
+        out[rows] = np.bitwise_xor.reduce(data.reshape(len(rows), n // length, -1), axis=1)
+    return out
+
+
 def _profile(batches: Iterator[pa.RecordBatch], shingle_words: int, similar: int
              ) -> Iterator[pa.RecordBatch]:
     """Per text: number of shingles, hash of the whole set, and for the first text of a task with
@@ -125,16 +152,15 @@ def _profile(batches: Iterator[pa.RecordBatch], shingle_words: int, similar: int
                                       similar)
             order = np.argsort(owner, kind="stable")
             ends = np.cumsum(np.bincount(owner, minlength=len(sizes)))
-            bits = np.zeros((len(sizes), BITS), np.uint8)
-            np.bitwise_xor.at(bits, (row[own], (hashes[own] % np.uint64(BITS)).astype(np.int64)), 1)
-            packed = [b.tobytes() if f else None for b, f in zip(np.packbits(bits, axis=1), fresh)]
+            bits = [b if f else None for b, f in zip(
+                bit_sketches(row[own], hashes[own], np.where(fresh, sizes, 0)), fresh)]
             yield pa.RecordBatch.from_arrays([
                 *[batch[c].slice(group.first, len(sizes)) for c in ("doc_id", "text_id")],
                 pa.array(sizes.astype(np.int64)),
                 pa.array(node.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
                                          pa.array(keys[order].view(np.int64))),
-                pa.array(packed, pa.binary())],
+                pa.array(bits, pa.binary())],
                 ["doc_id", "text_id", "n_shingles", "node", "keys", "bits"])
 
 
@@ -148,9 +174,13 @@ def _linked(size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray, similar:
 def _possible(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-        bits = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, BITS // 64)
-                for c in ("bits_a", "bits_b")]
-        apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+        length = pc.min_element_wise(*map(pc.binary_length, (batch["bits_a"], batch["bits_b"]))
+                                     ).to_numpy(zero_copy_only=False)
+        apart = np.zeros(len(batch), np.int64)
+        for n in np.unique(length):
+            rows = np.flatnonzero(length == n)
+            one, other = (folded(batch[c].take(pa.array(rows)), n) for c in ("bits_a", "bits_b"))
+            apart[rows] = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
         keep = _linked(size_a, size_b, np.maximum(apart, np.abs(size_a - size_b)), similar)
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart)],
                                          ["a", "b", "apart"]).filter(pa.array(keep))
@@ -179,25 +209,38 @@ def _remaining(closest: bool, similar: int) -> callable:
                 [batch] if rest is None else [rest, batch]).combine_chunks()
             block = table["block"].to_numpy()
             last = int(np.searchsorted(block, block[-1])) if len(block) else 0
-            yield from _pairs(table.slice(0, last), closest, similar)
+            yield from _block_pairs(table.slice(0, last), closest, similar)
             rest = next(iter(table.slice(last).combine_chunks().to_batches()), None)
         if rest is not None:
-            yield from _pairs(pa.Table.from_batches([rest]), closest, similar)
+            yield from _block_pairs(pa.Table.from_batches([rest]), closest, similar)
 
     return remaining
 
 
-def _pairs(table: pa.Table, closest: bool, similar: int) -> Iterator[pa.RecordBatch]:
-    block, node, root, size = (table[c].to_numpy() for c in ("block", "node", "root",
-                                                             "n_shingles"))
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+def _block_pairs(table: pa.Table, closest: bool, similar: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of whole blocks. Blocks with equally long shortest sketches are worked on together."""
+    if not len(table):
+        return
+    block = table["block"].to_numpy()
+    begin = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+    shortest = np.minimum.reduceat(pc.binary_length(table["bits"]).to_numpy(), begin)
+    shortest = np.repeat(shortest, np.diff(np.append(begin, len(block))))
+    for length in np.unique(shortest):
+        yield from _pairs(table.filter(pa.array(shortest == length)), length, closest, similar)
+
+
+def _pairs(table: pa.Table, length: int, closest: bool, similar: int) -> Iterator[pa.RecordBatch]:
+    block, key, node, root, size = (table[c].to_numpy() for c in (
+        "block", "key", "node", "root", "n_shingles"))
+    bits = folded(table["bits"].combine_chunks(), length)
+    at_once = max(1, 200_000 * BITS // 8 // length)
     end = np.searchsorted(block, block, "right")
     partners = end - np.arange(len(block)) - 1
     done = np.concatenate([[0], np.cumsum(partners)])
     found = [np.zeros(0, np.int64)] * 3
     first = 0
     while first < len(block):
-        last = max(first + 1, int(np.searchsorted(done, done[first] + 200_000, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(done, done[first] + at_once, "right")) - 1)
         count = partners[first:last]
         i = np.repeat(np.arange(first, last), count)
         j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)
@@ -211,15 +254,15 @@ def _pairs(table: pa.Table, closest: bool, similar: int) -> Iterator[pa.RecordBa
             joins = _forest(root[found[0]], root[found[1]], found[2])
             found = [f[joins] for f in found]
         else:
-            yield _node_pairs(node[i], node[j])
+            yield _node_pairs(key[i], node[i], node[j])
         first = last
     if closest:
-        yield _node_pairs(node[found[0]], node[found[1]])
+        yield _node_pairs(key[found[0]], node[found[0]], node[found[1]])
 
 
-def _node_pairs(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)),
-                                       pa.array(np.maximum(one, other))], ["a", "b"])
+def _node_pairs(key: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.minimum(one, other)),
+                                       pa.array(np.maximum(one, other))], ["key", "a", "b"])
 
 
 def _forest(one: np.ndarray, other: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -285,24 +328,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         .agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("n_shingles"),
              F.min("bits").alias("bits"))
         .join(groups.select("node"), "node", "left_semi"), "candidates")
-    # Only texts of candidates are shuffled, and their copies are reduced before.
-    bodies = stage_table(
-        with_possible_match(named_texts, F.col("text_id"), candidates, F.col("text_id"))
-        .filter("_match").groupBy("text_id").agg(F.min("text").alias("text"))
-        .join(candidates.select("text_id", "node"), "text_id").select("node", "text"),
-        "candidate-texts")
-
     star = groups.filter("node <> least").select(F.col("least").alias("a"),
                                                  F.col("node").alias("b")).distinct()
     closest_star = (_possible_pairs(star, candidates, similar).groupBy("b")
                     .agg(F.min(F.struct("apart", "a")).alias("least")).select("least.a", "b"))
-    links = _verified(closest_star, bodies, shingle_words, similar)
+    verified = lambda pairs: _verified(pairs, candidates, named_texts, shingle_words, similar)
+    links = verified(closest_star)
     roots = connected_components(links)
     for closest in (True, False):
         while True:
             groups = _open_groups(groups, roots)
-            more = _verified(_between_components(groups, candidates, closest, similar), bodies,
-                             shingle_words, similar)
+            pairs = stage_table(_between_components(groups, candidates, closest, similar), "open-pairs")
+            # Groups without a possible pair never get one, since components only grow.
+            groups = groups.join(pairs.select("key").distinct(), "key", "left_semi")
+            more = verified(pairs.select("a", "b").distinct())
             if more.isEmpty():
                 break
             links = links.unionByName(more)
@@ -328,14 +367,19 @@ def _possible_pairs(pairs: DataFrame, candidates: DataFrame, similar: int) -> Da
         lambda batches: _possible(batches, similar), "a long, b long, apart long")
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame, shingle_words: int, similar: int) -> DataFrame:
+def _verified(pairs: DataFrame, candidates: DataFrame, named_texts: DataFrame, shingle_words: int,
+              similar: int) -> DataFrame:
     """The pairs of nodes (`a`, `b`) whose texts are similar enough, as a stored table. The pairs are
-    stored first as well, so that only texts of their nodes are shuffled."""
+    stored first as well, so that only texts of their nodes are shuffled, and their copies are reduced
+    before."""
     pairs = stage_table(pairs, "possible-links")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("end"))
-    needed = with_possible_match(bodies, F.col("node"), ends, F.col("end")).filter("_match")
-    one, other = (needed.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
-                  for c in "ab")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = stage_table(candidates.select("node", "text_id").join(ends, "node", "left_semi"), "link-ends")
+    bodies = stage_table(
+        with_possible_match(named_texts, F.col("text_id"), ends, F.col("text_id"))
+        .filter("_match").groupBy("text_id").agg(F.min("text").alias("text"))
+        .join(ends, "text_id").select("node", "text"), "link-texts")
+    one, other = (bodies.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return stage_table(
         pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
             lambda batches: _verify(batches, shingle_words, similar), "a long, b long"), "verified-links")
@@ -352,17 +396,17 @@ def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _between_components(groups: DataFrame, candidates: DataFrame, closest: bool, similar: int
                         ) -> DataFrame:
-    """Pairs that share a sketch word, lie in different components and may yet be linked: all, or
-    the closest ones that would join the components within a block."""
+    """Pairs that share a sketch word (`key`), lie in different components and may yet be linked: all,
+    or the closest ones that would join the components within a block."""
     side = F.ceil(F.col("size") / BLOCK).cast("int")
     placed = (groups.withColumn("mine", F.pmod(F.hash("node"), side))
               .withColumn("other", F.explode(F.sequence(F.lit(0), side - 1)))
               .withColumn("block", F.xxhash64("key", F.least("mine", "other"),
                                               F.greatest("mine", "other"))))
-    ordered = (placed.select("block", "node", "root")
+    ordered = (placed.select("block", "key", "node", "root")
                .join(candidates.select("node", "n_shingles", "bits"), "node")
                .repartition("block").sortWithinPartitions("block"))
-    return ordered.mapInArrow(_remaining(closest, similar), "a long, b long").distinct()
+    return ordered.mapInArrow(_remaining(closest, similar), "key long, a long, b long").distinct()
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

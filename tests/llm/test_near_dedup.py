@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from eventlens.llm import near_dedup
 from eventlens.llm.components import connected_components
 from eventlens.session import read_table
@@ -85,3 +87,21 @@ def test_families_of_copies(spark, monkeypatch):
 def test_documents(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents").select("doc_id", "text")
     assert _got(docs) == _expected(sorted(tuple(r) for r in docs.collect()))
+
+
+def test_bit_sketches_tell_long_texts_apart():
+    # Made-up texts: six unrelated ones, and copies whose sketches differ in length.
+    rng = random.Random(8)
+    made = [[f"{rng.randrange(10**6)}" for _ in range(8000)] for _ in range(6)]
+    for size in (530, 1050, 4150):
+        base = [f"{rng.randrange(10**6)}" for _ in range(size)]
+        made += [base, base[:size - size // 10]]
+    ids = pa.array(range(len(made)), pa.int64())
+    batch = pa.record_batch([ids, ids, pa.array([" ".join(m) for m in made])], ["doc_id", "text_id", "text"])
+    profile = pa.Table.from_batches(near_dedup._profile(iter([batch]), 4, 85))
+    a, b = zip(*[(i, j) for j in range(len(made)) for i in range(j)])
+    ends = {f"{name}_{c}": profile[column].take(pa.array(end)).combine_chunks() for c, end in (("a", a), ("b", b))
+            for name, column in (("size", "n_shingles"), ("bits", "bits"))}
+    pairs = pa.record_batch({"a": pa.array(a), "b": pa.array(b), **ends})
+    possible, = near_dedup._possible(iter([pairs]), 85)
+    assert possible["a"].to_pylist() == [6, 8, 10] and possible["b"].to_pylist() == [7, 9, 11]
