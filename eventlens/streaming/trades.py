@@ -1,10 +1,10 @@
 """Trades enriched with customer data on a stream, in two ways.
 
 `run_trade_enrichment` doesn't wait. Each trade is answered at once with the best customer version known so far. A version that arrives
-later but fits a trade better makes a new revision of its result. State is kept per customer: the
-versions, and the trades by hour of event time, so a late version touches only the hours it is valid
-for. The trades of one customer are spread over `LANES` state keys, each with that customer's versions,
-so that a customer with a large share of all trades isn't served by one task.
+later but fits a trade better makes a new revision of its result. The trades of one customer are spread
+over `LANES` lanes, each with that customer's versions, so that a customer with a large share of all trades
+isn't served by one task. State is kept per bucket of many lanes, which is read and extended at once: most
+customers have few trades, and a state key for each of their lanes would cost more than the trades.
 
 A trade's revisions follow from arrival times alone. If the two sources are read out of step, the
 trade's earlier revisions are replaced, so the table is the same however the input is split.
@@ -17,11 +17,11 @@ the state, older ones are put aside. They are read again only for rows that come
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -32,12 +32,13 @@ from eventlens.streaming.io import (KeyedTable, raise_unless_absent, run_availab
 from eventlens.streaming.state import MARKS, StateTable, advance_mark, last_batch
 
 LANES = 16
-HOUR = 3_600_000_000
+BUCKETS = 1024
 
 VERSIONS = "ts long, arrival long, update_id long, info string"
 TRADES = "trade_id long, ts long, arrival long, info string"
 REVISED = ("trade_id long, customer_id long, trade_info string, revision int, emitted_at long, "
            "update_id long, customer_info string")
+REVISION = Row(*[column.split()[0] for column in REVISED.split(", ")])
 
 
 def revisions(ts: int, arrival: int, versions: list[tuple]) -> list[tuple[int, tuple | None]]:
@@ -61,52 +62,49 @@ def revisions(ts: int, arrival: int, versions: list[tuple]) -> list[tuple[int, t
 
 
 class TradeRevisions(StatefulProcessor):
-    """State of one lane of a customer."""
+    """State of one bucket: the versions and trades of some lanes of customers."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getListState("versions", VERSIONS)
-        self.trades = handle.getMapState("trades", "hour long", "trades array<struct<" + ", ".join(
-            c.strip().replace(" ", ": ") for c in TRADES.split(",")) + ">>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        given = pd.concat(list(rows), ignore_index=True)
-        versions = [tuple(v) for v in self.versions.get()] if self.versions.exists() else []
-        known = {v[2] for v in versions}
-        new = sorted({v for v in given[given.is_version][["ts", "arrival", "id", "info"]].itertuples(
-            index=False, name=None) if v[2] not in known})
+        self.versions = handle.getListState("versions", f"customer_id long, {VERSIONS}")
+        self.trades = handle.getListState("trades", f"customer_id long, {TRADES}")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        versions, trades = self._by_customer(self.versions), self._by_customer(self.trades)
+        for own in versions.values():
+            own.sort()
+        known = {v[2] for own in versions.values() for v in own}
+        seen = {t[0] for own in trades.values() for t in own}
+        new, touched = defaultdict(set), defaultdict(dict)
+        for row in rows:
+            if row.is_version:
+                if row.id not in known:
+                    new[row.customer_id].add((row.ts, row.arrival, row.id, row.info))
+            elif row.id not in seen:
+                seen.add(row.id)
+                touched[row.customer_id][row.id] = (row.id, row.ts, row.arrival, row.info)
         if new:
-            versions = sorted(versions + new)
-            self.versions.put(versions)
-        hours, touched = {}, {}
-        for trade in given[~given.is_version][["id", "ts", "arrival", "info"]].itertuples(
-                index=False, name=None):
-            hour = self._hour(trade[1] // HOUR, hours)
-            if trade[0] not in hour:
-                hour[trade[0]] = touched[trade[0]] = trade
-        changed = {trade[1] // HOUR for trade in touched.values()}
-        if new:
-            stored = sorted({k[0] for k in self.trades.keys()} | set(hours))
-            for version in new:
-                upto = self._valid_until(version, versions)
-                first = bisect_left(stored, version[0] // HOUR)
-                last = len(stored) if upto is None else bisect_right(stored, upto // HOUR)
-                for hour in stored[first:last]:
-                    touched.update((t[0], t) for t in self._hour(hour, hours).values()
-                                   if version[0] <= t[1] and (upto is None or t[1] < upto))
-        for hour in changed:
-            self.trades.updateValue((hour,), (list(hours[hour].values()),))
-        out = [(i, key[0], info, n, at, v and v[2], v and v[3])
-               for i, ts, arrival, info in touched.values()
-               for n, (at, v) in enumerate(revisions(ts, arrival, versions))]
-        frame = pd.DataFrame(out, columns=[c.split()[0] for c in REVISED.split(", ")])
-        yield frame.astype({"update_id": "Int64"})
-
-    def _hour(self, hour: int, hours: dict) -> dict[int, tuple]:
-        """The trades of an hour by id, read from the state once."""
-        if hour not in hours:
-            found = self.trades.getValue((hour,)) if self.trades.containsKey((hour,)) else ([],)
-            hours[hour] = {t[0]: tuple(t) for t in found[0]}
-        return hours[hour]
+            self.versions.appendList([(c, *v) for c, own in new.items() for v in own])
+        if touched:
+            self.trades.appendList([(c, *t) for c, own in touched.items() for t in own.values()])
+        for customer, added in new.items():
+            versions[customer] = sorted([*versions[customer], *added])
+            stored = sorted(trades[customer], key=lambda t: t[1])
+            for version in added if stored else ():
+                upto = self._valid_until(version, versions[customer])
+                first = bisect_left(stored, version[0], key=lambda t: t[1])
+                last = len(stored) if upto is None else bisect_left(stored, upto, key=lambda t: t[1])
+                touched[customer].update((t[0], t) for t in stored[first:last])
+        for customer, own in touched.items():
+            for i, ts, arrival, info in own.values():
+                for n, (at, v) in enumerate(revisions(ts, arrival, versions[customer])):
+                    yield REVISION(i, customer, info, n, at, v and v[2], v and v[3])
+
+    @staticmethod
+    def _by_customer(state) -> defaultdict[int, list[tuple]]:
+        out = defaultdict(list)
+        for customer, *values in state.get() if state.exists() else ():
+            out[customer].append(tuple(values))
+        return out
 
     @staticmethod
     def _valid_until(version: tuple, versions: list[tuple]) -> int | None:
@@ -127,7 +125,8 @@ def trade_revisions_stream(trades: DataFrame, versions: DataFrame) -> DataFrame:
             .unionByName(versions.select(
                 *columns("update_id", "customer_info"), F.lit(True).alias("is_version"),
                 F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane"))))
-    return both.groupBy("customer_id", "lane").transformWithStateInPandas(
+    bucket = F.pmod(F.xxhash64("customer_id", "lane"), F.lit(BUCKETS)).alias("bucket")
+    return both.withColumn("bucket", bucket).groupBy("bucket").transformWithState(
         TradeRevisions(), REVISED, "Update", "None")
 
 

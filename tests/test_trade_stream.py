@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 
 from compare import compare, duck_connection, spark_rows
 from eventlens.plans import trades, trades_sql
 from eventlens.streaming import queries
-from eventlens.streaming.trades import AsofJoinStream, revisions, run_asof_join, run_trade_enrichment
+from eventlens.streaming.trades import (AsofJoinStream, TradeRevisions, revisions, run_asof_join,
+                                        run_trade_enrichment)
 from eventlens.streaming.state import last_batch
 from split import add_part
 
@@ -29,6 +32,27 @@ def test_revisions_match_a_direct_search():
         assert revisions(ts, arrival, versions) == expected
 
 
+class ListInMemory(list):
+    exists, get, appendList = list.__len__, list.__iter__, list.extend
+
+
+def test_one_state_key_serves_many_customers():
+    given = Row("customer_id", "ts", "arrival", "id", "info", "is_version")
+    bucket = TradeRevisions()
+    bucket.init(SimpleNamespace(getListState=lambda name, schema: ListInMemory()))
+    run = lambda *rows: sorted(tuple(r) for r in bucket.handleInputRows((5,), iter(rows), None))
+    assert run(given(1, 10, 11, 100, "t", False), given(2, 10, 12, 101, "u", False),
+               given(2, 10, 12, 101, "u", False), given(2, 5, 6, 7, "v", True)) == [
+        (100, 1, "t", 0, 11, None, None), (101, 2, "u", 0, 12, 7, "v")]
+    # A late version revises the stored trade of its customer only; copies change nothing.
+    assert run(given(1, 9, 20, 8, "w", True), given(2, 5, 6, 7, "v", True),
+               given(2, 10, 12, 101, "u", False)) == [
+        (100, 1, "t", 0, 11, None, None), (100, 1, "t", 1, 20, 8, "w")]
+    # Versions are stored as they come, not in order of time.
+    run(given(1, 3, 21, 9, "x", True))
+    assert run(given(1, 12, 30, 102, "t", False)) == [(102, 1, "t", 0, 30, 8, "w")]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_dir, dataset):
     folder = os.path.join(data_dir, dataset)
