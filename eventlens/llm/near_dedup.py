@@ -9,14 +9,16 @@ number depends on the sizes, so sketches are made and joined per size band.
 No link is lost, and groups of copies aren't compared pair by pair:
 
 1. texts with equal shingles are one node from the start, within a task before anything is shuffled;
-2. in each group of nodes with a common sketch word, all are compared with the least node. A small
-   bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs. Long
+2. in each group of nodes with a common sketch word, all are compared with the node that is in the most
+   groups. That is usually the text the others were copied from, which most of them still resemble. A
+   small bit sketch, whose Hamming distance is a lower bound in the same way, rules out most pairs. Long
    texts have longer ones, or they would fill up and rule out nothing. Of
    several such partners a node takes the closest, so that its text moves once;
 3. nodes that are linked by now need no comparison. In groups that still hold several components,
-   the remaining pairs are tested with the bit sketch, in blocks of bounded size. At first only the closest pairs that would join all
+   the remaining pairs are tested with the bit sketch, in blocks of bounded size. Nodes of a group's
+   largest component meet only those outside it. At first only the closest pairs that would join all
    components of a block go on, fewer than it has components. This is repeated while it finds
-   links, then every pair that is still left goes on. Groups without such pairs are done;
+   links, then every pair that is still left goes on. Nodes without such pairs leave the group;
 4. what passes is verified with the shingles of the whole texts.
 """
 
@@ -201,8 +203,9 @@ def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, similar: int
 
 def _remaining(closest: bool, similar: int) -> callable:
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of different components within each block that the bit sketches can't rule out.
-        Rows arrive ordered by block."""
+        """Pairs of different components within each block that the bit sketches can't rule out. If only
+        the closest are asked for, each node that has a pair comes paired with itself too. Rows arrive
+        ordered by block."""
         rest = None
         for batch in batches:
             table = pa.Table.from_batches(
@@ -238,6 +241,7 @@ def _pairs(table: pa.Table, length: int, closest: bool, similar: int) -> Iterato
     partners = end - np.arange(len(block)) - 1
     done = np.concatenate([[0], np.cumsum(partners)])
     found = [np.zeros(0, np.int64)] * 3
+    paired = np.zeros(len(block), bool)
     first = 0
     while first < len(block):
         last = max(first + 1, int(np.searchsorted(done, done[first] + at_once, "right")) - 1)
@@ -250,6 +254,7 @@ def _pairs(table: pa.Table, length: int, closest: bool, similar: int) -> Iterato
         keep = _linked(size[i], size[j], np.maximum(apart, np.abs(size[i] - size[j])), similar)
         i, j, apart = i[keep], j[keep], apart[keep]
         if closest:
+            paired[i] = paired[j] = True
             found = [np.concatenate(f) for f in zip(found, (i, j, apart))]
             joins = _forest(root[found[0]], root[found[1]], found[2])
             found = [f[joins] for f in found]
@@ -258,6 +263,7 @@ def _pairs(table: pa.Table, length: int, closest: bool, similar: int) -> Iterato
         first = last
     if closest:
         yield _node_pairs(key[found[0]], node[found[0]], node[found[1]])
+        yield _node_pairs(key[paired], node[paired], node[paired])
 
 
 def _node_pairs(key: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
@@ -313,39 +319,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         lambda batches: _profile(batches, shingle_words, similar),
         "doc_id long, text_id long, n_shingles long, node long, keys array<long>, bits binary"), "sketches")
     by_key = Window.partitionBy("key")
-    shared = stage_table(
-        profile.select(F.explode("keys").alias("key"), "node")
-        .select("key", "node", F.min("node").over(by_key).alias("least"),
-                F.max("node").over(by_key).alias("greatest"))
-        .filter("least < greatest").select("key", "node", "least").distinct(), "shared-words")
-    # Groups with the same members are compared once.
-    once = (shared.groupBy("key").agg(F.count("*").alias("size"),
-                                      F.bit_xor(F.xxhash64("node")).alias("members"))
-            .groupBy("members", "size").agg(F.min("key").alias("key")))
-    groups = stage_table(shared.join(once.select("key", "size"), "key"), "groups")
+    shared = (profile.select(F.explode("keys").alias("key"), "node")
+              .select("key", "node", F.min("node").over(by_key).alias("least"),
+                      F.max("node").over(by_key).alias("greatest"))
+              .filter("least < greatest").select("key", "node").distinct())
+    # Groups with the same members are one, named by a hash of them.
+    groups = stage_table(shared.select(
+        F.bit_xor(F.xxhash64("node")).over(by_key).alias("key"), "node").distinct(), "groups")
     candidates = stage_table(
         profile.filter("bits is not null").groupBy("node")
         .agg(F.min("text_id").alias("text_id"), F.min("n_shingles").alias("n_shingles"),
              F.min("bits").alias("bits"))
         .join(groups.select("node"), "node", "left_semi"), "candidates")
-    star = groups.filter("node <> least").select(F.col("least").alias("a"),
-                                                 F.col("node").alias("b")).distinct()
+    star = (groups.withColumn("times", F.count("*").over(Window.partitionBy("node")))
+            .withColumn("hub", F.max(F.struct("times", "node")).over(by_key)["node"])
+            .filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     closest_star = (_possible_pairs(star, candidates, similar).groupBy("b")
                     .agg(F.min(F.struct("apart", "a")).alias("least")).select("least.a", "b"))
     verified = lambda pairs: _verified(pairs, candidates, named_texts, shingle_words, similar)
     links = verified(closest_star)
     roots = connected_components(links)
-    for closest in (True, False):
-        while True:
-            groups = _open_groups(groups, roots)
-            pairs = stage_table(_between_components(groups, candidates, closest, similar), "open-pairs")
-            # Groups without a possible pair never get one, since components only grow.
-            groups = groups.join(pairs.select("key").distinct(), "key", "left_semi")
-            more = verified(pairs.select("a", "b").distinct())
-            if more.isEmpty():
-                break
+    closest = True
+    while True:
+        pairs = stage_table(_between_components(_open_groups(groups, roots), candidates, closest, similar),
+                            "open-pairs")
+        more = verified(pairs.filter("a < b").select("a", "b").distinct())
+        some = not more.isEmpty()
+        if some:
             links = links.unionByName(more)
             roots = connected_components(links)
+        if not closest:
+            break
+        # Nodes without a possible pair never get one, since components only grow.
+        groups = pairs.filter("a = b").select("key", F.col("a").alias("node"))
+        closest = some
 
     named = (profile.select("doc_id", "text_id", "n_shingles", "node").join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -386,21 +393,32 @@ def _verified(pairs: DataFrame, candidates: DataFrame, named_texts: DataFrame, s
 
 
 def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
-    """The groups that still hold several components, with the `root` of each node."""
-    members = groups.select("key", "node", "size").join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    several = (members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-               .filter("low < high").select("key"))
-    return stage_table(members.join(several, "key", "left_semi"), "open-groups")
+    """The groups that still hold several components, with the `root` of each node, that of the group's
+    largest component (`main`), and into how many parts to divide this component and the other nodes."""
+    members = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = lambda size: F.ceil(size / BLOCK).cast("int")
+    several = (members.groupBy("key", "root").agg(F.count("*").alias("size"))
+               .groupBy("key").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
+               .filter("main.size < size")
+               .select("key", F.col("main.root").alias("main"), parts(F.col("main.size")).alias("main_parts"),
+                       parts(F.col("size") - F.col("main.size")).alias("other_parts")))
+    return stage_table(members.join(several, "key"), "open-groups")
 
 
 def _between_components(groups: DataFrame, candidates: DataFrame, closest: bool, similar: int
                         ) -> DataFrame:
     """Pairs that share a sketch word (`key`), lie in different components and may yet be linked: all,
-    or the closest ones that would join the components within a block."""
-    side = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = (groups.withColumn("mine", F.pmod(F.hash("node"), side))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), side - 1)))
+    or the closest ones that would join the components within a block, and each node that has a pair
+    with itself.
+
+    Two parts of a group make a block. Two parts of the main component have nothing to compare."""
+    inside = F.col("root") == F.col("main")
+    part = (F.when(inside, F.pmod(F.hash("node"), "main_parts"))
+            .otherwise(F.col("main_parts") + F.pmod(F.hash("node"), "other_parts")))
+    others = F.sequence(F.when(inside, F.col("main_parts")).otherwise(0),
+                        F.col("main_parts") + F.col("other_parts") - 1)
+    placed = (groups.withColumn("mine", part).withColumn("other", F.explode(others))
+              .filter("mine <> other")
               .withColumn("block", F.xxhash64("key", F.least("mine", "other"),
                                               F.greatest("mine", "other"))))
     ordered = (placed.select("block", "key", "node", "root")

@@ -84,6 +84,35 @@ def test_families_of_copies(spark, monkeypatch):
     assert _got(docs.limit(0)) == []
 
 
+def test_rows_compared_grow_with_a_family_not_its_square(spark, monkeypatch):
+    """Made-up copies of one text, each with an edit of its own, and one text too far from all of them."""
+    compared, remaining = [], near_dedup._remaining
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+
+    def counting(*how):
+        rows, compare = spark.sparkContext.accumulator(0), remaining(*how)
+        compared.append(rows)
+
+        def counted(batches):
+            def seen(batch):
+                rows.add(len(batch))
+                return batch
+            return compare(map(seen, batches))
+        return counted
+
+    monkeypatch.setattr(near_dedup, "_remaining", counting)
+    total = []
+    for copies in (100, 400):
+        base = [f"w{i}" for i in range(100)]
+        texts = [" ".join(base), " ".join(base[:70] + [f"far{i}" for i in range(30)])]
+        texts += [" ".join([*base[:k % 97 + 1], f"x{k}", f"y{k}", *base[k % 97 + 3:]]) for k in range(copies)]
+        rows = list(enumerate(texts))
+        compared.clear()
+        assert _got(spark.createDataFrame(rows, "doc_id long, text string")) == _expected(rows)
+        total.append(sum(rows.value for rows in compared))
+    assert 0 < total[1] < 8 * total[0]
+
+
 def test_documents(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents").select("doc_id", "text")
     assert _got(docs) == _expected(sorted(tuple(r) for r in docs.collect()))
