@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.llm import bpe, decontaminate, exact_dedup, near_dedup, quality
 from eventlens.llm.prefilter import with_possible_match
 from eventlens.operators.stage import stage_table
-from eventlens.session import read_table
+from eventlens.session import limit_text_batches, read_table
 
 
 def _filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str
@@ -31,6 +31,7 @@ def _filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], conditio
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality filter keeps."""
+    limit_text_batches(spark)
     model = quality.fit_quality(docs, quality.wanted_labels(spark, folder))
     return _filtered(docs, lambda d: quality.judge_quality(d, model), "kept")
 
@@ -47,6 +48,7 @@ NEAR_COPIES = {"shingle_words": 5, "similar": 80}
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates. Whole texts are distinct by now, so the hash
     of a text stands for its row, whatever its `doc_id`."""
+    limit_text_batches(spark)
     found = near_dedup.near_duplicates(docs, **NEAR_COPIES)
     dropped = stage_table(found.filter("not stays").select("text_id").distinct(), "dropped-texts")
 
@@ -62,12 +64,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    limit_text_batches(spark)
     items = read_table(spark, folder, "benchmark")
     return _filtered(docs, lambda d: decontaminate.find_leaks(d, items), "size(leaks) = 0")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' ids with their tokens."""
+    limit_text_batches(spark)
     ids = bpe.encode(F.col("text"), bpe.shared_vocabulary(spark))
     return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
 

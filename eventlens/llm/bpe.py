@@ -69,19 +69,19 @@ class Vocabulary:
             self.bytes[i] = token
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        merges: dict[tuple[int, int], tuple[int, int]] = {}
         parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = map(as_bytes, merge if isinstance(merge, list) else merge.split(" "))
             pair, made = (self.ids[left], self.ids[right]), self.ids[left + right]
-            self.merges.setdefault(pair, (rank, made))
+            merges.setdefault(pair, (rank, made))
             parts.setdefault(made, (*pair, rank))
         self._chains(parts, size)
-        keys = np.array([a * size + b for a, b in self.merges], np.int64)
+        keys = np.array([a * size + b for a, b in merges], np.int64)
         order = np.argsort(keys)
         self.pair_keys = keys[order]
-        self.pair_ranks = np.array([r for r, _ in self.merges.values()], np.int32)[order]
-        self.pair_made = np.array([m for _, m in self.merges.values()], np.int64)[order]
+        self.pair_ranks = np.array([r for r, _ in merges.values()], np.int32)[order]
+        self.pair_made = np.array([m for _, m in merges.values()], np.int64)[order]
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         self.kinds = _char_kinds()
         # Greedy cuts use only tokens that merging can make from their own bytes.
@@ -233,48 +233,50 @@ class Vocabulary:
 
 def encode(text: Column, vocabulary) -> Column:
     """Token ids (`array<int>`) of a text column under a broadcast `Vocabulary`. Special tokens are
-    recognised in texts. A null or empty text has no tokens.
-
-    A task tells the words it has seen apart by a 64-bit hash.
-    """
+    recognised in texts. A null or empty text has no tokens."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab, known = vocabulary.value, {}
-        special = {t.encode(): np.array([i], np.int32).tobytes() for t, i in vocab.special.items()}
-        for column in batches:
-            values, sizes = [], np.zeros(len(column), np.int64)
-            for group in texts(column, lower=False):
-                start, marked = vocab.split(group.data, group.offsets)
-                end = np.append(start[1:], len(group.data))
-                hashes, first, which = np.unique(
-                    span_hashes(group.data, start, end) ^ marked.astype(np.uint64),
-                    return_index=True, return_inverse=True)
-                hashes = hashes.tolist()
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = [i for i, h in enumerate(hashes) if h not in known]
-                raw = group.data.tobytes()
-                words = [raw[start[first[i]]:end[first[i]]] for i in new]
-                plain = [k for k, i in enumerate(new) if not marked[first[i]]]
-                for k, i in enumerate(new):
-                    if marked[first[i]]:
-                        known[hashes[i]] = special[words[k]]
-                for k, coded in zip(plain, vocab.encode_words([words[k] for k in plain])):
-                    known[hashes[new[k]]] = coded
-                coded = [known[h] for h in hashes]
-                own = np.array([len(c) // 4 for c in coded], np.int64)
-                values.append(gathered(np.frombuffer(b"".join(coded), np.int32),
-                                       np.cumsum(own) - own, own, which))
-                row = np.searchsorted(group.offsets, start, "right") - 1 + group.first
-                np.add.at(sizes, row, own[which])
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            flat = np.concatenate(values) if values else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+        return encoded(batches, vocabulary.value)
 
     return ids(text)
 
 
+def encoded(batches: Iterator[pa.Array], vocab: Vocabulary) -> Iterator[pa.Array]:
+    """Token ids of each text. They are passed on for each group of texts, so that those of a whole
+    batch are never in memory.
+
+    Words that were seen before are told apart by a 64-bit hash."""
+    known: dict[int, bytes] = {}
+    special = {t.encode(): np.array([i], np.int32).tobytes() for t, i in vocab.special.items()}
+    for column in batches:
+        for group in texts(column, lower=False):
+            start, marked = vocab.split(group.data, group.offsets)
+            end = np.append(start[1:], len(group.data))
+            hashes, first, which = np.unique(
+                span_hashes(group.data, start, end) ^ marked.astype(np.uint64),
+                return_index=True, return_inverse=True)
+            hashes = hashes.tolist()
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = [i for i, h in enumerate(hashes) if h not in known]
+            raw = group.data.tobytes()
+            words = [raw[start[first[i]]:end[first[i]]] for i in new]
+            plain = [k for k, i in enumerate(new) if not marked[first[i]]]
+            for k, i in enumerate(new):
+                if marked[first[i]]:
+                    known[hashes[i]] = special[words[k]]
+            for k, coded in zip(plain, vocab.encode_words([words[k] for k in plain])):
+                known[hashes[new[k]]] = coded
+            coded = [known[h] for h in hashes]
+            own = np.array([len(c) // 4 for c in coded], np.int64)
+            flat = gathered(np.frombuffer(b"".join(coded), np.int32), np.cumsum(own) - own, own, which)
+            sizes = np.zeros(len(group.offsets) - 1, np.int64)
+            np.add.at(sizes, np.searchsorted(group.offsets, start, "right") - 1, own[which])
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+
+
 def gathered(flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray, which: np.ndarray
              ) -> np.ndarray:
     """Lists number `which` of the lists in `flat` that have these begins and sizes, end to end."""

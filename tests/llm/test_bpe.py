@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,6 +44,14 @@ def test_made_up_texts(spark, vocabulary, tokenizer):
     assert bpe.token_digests(empty, vocabulary).count() == 0
 
 
+def test_tokens_of_a_large_batch_come_in_pieces(vocabulary, tokenizer):
+    made = [f"made-up text {i} " * 2000 for i in range(100)] + [None]
+    pieces = list(bpe.encoded(iter([pa.array(made)]), vocabulary.value))
+    assert max(len(p) for p in pieces) < 30
+    assert [t for p in pieces for t in p.to_pylist()] == [
+        tokenizer.encode(t or "", add_special_tokens=False).ids for t in made]
+
+
 def test_documents(spark, data_dir, vocabulary, tokenizer):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     assert _check(docs, vocabulary, tokenizer) == docs.count()
