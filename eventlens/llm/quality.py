@@ -79,10 +79,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                                           "wanted"])
 
 
-def _weights(counts) -> np.ndarray:
+def _weights(counts: pa.Table) -> np.ndarray:
     """Log ratios from counts of texts, shrunk towards 0 by `ERRORS` standard errors."""
     raw, wanted = np.zeros(2 * BUCKETS + 1), np.zeros(2 * BUCKETS + 1)
-    raw[counts.feature], wanted[counts.feature] = counts.raw, counts.wanted
+    feature = counts["feature"].to_numpy()
+    raw[feature], wanted[feature] = counts["raw"].to_numpy(), counts["wanted"].to_numpy()
     expected = raw[:-1] * wanted[-1] / max(raw[-1], 1)
     ratio = np.log((wanted[:-1] + PRIOR) / (expected + PRIOR))
     error = ERRORS / np.sqrt(np.maximum(expected, PRIOR))
@@ -123,12 +124,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPL
     counts = (marked.select("text", "wanted")
               .mapInArrow(_count, "feature long, raw long, wanted long")
               .groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("wanted").alias("wanted")))
-    weights = _weights(counts.toPandas())
+    # There can be half a million features: as Arrow columns, not as a Python object for each row.
+    weights = _weights(counts.toArrow())
     shared = spark.sparkContext.broadcast(weights)
     scored = stage_table(
         marked.select("wanted", log_ratio(F.col("text"), shared).alias("ratio"),
                       _noise(seed).alias("noise")), "quality-scores")
-    cut = _best_cut(scored.filter("wanted is not null").select("wanted", "ratio").toPandas())
+    cut = _best_cut(scored.filter("wanted is not null").select("wanted", "ratio").toArrow())
     stay = scored.filter(F.col("ratio") >= cut).count()
     if stay == 0:
         return QualityModel(weights, cut, float("inf") if np.isfinite(cut) else cut)
@@ -137,13 +139,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPL
     return QualityModel(weights, cut, ranked.filter(F.col("place") == stay).first()["sum"])
 
 
-def _best_cut(labelled) -> float:
+def _best_cut(labelled: pa.Table) -> float:
     """The ratio at which the shares of wanted texts below and of others above cost least."""
-    good = np.sort(labelled.ratio[labelled.wanted])
-    bad = np.sort(labelled.ratio[~labelled.wanted.astype(bool)])
+    ratio, wanted = labelled["ratio"].to_numpy(), labelled["wanted"].to_numpy().astype(bool)
+    good, bad = np.sort(ratio[wanted]), np.sort(ratio[~wanted])
     if not len(good) or not len(bad):
         return float("-inf")
-    at = np.unique(labelled.ratio)
+    at = np.unique(ratio)
     lost = np.searchsorted(good, at) / len(good)
     let_in = 1 - np.searchsorted(bad, at) / len(bad)
     best = int(np.argmin(LOSS * lost + let_in))

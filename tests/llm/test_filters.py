@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -58,6 +59,24 @@ def test_leaks_match_brute_force(spark):
     assert decontaminate.find_leaks(docs, bench.limit(0)).filter("size(leaks) > 0").isEmpty()
 
 
+def test_many_features_take_little_memory_to_fit(spark):
+    # Made-up words: 600,000 different ones, so that nearly every feature is counted.
+    docs = spark.range(0, 60, 1, 4).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 10000), i -> concat('w', id * 10000 + i)), ' ')").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).alias("wanted"))
+    # This is how a session is set unless it asks for Arrow.
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "false")
+    tracemalloc.start()
+    try:
+        quality.fit_quality(docs, labels)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(arrow, before)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(4)
     common = _words(rng, 300).split()
