@@ -1,7 +1,7 @@
 """Byte-level BPE encoding by speculation.
 
-Each distinct word is first cut greedily into its longest vocabulary entries. That cut is what
-merging gives if every two neighbouring tokens are compatible: no merge across their border comes
+Each distinct word is first cut greedily into its longest vocabulary entries, all words in one pass of
+an automaton. That cut is what merging gives if every two neighbouring tokens are compatible: no merge across their border comes
 before the merges that use up the border's tokens. All borders of all words are tested at once with
 numpy, and only words with a failing border are merged step by step.
 
@@ -15,7 +15,9 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,9 @@ from pyspark.sql import functions as F
 from eventlens.llm.words import span_hashes, texts
 from eventlens.session import read_table
 
-# Encoded words that a task remembers; beyond this it starts again, which changes no result.
-REMEMBERED = 150_000
+# Encoded words that a task remembers, about 40 bytes each; beyond this it starts again, which changes no
+# result.
+REMEMBERED = 500_000
 NEVER = np.iinfo(np.int32).max
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
@@ -84,14 +87,24 @@ class Vocabulary:
         self.pair_made = np.array([m for _, m in merges.values()], np.int64)[order]
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         self.kinds = _char_kinds()
+        self.sizes = np.array(list(map(len, self.bytes)), np.int64)
         # Greedy cuts use only tokens that merging can make from their own bytes.
         tokens = list(self.ids)
-        merged = self.merge(tokens)
-        self.usable = {t: self.ids[t] for t, m in zip(tokens, merged) if m == [self.ids[t]]}
-        # The longest token that begins with the same three bytes.
-        self.reach: dict[bytes, int] = {}
-        for token in self.usable:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+        count, merged = self.merge(np.frombuffer(b"".join(tokens), np.uint8),
+                                   np.array(list(map(len, tokens)), np.int64))
+        first = merged[np.cumsum(count) - count]
+        self.usable = {t: i for (t, i), n, m in zip(self.ids.items(), count.tolist(), first.tolist())
+                       if n == 1 and m == i}
+
+    @cached_property
+    def cutter(self) -> ahocorasick.Automaton:
+        """Finds the longest usable tokens in a string that has a letter for each byte. Each worker
+        makes its own."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, i in self.usable.items():
+            automaton.add_word(token.decode("latin-1"), i)
+        automaton.make_automaton()
+        return automaton
 
     def _chains(self, parts: dict[int, tuple[int, int, int]], size: int) -> None:
         self.edges, self.ends = [], []
@@ -116,30 +129,35 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER), self.pair_made[at]
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """Exact BPE of each word: the merge of lowest rank first, everywhere it applies, from the
-        left. A merge can't bring back one of lower rank, so each rank of a word is done once."""
-        done: list[list[int]] = [[] for _ in words]
-        tokens = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        owner = np.repeat(np.arange(len(words)), list(map(len, words)))
+    def merge(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact BPE of words that lie end to end in `data`: the number of tokens of each, and all tokens.
+
+        The merge of lowest rank comes first, everywhere it applies, from the left. A merge can't bring
+        back one of lower rank, so each rank of a word is done once."""
+        tokens, owner = self.byte_ids[data], np.repeat(np.arange(len(sizes)), sizes)
+        rank, made = np.full(len(tokens), NEVER), np.zeros(len(tokens), np.int64)
+        changed = np.arange(len(tokens))
+        done = [(owner[:0], tokens[:0])]
         while len(tokens):
-            rank, made = self._ranks(tokens, np.append(tokens[1:], 0))
-            rank[np.append(owner[1:] != owner[:-1], True)] = NEVER
-            begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            sizes = np.diff(np.append(begins, len(tokens)))
-            least = np.minimum.reduceat(rank, begins)
-            for k in np.flatnonzero(least == NEVER).tolist():
-                done[owner[begins[k]]] = tokens[begins[k]:begins[k] + sizes[k]].tolist()
-            least = np.repeat(least, sizes)
-            hit = (rank == least) & (least < NEVER)
+            last = np.append(owner[1:] != owner[:-1], True)
+            rank[changed[last[changed]]] = NEVER
+            changed = changed[~last[changed]]
+            rank[changed], made[changed] = self._ranks(tokens[changed], tokens[changed + 1])
+            begins = np.flatnonzero(np.append(True, last[:-1]))
+            least = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.append(begins, len(tokens))))
+            ended = least == NEVER
+            done.append((owner[ended], tokens[ended]))
+            hit = (rank == least) & ~ended
             # In a run of overlapping hits, as in "aaaa", every second one holds.
             first = np.maximum.accumulate(np.where(hit & ~np.append(False, hit[:-1]),
                                                    np.arange(len(hit)), 0))
             hit &= (np.arange(len(hit)) - first) % 2 == 0
             tokens = np.where(hit, made, tokens)
-            stay = (least < NEVER) & ~np.append(False, hit[:-1])
-            tokens, owner = tokens[stay], owner[stay]
-        return done
+            stay = ~ended & ~np.append(False, hit[:-1])
+            tokens, owner, rank, made, hit = (x[stay] for x in (tokens, owner, rank, made, hit))
+            # Only pairs with a new token have another rank now.
+            changed = np.flatnonzero(hit | np.append(hit[1:], False))
+        return _by_owner(done, len(sizes))
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves the border between each `left` and `right` token alone."""
@@ -157,30 +175,22 @@ class Vocabulary:
                 good[some[crossed & (rank < NEVER)]] = False
         return good
 
-    def propose(self, word: bytes) -> list[int]:
-        tokens, at, usable, reach = [], 0, self.usable, self.reach
-        while at < len(word):
-            piece = word[at:at + reach.get(word[at:at + 3], 2)]
-            while piece not in usable:
-                piece = piece[:-1]
-            tokens.append(usable[piece])
-            at += len(piece)
-        return tokens
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The token ids of distinct words, each as the bytes of an int32 array."""
-        proposed = [self.propose(w) for w in words]
-        sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        tokens = np.fromiter((t for p in proposed for t in p), np.int64, int(sizes.sum()))
-        owner = np.repeat(np.arange(len(words)), sizes)
+    def encode_words(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each word, and all tokens. The words lie end to end in `data`."""
+        # Between words stands a sign that isn't a byte, so no token is found across their border.
+        apart = np.insert(data.astype("<u2"), np.cumsum(sizes), 256).tobytes().decode("utf-16-le")
+        found = np.fromiter(self.cutter.iter_long(apart), "i8,i8")
+        tokens, owner = found["f1"], np.repeat(np.arange(len(sizes)), sizes + 1)[found["f0"]]
         border = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, at = np.unique(tokens[border] * len(self.bytes) + tokens[border + 1],
                               return_inverse=True)
         good = self.compatible(pairs // len(self.bytes), pairs % len(self.bytes))
-        failing = np.unique(owner[border[~good[at]]]).tolist()
-        for i, merged in zip(failing, self.merge([words[i] for i in failing])):
-            proposed[i] = merged
-        return [np.array(p, np.int32).tobytes() for p in proposed]
+        failing = np.bincount(owner, self.sizes[tokens], len(sizes)) != sizes
+        failing[owner[border[~good[at]]]] = True
+        count, merged = self.merge(data[np.repeat(failing, sizes)], sizes[failing])
+        right = ~failing[owner]
+        return _by_owner([(owner[right], tokens[right]),
+                          (np.repeat(np.flatnonzero(failing), count), merged)], len(sizes))
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start bytes of the words of some texts, and which of them are special tokens.
@@ -231,6 +241,47 @@ class Vocabulary:
             starts[some[kind[some + size] == LETTER] + size] = True
 
 
+def _by_owner(parts: list[tuple[np.ndarray, np.ndarray]], owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join (owner, token) arrays: the number of tokens of each owner, and all tokens in their order."""
+    owner, tokens = map(np.concatenate, zip(*parts))
+    return np.bincount(owner, minlength=owners), tokens[np.argsort(owner, kind="stable")]
+
+
+class _Encoded:
+    """Words that were encoded before, told apart by a 64-bit hash: sorted hashes, and where in `flat` the
+    tokens of each begin and how many there are."""
+
+    def __init__(self, vocab: Vocabulary):
+        special = [t.encode() for t in vocab.special]
+        end = np.cumsum([len(t) for t in special], dtype=np.int64)
+        start = np.append(0, end)[:-1]
+        hashes = _word_hashes(np.frombuffer(b"".join(special), np.uint8), start, end, True)
+        self.hashes, self.begins, self.sizes = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
+        self.flat = np.zeros(0, np.int32)
+        order, ids = np.argsort(hashes), np.array([*vocab.special.values()], np.int64)
+        self.add(hashes[order], np.ones(len(order), np.int64), ids[order])
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of these hashes are new."""
+        at = np.searchsorted(self.hashes, hashes)
+        there = at < len(self.hashes)
+        there[there] = self.hashes[at[there]] == hashes[there]
+        return np.flatnonzero(~there)
+
+    def add(self, hashes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> None:
+        """Remember words with these sorted hashes."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begins = np.insert(self.begins, at, len(self.flat) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.flat = np.append(self.flat, tokens.astype(np.int32))
+
+
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, special) -> np.ndarray:
+    """A special token has another hash than the same letters as a word."""
+    return span_hashes(data, start, end) ^ np.asarray(special).astype(np.uint64)
+
+
 def encode(text: Column, vocabulary) -> Column:
     """Token ids (`array<int>`) of a text column under a broadcast `Vocabulary`. Special tokens are
     recognised in texts. A null or empty text has no tokens."""
@@ -244,36 +295,26 @@ def encode(text: Column, vocabulary) -> Column:
 
 def encoded(batches: Iterator[pa.Array], vocab: Vocabulary) -> Iterator[pa.Array]:
     """Token ids of each text. They are passed on for each group of texts, so that those of a whole
-    batch are never in memory.
-
-    Words that were seen before are told apart by a 64-bit hash."""
-    known: dict[int, bytes] = {}
-    special = {t.encode(): np.array([i], np.int32).tobytes() for t, i in vocab.special.items()}
+    batch are never in memory."""
+    known = _Encoded(vocab)
     for column in batches:
         for group in texts(column, lower=False):
             start, marked = vocab.split(group.data, group.offsets)
             end = np.append(start[1:], len(group.data))
-            hashes, first, which = np.unique(
-                span_hashes(group.data, start, end) ^ marked.astype(np.uint64),
-                return_index=True, return_inverse=True)
-            hashes = hashes.tolist()
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [i for i, h in enumerate(hashes) if h not in known]
-            raw = group.data.tobytes()
-            words = [raw[start[first[i]]:end[first[i]]] for i in new]
-            plain = [k for k, i in enumerate(new) if not marked[first[i]]]
-            for k, i in enumerate(new):
-                if marked[first[i]]:
-                    known[hashes[i]] = special[words[k]]
-            for k, coded in zip(plain, vocab.encode_words([words[k] for k in plain])):
-                known[hashes[new[k]]] = coded
-            coded = [known[h] for h in hashes]
-            own = np.array([len(c) // 4 for c in coded], np.int64)
-            flat = gathered(np.frombuffer(b"".join(coded), np.int32), np.cumsum(own) - own, own, which)
-            sizes = np.zeros(len(group.offsets) - 1, np.int64)
-            np.add.at(sizes, np.searchsorted(group.offsets, start, "right") - 1, own[which])
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            hashes, first, which = np.unique(_word_hashes(group.data, start, end, marked),
+                                             return_index=True, return_inverse=True)
+            if len(known.hashes) > REMEMBERED:
+                known = _Encoded(vocab)
+            new = known.missing(hashes)
+            if len(new):
+                begins, sizes = start[first[new]], (end - start)[first[new]]
+                data = gathered(group.data, begins, sizes, np.arange(len(new)))
+                known.add(hashes[new], *vocab.encode_words(data, sizes))
+            at = np.searchsorted(known.hashes, hashes)[which]
+            flat = gathered(known.flat, known.begins, known.sizes, at)
+            # Texts begin where words begin.
+            before = np.append(0, np.cumsum(known.sizes[at]))
+            offsets = before[np.searchsorted(start, group.offsets)].astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
@@ -293,7 +334,7 @@ def decode(ids: Column, vocabulary) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = vocabulary.value.bytes
         flat = np.frombuffer(b"".join(token), np.uint8)
-        sizes = np.array(list(map(len, token)), np.int64)
+        sizes = vocabulary.value.sizes
         begins = np.cumsum(sizes) - sizes
         for column in batches:
             yield pa.array([gathered(flat, begins, sizes, column[k].values.to_numpy()).tobytes()

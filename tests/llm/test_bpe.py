@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import os
 import random
 
@@ -52,6 +53,23 @@ def test_tokens_of_a_large_batch_come_in_pieces(vocabulary, tokenizer):
         tokenizer.encode(t or "", add_special_tokens=False).ids for t in made]
 
 
+def test_new_words_are_encoded_together(vocabulary, tokenizer):
+    rng = random.Random(5)
+    made = ["".join(rng.choices("etaoin", k=9)) for _ in range(20_000)]
+    profile = cProfile.Profile()
+    ids, = profile.runcall(lambda: list(bpe.encoded(iter([pa.array([" ".join(made)])]), vocabulary.value)))
+    assert ids.to_pylist() == [tokenizer.encode(" ".join(made), add_special_tokens=False).ids]
+    assert sum(entry.callcount for entry in profile.getstats()) < len(made)
+
+
+def test_forgotten_words_are_encoded_again(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    made = ["one two three", "four<|endoftext|>five", None, "one <|endoftext|> two", "six"]
+    pieces = bpe.encoded(iter([pa.array([t], pa.string()) for t in made]), vocabulary.value)
+    assert [t for p in pieces for t in p.to_pylist()] == [
+        tokenizer.encode(t or "", add_special_tokens=False).ids for t in made]
+
+
 def test_documents(spark, data_dir, vocabulary, tokenizer):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     assert _check(docs, vocabulary, tokenizer) == docs.count()
