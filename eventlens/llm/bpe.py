@@ -1,9 +1,9 @@
 """Byte-level BPE encoding by speculation.
 
 Each distinct word is first cut greedily into its longest vocabulary entries, all words in one pass of
-an automaton. That cut is what merging gives if every two neighbouring tokens are compatible: no merge across their border comes
-before the merges that use up the border's tokens. All borders of all words are tested at once with
-numpy, and only words with a failing border are merged step by step.
+an automaton. That cut is what merging gives if every two neighbouring tokens are compatible: no merge
+across their border comes before the merges that use up the border's tokens. All borders of all words
+are tested at once with numpy, and only words with a failing border are merged step by step.
 
 The vocabulary is a tokenizer file with a `BPE` model and a byte-level pre-tokenizer, read once on
 the driver and broadcast; its size doesn't depend on the data.
